@@ -143,3 +143,85 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings formatted as successful JSON result lines (label, embedding)."""
     emb = read_table(spark, root, "embeddings")
     return write_result_lines(emb, [("label", "integer"), ("embedding", "array")], key="vec_id")
+
+
+# Reference SQL (DuckDB) for score_event_props.
+EVENT_PROPS_SCORES_SQL = """
+WITH r AS (
+  SELECT event_type,
+         CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) END AS k
+  FROM events
+), o AS (
+  SELECT *, CASE WHEN k IS NULL OR k > 89 THEN 'input_error'
+                 WHEN k < 10 THEN 'pipeline_error' ELSE 'ok' END AS outcome
+  FROM r
+)
+SELECT event_type, outcome, count(*) AS n,
+       CAST(sum(CASE WHEN outcome = 'ok' THEN (k - 10) * (k - 10) END) AS BIGINT) AS total
+FROM o GROUP BY event_type, outcome
+"""
+
+# Reference SQL (DuckDB) for apply_steps.
+CHAINED_STEPS_SQL = """
+WITH e AS (
+  SELECT event_id, value AS a,
+         CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) END AS b
+  FROM events
+)
+SELECT event_id, (a + b) * (a + b) AS square, a + b AS sum FROM e
+"""
+
+# Reference SQL (DuckDB) for try_map_rows.
+ISOLATED_STEP_SQL = """
+WITH e AS (
+  SELECT event_id,
+         CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) END AS k
+  FROM events
+)
+SELECT event_id,
+       CASE WHEN k >= 10 THEN (k - 10) * (k - 10) END AS result,
+       CASE WHEN k IS NULL OR k < 10 THEN 'pipeline_error' END AS error_type,
+       CASE WHEN k IS NULL THEN 'ValueError(''k missing'')'
+            WHEN k < 10 THEN 'ValueError(''k too small'')' END AS message
+FROM e
+"""
+
+# Reference SQL (DuckDB) for score_embeddings.
+HARMONIC_SCORES_SQL = """
+WITH s AS (
+  SELECT vec_id, len(embedding) AS dims,
+         CASE WHEN embedding IS NULL THEN NULL
+              ELSE coalesce(list_sum(list_transform(embedding, lambda x, i: x::DOUBLE / i)), 0.0) END AS score
+  FROM embeddings
+)
+SELECT vec_id, dims, score, CASE WHEN score IS NULL THEN NULL WHEN score > 0 THEN 1 ELSE 0 END AS predicted,
+       NULL::VARCHAR AS error_type
+FROM s
+"""
+
+# Reference SQL (DuckDB) for rank_labels.
+RANKED_LABELS_SQL = """
+WITH x AS (
+  SELECT vec_id, embedding[1]::DOUBLE AS x0, embedding[2]::DOUBLE AS x1, embedding[3]::DOUBLE AS x2
+  FROM embeddings
+  WHERE len(embedding) >= 3 AND embedding[1] IS NOT NULL AND embedding[2] IS NOT NULL AND embedding[3] IS NOT NULL
+), e AS (
+  SELECT vec_id, exp(x0 - greatest(x0, x1, x2)) AS e0, exp(x1 - greatest(x0, x1, x2)) AS e1,
+         exp(x2 - greatest(x0, x1, x2)) AS e2 FROM x
+), p AS (
+  SELECT vec_id, 0 AS idx, 'negative' AS label, e0 / (e0 + e1 + e2) AS p FROM e
+  UNION ALL SELECT vec_id, 1, 'neutral', e1 / (e0 + e1 + e2) FROM e
+  UNION ALL SELECT vec_id, 2, 'positive', e2 / (e0 + e1 + e2) FROM e
+)
+SELECT vec_id, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY p DESC, idx DESC) - 1 AS INTEGER) AS rank,
+       label, round_even(p, 4) AS score
+FROM p
+"""
+
+# Reference SQL (DuckDB) for map_rows.
+UPPER_AND_DOUBLE_SQL = """
+SELECT event_id, upper(event_type) AS upper, value * 2 AS doubled, NULL::VARCHAR AS error_type FROM events
+"""

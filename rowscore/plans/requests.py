@@ -265,3 +265,42 @@ def adder_results(spark: SparkSession, root: str) -> DataFrame:
 def score_adder_requests(spark: SparkSession, root: str) -> DataFrame:
     """Adder runs: a sum, an input error or a step error per run, each row isolated from the rest."""
     return adder_results(spark, root).drop("traceback")
+
+
+# Reference SQL (DuckDB) for dedupe_requests.
+KEPT_REQUESTS_SQL = """
+SELECT run_id, received_at, target, inputs, async_run, callback_url, CAST(n_copies AS INTEGER) AS n_copies
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id
+              ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn,
+         count(*) OVER (PARTITION BY run_id) AS n_copies
+  FROM run_requests
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for route_requests.
+ROUTED_TARGETS_SQL = """
+WITH pairs AS (SELECT DISTINCT run_id, target FROM run_requests),
+al AS (
+  SELECT a.alias, min(a.model_id) AS model_id
+  FROM aliases a JOIN models m ON a.model_id = m.model_id GROUP BY a.alias
+)
+SELECT p.run_id, p.target,
+       coalesce(m.model_id, al.model_id) AS model_id,
+       CASE WHEN m.model_id IS NOT NULL THEN 'model_id' WHEN al.model_id IS NOT NULL THEN 'alias' END AS matched_by,
+       CASE WHEN m.model_id IS NULL AND al.model_id IS NULL THEN 'input_error' END AS error_type
+FROM pairs p
+LEFT JOIN models m ON p.target = m.model_id
+LEFT JOIN al ON p.target = al.alias
+"""
+
+# Reference SQL (DuckDB) for top_targets_hourly.
+HOURLY_TOP_TARGETS_SQL = """
+WITH c AS (
+  SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour, target, count(DISTINCT run_id) AS n_runs
+  FROM run_requests GROUP BY 1, 2
+)
+SELECT hour, CAST(rank AS INTEGER) AS rank, target, n_runs FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n_runs DESC, target) AS rank FROM c
+) WHERE rank <= 5
+"""

@@ -43,3 +43,63 @@ def orphan_runs(spark: SparkSession, root: str) -> DataFrame:
 def outcome_report_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily runs per model family and outcome."""
     return outcomes.outcome_report_daily(_kept_with_family(spark, root), read_table(spark, root, "run_results"))
+
+
+# The latest delivered copy of each run (DuckDB), shared by the reference SQL below.
+_LATEST_RESULTS = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY updated_at DESC, created_at DESC,
+             outputs DESC NULLS LAST, error.type DESC NULLS LAST, error.message DESC NULLS LAST,
+             error.traceback DESC NULLS LAST) AS rn
+    FROM run_results
+  ) WHERE rn = 1
+)"""
+
+# Reference SQL (DuckDB) for classify_outcomes.
+OUTCOME_COUNTS_SQL = "WITH" + _LATEST_RESULTS + """
+SELECT outcome,
+       CASE WHEN outcome IN ('success', 'pipeline_error', 'startup_error') THEN 200
+            WHEN outcome = 'input_error' THEN 400 ELSE 500 END AS status,
+       count(*) AS n_runs
+FROM (SELECT CASE WHEN error IS NULL THEN 'success' ELSE error.type END AS outcome FROM latest)
+GROUP BY outcome
+"""
+
+# Reference SQL (DuckDB) for exception_signatures.
+EXCEPTION_SIGNATURES_SQL = "WITH" + _LATEST_RESULTS + """
+SELECT CASE WHEN position('(' IN error.message) > 1 THEN substr(error.message, 1, position('(' IN error.message) - 1)
+            ELSE error.message END AS signature,
+       count(*) AS n_runs, count(error.traceback) AS with_traceback
+FROM latest WHERE error.type = 'pipeline_error'
+GROUP BY 1
+"""
+
+# Reference SQL (DuckDB) for orphan_runs.
+UNMATCHED_RUNS_SQL = """
+WITH q AS (SELECT run_id, min(received_at) AS at FROM run_requests GROUP BY run_id),
+r AS (SELECT run_id, min(created_at) AS c FROM run_results GROUP BY run_id)
+SELECT q.run_id, 'no_result' AS side, timezone('UTC', q.at) AS at FROM q ANTI JOIN r ON q.run_id = r.run_id
+UNION ALL
+SELECT r.run_id, 'no_request', make_timestamp(CAST(floor(r.c * 1000000) AS BIGINT)) FROM r ANTI JOIN q ON q.run_id = r.run_id
+"""
+
+# Reference SQL (DuckDB) for outcome_report_daily.
+DAILY_OUTCOMES_SQL = "WITH" + _LATEST_RESULTS + """,
+kept AS (
+  SELECT run_id, received_at, target FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id
+                ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn
+    FROM run_requests) WHERE rn = 1
+),
+al AS (SELECT a.alias, min(a.model_id) AS model_id FROM aliases a JOIN models m ON a.model_id = m.model_id GROUP BY a.alias),
+routed AS (
+  SELECT k.run_id, CAST(timezone('UTC', k.received_at) AS DATE) AS day, coalesce(m.model_id, al.model_id) AS model_id
+  FROM kept k LEFT JOIN models m ON k.target = m.model_id LEFT JOIN al ON k.target = al.alias
+)
+SELECT r.day, m.family, coalesce(CASE WHEN l.run_id IS NULL THEN NULL WHEN l.error IS NULL THEN 'success' ELSE l.error.type END,
+                                 'no_result') AS outcome,
+       count(*) AS n_runs
+FROM routed r LEFT JOIN models m ON r.model_id = m.model_id LEFT JOIN latest l ON r.run_id = l.run_id
+GROUP BY 1, 2, 3
+"""

@@ -26,3 +26,49 @@ def late_transition_report(spark: SparkSession, root: str) -> DataFrame:
 def queue_wait_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per day: approximate percentiles of the wait from created to running."""
     return run_states.queue_wait_percentiles(read_table(spark, root, "run_transitions"))
+
+
+# Reference SQL (DuckDB) for track_run_states.
+RUN_STATUS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT run_id, seq, time,
+         CASE WHEN new_state IN ('created', 'routing', 'queued', 'running', 'completed', 'failed',
+                                 'no_resources_available', 'node_preempted') THEN new_state ELSE 'unknown' END AS state
+  FROM run_transitions
+), agg AS (
+  SELECT run_id, list(state ORDER BY time, seq, state) AS states, min(time) AS first_time, max(time) AS last_time,
+         CAST(count(*) AS INTEGER) AS n_events
+  FROM ev GROUP BY run_id
+)
+SELECT run_id, states, states[len(states)] AS current_state, first_time, last_time,
+       states[len(states)] IN ('completed', 'failed', 'no_resources_available', 'node_preempted') AS is_terminal,
+       n_events
+FROM agg
+"""
+
+# Reference SQL (DuckDB) for poll_run_completion.
+RUN_COMPLETION_SQL = """
+WITH ev AS (SELECT DISTINCT run_id, seq, time, new_state FROM run_transitions),
+mx AS (SELECT max(time) AS t FROM ev),
+per AS (SELECT run_id, min(time) AS first_time, min(time) + INTERVAL 300 SECOND AS deadline FROM ev GROUP BY run_id),
+term AS (
+  SELECT run_id, time, new_state FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY time, seq) AS rn FROM ev
+    WHERE new_state IN ('completed', 'failed', 'no_resources_available', 'node_preempted')) WHERE rn = 1
+), res AS (
+  SELECT p.run_id, p.first_time,
+         CASE WHEN t.time <= p.deadline THEN t.new_state WHEN p.deadline <= mx.t THEN 'timeout' END AS final_state,
+         CASE WHEN t.time <= p.deadline THEN t.time WHEN p.deadline <= mx.t THEN p.deadline END AS resolved_at
+  FROM per p LEFT JOIN term t ON p.run_id = t.run_id CROSS JOIN mx
+)
+SELECT * FROM res WHERE final_state IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for late_transition_report.
+LATE_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT seq, time, recorded_at FROM run_transitions),
+l AS (SELECT time, (epoch_us(recorded_at) - epoch_us(time)) / 1000000.0 AS lag FROM ev)
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n_events,
+       sum(CASE WHEN lag > 600 THEN 1 ELSE 0 END) AS n_late, max(lag) AS max_lag_s
+FROM l GROUP BY 1
+"""
