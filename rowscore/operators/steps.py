@@ -130,36 +130,48 @@ def generate_rows(df: DataFrame, gen: Callable, inputs: list[str], item_type: st
 
     An exception ends that row's output with one error row (its step is the
     number of items yielded before it); earlier items are kept and the
-    generator is closed.
+    generator is closed.  The UDF returns the items as one array per row
+    (cheap to move through Arrow); Spark numbers and explodes them.
     """
-    elem = T.StructType([
-        T.StructField(step, T.IntegerType()),
-        T.StructField(item, T.StructType.fromDDL(f"x {item_type}")["x"].dataType),
-        T.StructField("error_type", T.StringType()),
+    item_dt = T.StructType.fromDDL(f"x {item_type}")["x"].dataType
+    result = T.StructType([
+        T.StructField("items", T.ArrayType(item_dt)),
         T.StructField("message", T.StringType()),
     ])
 
-    @pandas_udf(T.ArrayType(elem))
-    def expand(*series: pd.Series) -> pd.Series:
-        out = []
+    @pandas_udf(result)
+    def expand(*series: pd.Series) -> pd.DataFrame:
+        items, messages = [], []
         for vals in zip(*series):
-            rows = []
+            got, msg = [], None
             g = gen(*[_none(v) for v in vals])
             try:
                 for v in g:
-                    rows.append({step: len(rows), item: v, "error_type": None, "message": None})
+                    got.append(v)
             except Exception as exc:
-                rows.append({step: len(rows), item: None, "error_type": STEP_ERROR, "message": repr(exc)})
+                msg = repr(exc)
             finally:
                 close = getattr(g, "close", None)
                 if close:
                     close()
-            out.append(rows)
-        return pd.Series(out)
-
-    exploded = df.select(*key, F.explode(expand(*[F.col(c) for c in inputs])).alias("_g"))
-    return exploded.select(*key, F.col(f"_g.{step}").alias(step), F.col(f"_g.{item}").alias(item),
-                           "_g.error_type", "_g.message")
+            items.append(got)
+            messages.append(msg)
+        return pd.DataFrame({"items": items, "message": messages})
+
+    r = df.select(*key, expand(*[F.col(c) for c in inputs]).alias("_g"))
+    ok_rows = F.transform(
+        F.coalesce(F.col("_g.items"), F.array().cast(T.ArrayType(item_dt))),
+        lambda v, i: F.struct(i.alias(step), v.alias(item), F.lit(None).cast("string").alias("error_type"),
+                              F.lit(None).cast("string").alias("message")),
+    )
+    err_row = F.struct(
+        F.size(F.coalesce(F.col("_g.items"), F.array())).alias(step), F.lit(None).cast(item_dt).alias(item),
+        F.lit(STEP_ERROR).alias("error_type"), F.col("_g.message").alias("message"),
+    )
+    rows = F.when(F.col("_g.message").isNull(), ok_rows).otherwise(F.concat(ok_rows, F.array(err_row)))
+    exploded = r.select(*key, F.explode(rows).alias("_r"))
+    return exploded.select(*key, F.col(f"_r.{step}").cast("int").alias(step), F.col(f"_r.{item}").alias(item),
+                           "_r.error_type", "_r.message")
 
 
 # Models loaded in this Python worker, by key.  Loading is idempotent.
