@@ -13,6 +13,18 @@ def _value_json(v: Column) -> Column:
     return F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.to_json(v))
 
 
+def keep_if(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep rows where ``cond`` holds, without a Filter the optimizer could push below costly columns.
+
+    A pushed-down filter would re-evaluate the decoding and checking
+    expressions inside its condition; an explode of a one-element array
+    reads the computed columns instead.
+    """
+    cols = df.columns
+    kept = df.select(F.explode(F.when(F.coalesce(cond, F.lit(False)), F.array(F.struct(*cols)))).alias("_k"))
+    return kept.select(*[F.col(f"_k.{c}").alias(c) for c in cols])
+
+
 def score_outcomes(bound: DataFrame) -> DataFrame:
     """Outcome of every run: ``success`` or ``input_error`` with its reason and HTTP status."""
     outcome = F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("input_error"))
@@ -32,7 +44,8 @@ def bound_inputs(bound: DataFrame) -> DataFrame:
     Requests whose list length differs from the declaration give one row with
     ``arity_ok`` false and null input columns.
     """
-    ok = bound.where(F.col("model_id").isNotNull() & F.col("is_list"))
+    ok = keep_if(bound.select("run_id", "model_id", "is_list", "arity_ok", "elems", "slots"),
+                 F.col("model_id").isNotNull() & F.col("is_list"))
     top = F.filter("slots", lambda s: s["top"])
     rows = ok.select(
         "run_id",
@@ -57,7 +70,8 @@ def bound_inputs(bound: DataFrame) -> DataFrame:
 
 
 def _checked(bound: DataFrame) -> DataFrame:
-    return bound.where(F.col("model_id").isNotNull() & F.col("arity_ok"))
+    cols = bound.select("run_id", "model_id", "arity_ok", "conform_ok", "bad_slot", "slots")
+    return keep_if(cols, F.col("model_id").isNotNull() & F.col("arity_ok"))
 
 
 def conform_report(bound: DataFrame) -> DataFrame:
@@ -72,7 +86,8 @@ def conform_report(bound: DataFrame) -> DataFrame:
 
 def defaults_report(bound: DataFrame) -> DataFrame:
     """Per run and declared record field (and null top-level input): its state and resulting value."""
-    rows = _checked(bound).where("conform_ok").select("run_id", F.explode("slots").alias("s"))
+    checked = _checked(bound)
+    rows = checked.select("run_id", F.explode(F.when(F.col("conform_ok"), F.col("slots"))).alias("s"))
     rows = rows.where(~F.col("s.top") | (F.col("s.state") != "given"))
     value = F.when(F.col("s.state").isin("given", "default"), _value_json(F.col("s.eff")))
     return rows.select("run_id", F.col("s.field").alias("field"), F.col("s.state").alias("state"), value.alias("value"))
@@ -80,7 +95,8 @@ def defaults_report(bound: DataFrame) -> DataFrame:
 
 def constraint_report(bound: DataFrame) -> DataFrame:
     """Per run and field with at least one broken constraint: the first and all failures."""
-    rows = _checked(bound).where("conform_ok").select("run_id", F.explode("slots").alias("s"))
+    checked = _checked(bound)
+    rows = checked.select("run_id", F.explode(F.when(F.col("conform_ok"), F.col("slots"))).alias("s"))
     rows = rows.where(F.size("s.failures") > 0)
     return rows.select(
         "run_id",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowscore.session import broadcast_if_small
+from rowscore.session import broadcast_if, catalogue_fits
 
 
-def target_lookup(models: DataFrame, aliases: DataFrame) -> DataFrame:
+def target_lookup(models: DataFrame, aliases: DataFrame, small: bool = True) -> DataFrame:
     """One row per target text: the model it runs on and how it matched.
 
     A model id wins over an alias of the same text; an alias whose model does
@@ -22,7 +22,7 @@ def target_lookup(models: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     known = models.select("model_id")
     via_alias = aliases.select(F.col("alias").alias("target_key"), "model_id").join(
-        broadcast_if_small(known), "model_id", "left_semi"
+        broadcast_if(known, small), "model_id", "left_semi"
     )
     via_alias = via_alias.select("target_key", "model_id", F.lit("alias").alias("matched_by"), F.lit(1).alias("prio"))
     both = ids.unionByName(via_alias).where(F.col("target_key").isNotNull())
@@ -30,7 +30,8 @@ def target_lookup(models: DataFrame, aliases: DataFrame) -> DataFrame:
     return best.select("target_key", F.col("b.model_id").alias("model_id"), F.col("b.matched_by").alias("matched_by"))
 
 
-def resolve_targets(requests: DataFrame, models: DataFrame, aliases: DataFrame, target: str = "target") -> DataFrame:
+def resolve_targets(requests: DataFrame, models: DataFrame, aliases: DataFrame, target: str = "target",
+                    small: bool | None = None) -> DataFrame:
     """Add ``model_id`` and ``matched_by`` to each request; unknown targets get nulls.
 
     Matching is exact (case and white space count).  The lookup is
@@ -38,7 +39,9 @@ def resolve_targets(requests: DataFrame, models: DataFrame, aliases: DataFrame,
     table is never shuffled for it, and the hot alias that draws a tenth of
     all traffic costs nothing extra.
     """
-    lookup = broadcast_if_small(target_lookup(models, aliases))
+    if small is None:
+        small = catalogue_fits(models, aliases)
+    lookup = broadcast_if(target_lookup(models, aliases, small), small)
     return requests.join(lookup, requests[target] == lookup["target_key"], "left").drop("target_key")
 
 

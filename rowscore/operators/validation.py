@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rowscore.functions.json import as_array, as_object, json_kind, object_texts, plain_number_text
 from rowscore.operators.routing import resolve_targets
 from rowscore.operators.schema import declared_inputs
-from rowscore.session import broadcast_if_small
+from rowscore.session import broadcast_if, catalogue_fits
 from rowscore.sources.requests import decode_inputs, dedupe_requests
 
 # The order in which the declared constraints are evaluated.
@@ -176,6 +176,25 @@ def check_slots(slots: Column) -> Column:
     return F.transform(s4, lambda s: s.withField("failures", _failures(s)))
 
 
+_SLOT_EXPRESSIONS: dict = {}
+
+
+def _checked_slots() -> Column:
+    """The slot-check expression over columns decl, elems and texts, built once per Spark context.
+
+    It is a large expression; building it costs thousands of calls into the
+    JVM, and it depends on nothing but column names.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = id(sc)
+    if key not in _SLOT_EXPRESSIONS:
+        _SLOT_EXPRESSIONS.clear()
+        _SLOT_EXPRESSIONS[key] = check_slots(_slots(F.col("decl"), F.col("elems"), F.col("texts")))
+    return _SLOT_EXPRESSIONS[key]
+
+
 def bind_requests(requests: DataFrame, models: DataFrame, aliases: DataFrame, dedupe: bool = True) -> DataFrame:
     """Resolve, decode and check every request.
 
@@ -186,11 +205,12 @@ def bind_requests(requests: DataFrame, models: DataFrame, aliases: DataFrame, de
     missing, constraint (null when the request is valid).
     """
     base = dedupe_requests(requests) if dedupe else requests
-    routed = resolve_targets(base, models, aliases)
-    decl = broadcast_if_small(declared_inputs(models))
+    small = catalogue_fits(models, aliases)
+    routed = resolve_targets(base, models, aliases, small=small)
+    decl = broadcast_if(declared_inputs(models), small)
     df = decode_inputs(routed).join(decl, "model_id", "left")
     df = df.withColumn("arity_ok", F.coalesce(F.col("is_list") & (F.col("n_inputs") == F.col("n_declared")), F.lit(False)))
-    slots = F.when(F.col("arity_ok") & F.col("elems").isNotNull(), check_slots(_slots(F.col("decl"), F.col("elems"), F.col("texts"))))
+    slots = F.when(F.col("arity_ok") & F.col("elems").isNotNull(), _checked_slots())
     df = df.withColumn("slots", slots)
     bad = F.filter(F.col("slots"), lambda s: ~s["conform_ok"])
     df = (

@@ -77,8 +77,8 @@ def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def request_error_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Input errors per model family and first failing check."""
-    bad = _bound(spark, root).where(F.col("reason").isNotNull())
-    return bad.groupBy("family", "reason").agg(F.count(F.lit(1)).alias("n_runs"))
+    per_run = req_ops.keep_if(_bound(spark, root).select("family", "reason"), F.col("reason").isNotNull())
+    return per_run.groupBy("family", "reason").agg(F.count(F.lit(1)).alias("n_runs"))
 
 
 def profile_input_types(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +187,8 @@ MEDIA_HOST = "media.example.org"
 
 def check_rules(spark: SparkSession, root: str) -> DataFrame:
     """Named row rules of the example jobs: steps x strength >= 1, and an exact media host."""
-    b = _bound(spark, root).where(F.col("model_id").isNotNull() & F.col("conform_ok"))
+    bound = _bound(spark, root).select("run_id", "family", "model_id", "conform_ok", "elems", "slots")
+    b = req_ops.keep_if(bound, F.col("model_id").isNotNull() & F.col("conform_ok"))
     steps = req_ops.slot_value("slots", "params.num_inference_steps", "double")
     strength = req_ops.slot_value("slots", "params.strength", "double")
     s_rule = b.where((F.col("family") == "sketch_to_image") & steps.isNotNull() & strength.isNotNull()).select(
@@ -207,7 +208,8 @@ def check_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_prompt_styles(spark: SparkSession, root: str) -> DataFrame:
     """Image requests with their prompt styled by the chosen (or default) prompt style."""
-    b = _bound(spark, root).where(F.col("family").isin("text_to_image", "sketch_to_image") & F.col("conform_ok"))
+    bound = _bound(spark, root).select("run_id", "family", "conform_ok", "slots")
+    b = req_ops.keep_if(bound, F.col("family").isin("text_to_image", "sketch_to_image") & F.col("conform_ok"))
     df = b.select(
         "run_id",
         F.coalesce(req_ops.slot_value("slots", "params.style_name", "string"), F.lit("(No style)")).alias("style_name_req"),

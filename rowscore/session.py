@@ -51,6 +51,26 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
+def catalogue_fits(*tables: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the catalogue tables together hold at most ``max_rows`` rows.
+
+    Lookups derived from them (one row per model, alias or style at most)
+    are then safe to broadcast.  Counting a Parquet table reads only its
+    footers.
+    """
+    total = 0
+    for t in tables:
+        total += t.limit(max_rows + 1).count()
+        if total > max_rows:
+            return False
+    return True
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when its size bound was proven, else leave the join to shuffle."""
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast only after counting it.
 
