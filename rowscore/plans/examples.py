@@ -225,3 +225,54 @@ FROM p
 UPPER_AND_DOUBLE_SQL = """
 SELECT event_id, upper(event_type) AS upper, value * 2 AS doubled, NULL::VARCHAR AS error_type FROM events
 """
+
+
+def load_length_classifier():
+    """A stand-in sentiment classifier: logits from exclamation marks, question marks and length."""
+
+    def logits(texts: pd.Series) -> list:
+        out = []
+        for t in texts:
+            if t is None:
+                out.append(None)
+                continue
+            out.append([float(t.count("?")), 1.0 + len(t.split()) / 50.0, float(t.count("!"))])
+        return out
+
+    return logits
+
+
+def predict_logits(model, frame: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"logits": model(frame["text"])})
+
+
+def sentiment_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment job: clean each request text, score it with a classifier loaded once per worker,
+    and rank the labels by softmax probability."""
+    from rowscore.plans.requests import clean_text
+
+    cleaned = clean_text(spark, root)
+    scored = steps.score(cleaned, "length-classifier", load_length_classifier, predict_logits, ["text"],
+                         [("logits", "array<double>")], keep=["run_id"])
+    return rank(scored, F.col("logits"), SENTIMENT_LABELS, "run_id")
+
+
+def load_echo_generator():
+    """A stand-in generator: replies with the first words of the last user turn."""
+    return lambda prompt, n: " ".join(prompt.split("[INST]")[-1].replace("[/INST]", "").split()[:n])
+
+
+def predict_replies(model, frame: pd.DataFrame) -> pd.DataFrame:
+    replies = [None if segs is None else model(segs[-1], 8) for segs in frame["segments"]]
+    return pd.DataFrame({"reply": replies})
+
+
+def chat_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Chat job: assemble each conversation, render its instruction prompt, generate the reply."""
+    from rowscore.operators import text as text_ops
+
+    dialogs = text_ops.assemble_dialogs(read_table(spark, root, "conversations"))
+    prompts = text_ops.render_chat_prompts(dialogs).select("conv_id", "segments", F.col("error_type").alias("prompt_error"))
+    out = steps.score(prompts, "echo-generator", load_echo_generator, predict_replies, ["segments"],
+                      [("reply", "string")], keep=["conv_id", "prompt_error"])
+    return out.select("conv_id", "reply", F.coalesce("prompt_error", "error_type").alias("error_type"))
