@@ -276,3 +276,29 @@ def chat_completion(spark: SparkSession, root: str) -> DataFrame:
     out = steps.score(prompts, "echo-generator", load_echo_generator, predict_replies, ["segments"],
                       [("reply", "string")], keep=["conv_id", "prompt_error"])
     return out.select("conv_id", "reply", F.coalesce("prompt_error", "error_type").alias("error_type"))
+
+
+def load_first_sentence_summariser():
+    """A stand-in summariser: the first sentence, at most 30 words."""
+
+    def summarise(text: str) -> str:
+        cut = min((i for i in (text.find(". "), text.find("! "), text.find("? ")) if i >= 0), default=len(text) - 1)
+        return " ".join(text[: cut + 1].split()[:30])
+
+    return summarise
+
+
+def predict_summaries(model, frame: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"summary": [None if t is None else model(t) for t in frame["text"]]})
+
+
+def summarise_text(spark: SparkSession, root: str) -> DataFrame:
+    """Summarisation job: inline text (file inputs are resolved for fetching) summarised by a model
+    loaded once per worker; requests with neither are input errors."""
+    from rowscore.plans.requests import resolve_text_inputs
+
+    resolved = resolve_text_inputs(spark, root)
+    resolved = resolved.withColumnRenamed("error_type", "input_error")
+    out = steps.score(resolved, "first-sentence", load_first_sentence_summariser, predict_summaries, ["text"],
+                      [("summary", "string")], keep=["run_id", "source", "input_error"])
+    return out.select("run_id", "source", "summary", F.coalesce("input_error", "error_type").alias("error_type"))
