@@ -84,3 +84,80 @@ def _mask_udf(img: pd.DataFrame, threshold: pd.Series) -> pd.Series:
         on = px.min(axis=1) < t
         out.append("".join("1" if b else "0" for b in on))
     return pd.Series(out, dtype=object)
+
+
+def decode_image_bytes(data: bytes) -> np.ndarray:
+    """Pixels (height x width x channels, uint8) of an encoded image.
+
+    Binary PGM and PPM are read here; other formats need Pillow, which is
+    used when it is installed.
+    """
+    if data[:2] in (b"P5", b"P6"):
+        fields, i = [], 2
+        while len(fields) < 3:
+            while i < len(data) and data[i:i + 1].isspace():
+                i += 1
+            if data[i:i + 1] == b"#":
+                while i < len(data) and data[i:i + 1] not in (b"\n", b"\r"):
+                    i += 1
+                continue
+            j = i
+            while j < len(data) and not data[j:j + 1].isspace():
+                j += 1
+            fields.append(int(data[i:j]))
+            i = j
+        width, height, maxval = fields
+        if maxval != 255:
+            raise ValueError(f"unsupported sample range {maxval}")
+        channels = 1 if data[:2] == b"P5" else 3
+        raster = data[i + 1:i + 1 + width * height * channels]
+        return np.frombuffer(raster, dtype=np.uint8).reshape(height, width, channels)
+    try:
+        import io
+
+        from PIL import Image
+    except ImportError as exc:
+        raise ValueError("not a PGM or PPM image, and Pillow is not installed") from exc
+    img = np.asarray(Image.open(io.BytesIO(data)).convert("RGB"), dtype=np.uint8)
+    return img
+
+
+def encode_png(px: np.ndarray) -> bytes:
+    """PNG bytes of an 8-bit grey (h x w or h x w x 1) or RGB (h x w x 3) image."""
+    import struct
+    import zlib
+
+    px = np.ascontiguousarray(px, dtype=np.uint8)
+    if px.ndim == 2:
+        px = px[:, :, None]
+    h, w, c = px.shape
+    colour = {1: 0, 3: 2}[c]
+    raw = np.concatenate([np.zeros((h, 1), dtype=np.uint8), px.reshape(h, w * c)], axis=1).tobytes()
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw, 1)) + chunk(b"IEND", b"")
+
+
+@pandas_udf(T.StructType(IMAGE_TYPE.fields + [T.StructField("decode_error", T.StringType())]))
+def _decode_udf(blobs: pd.Series) -> pd.DataFrame:
+    out = []
+    for b in blobs:
+        if b is None:
+            out.append((None, None, None, None, None))
+            continue
+        try:
+            px = decode_image_bytes(bytes(b))
+            out.append((px.shape[0], px.shape[1], px.shape[2], px.tobytes(), None))
+        except Exception as exc:
+            out.append((None, None, None, None, repr(exc)))
+    return pd.DataFrame(out, columns=["height", "width", "channels", "data", "decode_error"])
+
+
+def decode_images(df: DataFrame, content: str, image: str = "image") -> DataFrame:
+    """Add ``image`` (pixels struct) decoded from the bytes in ``content``, and ``decode_error``."""
+    d = df.withColumn("_d", _decode_udf(F.col(content)))
+    return d.select(*df.columns, F.struct(*[F.col(f"_d.{f.name}") for f in IMAGE_TYPE.fields]).alias(image),
+                    F.col("_d.decode_error").alias("decode_error"))

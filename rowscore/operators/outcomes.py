@@ -51,26 +51,64 @@ def file_extension(path: Column) -> Column:
     return F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1)))
 
 
-def classify_media(results: DataFrame) -> DataFrame:
-    """Every file output, and every inline ``data:...;base64,`` string, with its media kind."""
-    latest = latest_results(results).withColumn("outs", parse_outputs(F.col("outputs")))
-    rows = latest.select("run_id", F.posexplode("outs").alias("pos", "o"))
-    value = F.try_variant_get(F.col("o.value"), "$", "string")
-    is_string = F.schema_of_variant(F.col("o.value")) == "STRING"
-    inline = (F.col("o.type") == "string") & is_string & value.startswith("data:") & value.contains(";base64,")
-    is_file = F.coalesce(F.col("o.type") == "file", F.lit(False))
-    rows = rows.where(is_file | F.coalesce(inline, F.lit(False)))
-    ext = file_extension(F.col("o.file.path"))
+def media_label(o: Column) -> Column:
+    """Media kind of one output element: file outputs by extension, inline ``data:...;base64,`` by type.
+
+    Null when the output is neither a file nor an inline base64 payload.
+    """
+    value = F.try_variant_get(o["value"], "$", "string")
+    is_string = F.schema_of_variant(o["value"]) == "STRING"
+    inline = F.coalesce((o["type"] == "string") & is_string & value.startswith("data:") & value.contains(";base64,"), F.lit(False))
+    is_file = F.coalesce(o["type"] == "file", F.lit(False))
+    ext = file_extension(o["file"]["path"])
     major = F.regexp_extract(value, r"^data:([^/;,]*)", 1)
     inline_kind = F.when(major.isin("image", "audio", "video"), major).otherwise(F.lit("other"))
-    return rows.select(
-        "run_id",
-        F.col("pos").cast("int").alias("pos"),
+    label = F.struct(
         F.when(is_file, ext).alias("ext"),
         F.when(is_file, media_kind(ext)).otherwise(inline_kind).alias("kind"),
         (~is_file).alias("inline"),
-        F.when(is_file, F.col("o.file.size")).alias("size"),
-        F.when(is_file, F.col("o.file.url")).alias("url"),
+        F.when(is_file, o["file"]["size"]).alias("size"),
+        F.when(is_file, o["file"]["url"]).alias("url"),
+    )
+    return F.when(is_file | inline, label)
+
+
+def classify_media(results: DataFrame) -> DataFrame:
+    """Every file output, and every inline ``data:...;base64,`` string, with its media kind."""
+    latest = latest_results(results).withColumn("outs", parse_outputs(F.col("outputs")))
+    rows = latest.select("run_id", F.posexplode("outs").alias("pos", "o"))
+    rows = rows.select("run_id", "pos", media_label(F.col("o")).alias("m")).where(F.col("m").isNotNull())
+    return rows.select("run_id", F.col("pos").cast("int").alias("pos"), "m.ext", "m.kind", "m.inline", "m.size", "m.url")
+
+
+def latest_media_outputs(records: DataFrame, results: DataFrame) -> DataFrame:
+    """Per run and output position, the latest media output and its kind.
+
+    Streamed records replace each other in line order and a delivered
+    result replaces them all, so each position keeps its newest value: the
+    progressive images of a stream end as the final one.  One shuffle on
+    (run_id, pos), combined map-side.
+    """
+    from rowscore.operators.streams import RECORD_SCHEMA
+
+    rec = records.where(F.col("error").isNull()).select(
+        "run_id", "line_no", F.from_json("record", RECORD_SCHEMA)["outputs"].alias("outs"))
+    streamed = rec.select("run_id", F.lit(0).alias("src"), F.col("line_no").cast("long").alias("at"),
+                          F.posexplode("outs").alias("pos", "o"))
+    latest = latest_results(results).select("run_id", parse_outputs(F.col("outputs")).alias("outs"))
+    delivered = latest.select("run_id", F.lit(1).alias("src"), F.lit(0).cast("long").alias("at"),
+                              F.posexplode("outs").alias("pos", "o"))
+    labelled = streamed.unionByName(delivered).select(
+        "run_id", "pos", "src", "at", F.col("o.type").alias("type"), F.col("o.file.path").alias("path"),
+        media_label(F.col("o")).alias("m"))
+    newest = labelled.groupBy("run_id", "pos").agg(
+        F.max(F.struct("src", "at", "type", "path", "m")).alias("n"), F.count(F.lit(1)).alias("n_versions"))
+    kept = newest.where(F.col("n.m").isNotNull())
+    return kept.select(
+        "run_id", F.col("pos").cast("int").alias("pos"),
+        F.when(F.col("n.src") == 1, F.lit("result")).otherwise(F.lit("stream")).alias("source"),
+        F.col("n_versions").cast("int").alias("n_versions"), F.col("n.type").alias("type"), F.col("n.path").alias("path"),
+        "n.m.ext", "n.m.kind", "n.m.inline", "n.m.size", "n.m.url",
     )
 
 

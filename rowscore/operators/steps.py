@@ -12,6 +12,7 @@ import traceback as _tb
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,8 @@ def _fits(value: Any, arrow_type: pa.DataType) -> bool:
 def _none(v: Any) -> Any:
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return [_none(x) for x in v.tolist()]
     try:
         if pd.isna(v):
             return None

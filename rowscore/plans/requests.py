@@ -25,6 +25,7 @@ from rowscore.operators.routing import route_requests as route
 from rowscore.operators.text import apply_prompt_styles as style_prompts
 from rowscore.operators.validation import bind_requests
 from rowscore.operators.steps import try_map_rows
+from rowscore.sources.files import resolve_file_refs
 from rowscore.sources.requests import decode_inputs
 from rowscore.sources.requests import dedupe_requests as dedupe
 from rowscore.sources.tables import read_table
@@ -146,24 +147,7 @@ def _kept_with_family(spark: SparkSession, root: str) -> DataFrame:
 def resolve_input_files(spark: SparkSession, root: str) -> DataFrame:
     """Location and name of every file input: URL, else catalogue path of its remote id, else local path."""
     kept = decode_inputs(dedupe(read_table(spark, root, "run_requests")))
-    files = kept.where("elems is not null").select("run_id", F.posexplode("elems").alias("pos", "e")).where(F.col("e.type") == "file")
-    remote = F.when(F.schema_of_variant(F.try_variant_get(F.col("e.value"), "$.remote_id", "variant")) == "STRING",
-                    F.try_variant_get(F.col("e.value"), "$.remote_id", "string"))
-    files = files.withColumn("remote_id", remote)
-    stored = read_table(spark, root, "stored_files").select(F.col("file_id").alias("remote_id"), F.col("path").alias("stored_path"))
-    joined = files.join(stored, "remote_id", "left")
-    url_ok = F.coalesce(F.length("e.file_url") > 0, F.lit(False))
-    path_ok = F.coalesce(F.length("e.file_path") > 0, F.lit(False))
-    location = F.when(url_ok, F.col("e.file_url")).when(F.col("stored_path").isNotNull(), F.col("stored_path")).when(path_ok, F.col("e.file_path"))
-    source = F.when(url_ok, F.lit("url")).when(F.col("stored_path").isNotNull(), F.lit("remote")).when(path_ok, F.lit("path"))
-    return joined.select(
-        "run_id",
-        F.col("pos").cast("int").alias("pos"),
-        location.alias("location"),
-        source.alias("source"),
-        F.substring_index(location, "/", -1).alias("name"),
-        location.isNull().alias("is_error"),
-    )
+    return resolve_file_refs(kept, read_table(spark, root, "stored_files"))
 
 
 def resolve_text_inputs(spark: SparkSession, root: str) -> DataFrame:
