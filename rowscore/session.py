@@ -79,3 +79,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` below ``spark.checkpoint.dir`` and read it back, so later branches reuse it.
+
+    Used before a frame feeds both sides of a join (for example distinct
+    file locations and the rows naming them), where recomputing its
+    upstream would scan and validate the source twice.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
