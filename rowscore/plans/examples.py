@@ -262,20 +262,20 @@ def load_echo_generator():
     return lambda prompt, n: " ".join(prompt.split("[INST]")[-1].replace("[/INST]", "").split()[:n])
 
 
-def predict_replies(model, frame: pd.DataFrame) -> pd.DataFrame:
-    replies = [None if segs is None else model(segs[-1], 8) for segs in frame["segments"]]
-    return pd.DataFrame({"reply": replies})
+def generate_replies(model, prompts: list, conf: dict) -> list:
+    return [None if segs is None else model(segs[-1], 8) for segs in prompts]
 
 
 def chat_completion(spark: SparkSession, root: str) -> DataFrame:
     """Chat job: assemble each conversation, render its instruction prompt, generate the reply."""
     from rowscore.operators import text as text_ops
+    from rowscore.operators.models import generate_text
 
     dialogs = text_ops.assemble_dialogs(read_table(spark, root, "conversations"))
     prompts = text_ops.render_chat_prompts(dialogs).select("conv_id", "segments", F.col("error_type").alias("prompt_error"))
-    out = steps.score(prompts, "echo-generator", load_echo_generator, predict_replies, ["segments"],
-                      [("reply", "string")], keep=["conv_id", "prompt_error"])
-    return out.select("conv_id", "reply", F.coalesce("prompt_error", "error_type").alias("error_type"))
+    out = generate_text(prompts, "echo-generator", load_echo_generator, generate_replies, "segments", [],
+                        ["conv_id", "prompt_error"])
+    return out.select("conv_id", F.col("text").alias("reply"), F.coalesce("prompt_error", "error_type").alias("error_type"))
 
 
 def load_first_sentence_summariser():
@@ -288,17 +288,38 @@ def load_first_sentence_summariser():
     return summarise
 
 
-def predict_summaries(model, frame: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"summary": [None if t is None else model(t) for t in frame["text"]]})
+def summarise_batch(model, frame: pd.DataFrame, conf: dict) -> list:
+    """Inline text, or the file's bytes read as UTF-8 (a file that is not UTF-8 text fails its row)."""
+    out = []
+    for text, content in zip(frame["text"], frame["content"]):
+        if text is None:
+            text = bytes(content).decode("utf-8")
+        out.append(model(text))
+    return out
 
 
-def summarise_text(spark: SparkSession, root: str) -> DataFrame:
-    """Summarisation job: inline text (file inputs are resolved for fetching) summarised by a model
-    loaded once per worker; requests with neither are input errors."""
-    from rowscore.plans.requests import resolve_text_inputs
+def summarise_text(spark: SparkSession, root: str, store: str, mirrors: dict[str, str] | None = None,
+                   http: bool = True) -> DataFrame:
+    """Summarisation job: the file's text when a file is given (fetched from ``store``, once per
+    distinct location), else the inline text, summarised by a model loaded once per worker.
 
-    resolved = resolve_text_inputs(spark, root)
-    resolved = resolved.withColumnRenamed("error_type", "input_error")
-    out = steps.score(resolved, "first-sentence", load_first_sentence_summariser, predict_summaries, ["text"],
-                      [("summary", "string")], keep=["run_id", "source", "input_error"])
-    return out.select("run_id", "source", "summary", F.coalesce("input_error", "error_type").alias("error_type"))
+    Requests with neither, or whose file cannot be read, are input errors.
+    """
+    from rowscore.operators.models import score_rows
+    from rowscore.plans.requests import text_sources
+    from rowscore.session import cut_lineage
+    from rowscore.sources.files import fetch_files, first_file_location
+
+    req = text_sources(spark, root).withColumnRenamed("error_type", "input_error")
+    req = req.withColumn("elems", F.when(F.col("source") == "file", F.col("elems")))
+    located = cut_lineage(first_file_location(req, read_table(spark, root, "stored_files")).drop("elems"))
+    got = fetch_files(located, "location", store, mirrors, http)
+    file_error = F.when((F.col("source") == "file") & F.col("content").isNull(), F.lit(INPUT_ERROR))
+    got = got.withColumn("input_error", F.coalesce("input_error", file_error))
+    out = score_rows(got, "first-sentence", load_first_sentence_summariser, summarise_batch, ["text", "content"],
+                     [("summary", "string")], keep=["run_id", "source", "location", "input_error", "fetch_error"],
+                     skip="input_error")
+    no_location = F.when((F.col("source") == "file") & F.col("location").isNull(), F.lit("file input has no location"))
+    message = F.when(F.col("input_error").isNotNull(), F.coalesce("fetch_error", no_location)).otherwise(F.col("message"))
+    return out.select("run_id", "source", "location", "summary", F.coalesce("input_error", "error_type").alias("error_type"),
+                      message.alias("message"))

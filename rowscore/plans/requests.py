@@ -150,8 +150,12 @@ def resolve_input_files(spark: SparkSession, root: str) -> DataFrame:
     return resolve_file_refs(kept, read_table(spark, root, "stored_files"))
 
 
-def resolve_text_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Summarisation requests: file content when a file is given, else the inline text, else an input error."""
+def text_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Summarisation requests with their decoded inputs and where their text comes from.
+
+    ``source`` is ``file`` when the second input is a file, else ``inline``
+    when the first is a non-empty string, else null (an input error).
+    """
     kept = decode_inputs(_kept_with_family(spark, root).where(F.col("family") == "summarise"))
     kept = kept.where(F.col("n_inputs") == 2)
     second_file = F.coalesce(F.get(F.col("elems"), 1)["type"] == "file", F.lit(False))
@@ -160,12 +164,18 @@ def resolve_text_inputs(spark: SparkSession, root: str) -> DataFrame:
     source = F.when(second_file, F.lit("file")).when(F.coalesce(F.length(inline) >= 1, F.lit(False)), F.lit("inline"))
     return kept.select(
         "run_id",
+        "elems",
         source.alias("source"),
         F.when(source == "inline", inline).alias("text"),
         F.when(source.isNull(), F.lit(INPUT_ERROR)).alias("error_type"),
     )
 
 
+def resolve_text_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Summarisation requests: file content when a file is given, else the inline text, else an input error."""
+    return text_sources(spark, root).drop("elems")
+
+
 MEDIA_HOST = "media.example.org"
 
 

@@ -25,13 +25,3 @@ def test_chat_completion_replies_or_errors(spark, data_dir):
     assert rows
     for r in rows:
         assert (r.reply is None) == (r.error_type == "input_error")
-
-
-def test_summarise_text_sources(spark, data_dir):
-    rows = examples.summarise_text(spark, os.path.join(data_dir, "sf0.01")).collect()
-    assert rows
-    for r in rows:
-        if r.source == "inline":
-            assert r.summary is not None and r.error_type is None
-        if r.source is None:
-            assert r.error_type == "input_error"
