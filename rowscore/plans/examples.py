@@ -278,6 +278,46 @@ def chat_completion(spark: SparkSession, root: str) -> DataFrame:
     return out.select("conv_id", F.col("text").alias("reply"), F.coalesce("prompt_error", "error_type").alias("error_type"))
 
 
+def load_tail_completer():
+    """A stand-in completion model: continues a prompt with its last words, as many as ``max_new_tokens``.
+
+    Low temperatures repeat them in order, high ones reverse them; ``top_p``
+    is accepted but not used.
+    """
+
+    def complete(prompt: str, max_new_tokens: int, temperature: float) -> str:
+        words = prompt.split()[-max_new_tokens:]
+        return " ".join(reversed(words) if temperature > 1.0 else words)
+
+    return complete
+
+
+def complete_batch(model, prompts: list, conf: dict) -> list:
+    return [model(p, int(conf["max_new_tokens"]), float(conf["temperature"])) for p in prompts]
+
+
+def complete_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Completion job: every valid completion request continued by a model loaded once per worker,
+    with its own validated settings (defaults applied); requests with equal settings are generated
+    together."""
+    from rowscore.operators.models import generate_text
+    from rowscore.operators.requests import keep_if, slot_value
+    from rowscore.plans.requests import _bound
+
+    bound = _bound(spark, root).select("run_id", "family", "reason", "slots")
+    ok = keep_if(bound, (F.col("family") == "completion") & F.col("reason").isNull())
+    reqs = ok.select(
+        "run_id",
+        slot_value("slots", "prompt", "string").alias("prompt"),
+        slot_value("slots", "params.max_new_tokens", "int").alias("max_new_tokens"),
+        slot_value("slots", "params.temperature", "double").alias("temperature"),
+        slot_value("slots", "params.top_p", "double").alias("top_p"),
+    )
+    out = generate_text(reqs, "tail-completer", load_tail_completer, complete_batch, "prompt",
+                        ["max_new_tokens", "temperature", "top_p"], ["run_id", "max_new_tokens", "temperature", "top_p"])
+    return out.select("run_id", "max_new_tokens", "temperature", "top_p", "text", "error_type", "message")
+
+
 def load_first_sentence_summariser():
     """A stand-in summariser: the first sentence, at most 30 words."""
 

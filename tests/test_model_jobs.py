@@ -25,3 +25,20 @@ def test_chat_completion_replies_or_errors(spark, data_dir):
     assert rows
     for r in rows:
         assert (r.reply is None) == (r.error_type == "input_error")
+
+
+def test_complete_prompts_follow_each_rows_settings(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rowscore.operators.requests import slot_value
+    from rowscore.plans.requests import _bound
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = examples.complete_prompts(spark, root).collect()
+    b = _bound(spark, root).where((F.col("family") == "completion") & F.col("reason").isNull())
+    prompts = {r.run_id: r.p for r in b.select("run_id", slot_value("slots", "prompt", "string").alias("p")).collect()}
+    assert rows and sorted(r.run_id for r in rows) == sorted(prompts)
+    for r in rows:
+        words = prompts[r.run_id].split()[-r.max_new_tokens:]
+        want = " ".join(reversed(words) if r.temperature > 1.0 else words)
+        assert r.error_type is None and r.text == want
