@@ -42,15 +42,31 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return out.drop("_pid", "_local", "_offset")
 
 
+# Pages ending at most this deep are cut with a bounded top-k; deeper ones use global positions.
+TOP_K_DEPTH = 100_000
+
+
 def paginate(df: DataFrame, order: list[str], skip: int = 0, limit: int = 1000) -> DataFrame:
     """One page of a listing: rows ``skip`` to ``skip + limit - 1`` with total, page and pages.
 
-    The page is found with a bounded top-k (``skip + limit`` rows per task),
-    never by sorting everything into one partition.
+    A shallow page is found with a bounded top-k (``skip + limit`` rows per
+    task).  A deep page would make every task keep that many rows and merge
+    them in one place, so it numbers all rows with ``with_global_position``
+    (range partitions and per-partition counts) and keeps the page's range.
+    Nothing sorts everything into one partition.
     """
     if skip < 0 or not 1 <= limit <= 10_000:
         raise ValueError("skip must be >= 0 and limit between 1 and 10,000")
     total = df.count()
+    meta = [
+        F.lit(total).cast("bigint").alias("total"),
+        F.lit(skip // limit + 1).cast("int").alias("page"),
+        F.lit(max(1, math.ceil(total / limit))).cast("int").alias("pages"),
+    ]
+    if skip + limit > TOP_K_DEPTH:
+        numbered = with_global_position(df, [F.col(c) for c in order], "_position")
+        page = numbered.where((F.col("_position") >= skip) & (F.col("_position") < skip + limit))
+        return page.select(F.col("_position").cast("bigint").alias("position"), *df.columns, *meta)
     page = df.orderBy(*order).offset(skip).limit(limit)
     from pyspark.sql import Window
 
@@ -58,9 +74,7 @@ def paginate(df: DataFrame, order: list[str], skip: int = 0, limit: int = 1000)
     return page.select(
         (F.lit(skip) + F.row_number().over(w) - 1).cast("bigint").alias("position"),
         *df.columns,
-        F.lit(total).cast("bigint").alias("total"),
-        F.lit(skip // limit + 1).cast("int").alias("page"),
-        F.lit(max(1, math.ceil(total / limit))).cast("int").alias("pages"),
+        *meta,
     )
 
 

@@ -183,6 +183,15 @@ def test_paginate_and_positions(spark):
     assert sorted((r.name, r.position) for r in pos) == [(f"a{i:02d}", i) for i in range(25)]
 
 
+def test_deep_page_matches_top_k_page(spark, monkeypatch):
+    df = spark.createDataFrame([(f"n{i % 7}", i) for i in range(300)], "name string, id int").repartition(5)
+    shallow = [tuple(r) for r in ranking.paginate(df, ["name", "id"], skip=120, limit=50).collect()]
+    monkeypatch.setattr(ranking, "TOP_K_DEPTH", 10)
+    deep = [tuple(r) for r in ranking.paginate(df, ["name", "id"], skip=120, limit=50).collect()]
+    assert sorted(deep) == sorted(shallow) and len(deep) == 50
+    assert [r[0] for r in sorted(deep)] == list(range(120, 170))
+
+
 def test_accelerators(spark):
     nodes = spark.createDataFrame([("n1", [("a100", 40960), ("a100", 40960)]), ("n2", []), ("n3", None)],
                                   "node_id string, gpus array<struct<name:string,vram_total_mb:bigint>>")
