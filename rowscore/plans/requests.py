@@ -110,6 +110,16 @@ def normalize_urls(spark: SparkSession, root: str) -> DataFrame:
     return urls.where(F.col("url").isNotNull()).distinct().select("url", normalize_url(F.col("url")).alias("normalized"))
 
 
+def normalize_request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Requests (retries collapsed) whose inputs name a file URL, with every such URL percent-encoded
+    in place at any depth, so that fetchers get valid URLs; the rest of the text is unchanged."""
+    from rowscore.functions.text import normalize_payload_urls
+
+    kept = dedupe(read_table(spark, root, "run_requests")).select("run_id", "inputs")
+    named = kept.where(F.col("inputs").contains('"file_url"'))
+    return named.select("run_id", normalize_payload_urls(F.col("inputs")).alias("inputs"))
+
+
 def input_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Request payload size per model family: rows, largest, approximate p50 and p95."""
     models, aliases = _catalogue(spark, root)
