@@ -310,3 +310,42 @@ SELECT hour, CAST(rank AS INTEGER) AS rank, target, n_runs FROM (
   SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n_runs DESC, target) AS rank FROM c
 ) WHERE rank <= 5
 """
+
+# Reference SQL (DuckDB) for resolve_input_files.  Lists holding a non-object element count as not parsable.
+FILE_LOCATIONS_SQL = """
+WITH kept AS (
+  SELECT run_id, inputs FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id
+                ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn
+    FROM run_requests) WHERE rn = 1
+),
+lists AS (
+  SELECT run_id, inputs FROM kept
+  WHERE json_valid(inputs) AND json_type(inputs::JSON) = 'ARRAY'
+),
+e AS (
+  SELECT run_id, g.i AS pos, json_extract(inputs, '$[' || g.i || ']') AS el
+  FROM lists, LATERAL (SELECT unnest(range(CAST(json_array_length(inputs::JSON) AS BIGINT))) AS i) g
+),
+objects AS (
+  SELECT * FROM e WHERE run_id NOT IN (SELECT run_id FROM e WHERE json_type(el) <> 'OBJECT')
+),
+f AS (
+  SELECT run_id, pos,
+         CASE WHEN json_type(el, '$.file_url') = 'VARCHAR' THEN json_extract_string(el, '$.file_url') END AS url,
+         CASE WHEN json_type(el, '$.file_path') = 'VARCHAR' THEN json_extract_string(el, '$.file_path') END AS path,
+         CASE WHEN json_type(el, '$.value.remote_id') = 'VARCHAR' THEN json_extract_string(el, '$.value.remote_id') END AS rid
+  FROM objects
+  WHERE json_type(el, '$.type') = 'VARCHAR' AND json_extract_string(el, '$.type') = 'file'
+),
+l AS (
+  SELECT f.run_id, f.pos,
+         CASE WHEN length(f.url) > 0 THEN f.url WHEN s.path IS NOT NULL THEN s.path WHEN length(f.path) > 0 THEN f.path END AS location,
+         CASE WHEN length(f.url) > 0 THEN 'url' WHEN s.path IS NOT NULL THEN 'remote' WHEN length(f.path) > 0 THEN 'path' END AS source
+  FROM f LEFT JOIN stored_files s ON s.file_id = f.rid
+)
+SELECT run_id, CAST(pos AS INTEGER) AS pos, location, source,
+       CASE WHEN location IS NOT NULL THEN string_split(location, '/')[-1] END AS name,
+       location IS NULL AS is_error
+FROM l
+"""

@@ -103,3 +103,55 @@ SELECT r.day, m.family, coalesce(CASE WHEN l.run_id IS NULL THEN NULL WHEN l.err
 FROM routed r LEFT JOIN models m ON r.model_id = m.model_id LEFT JOIN latest l ON r.run_id = l.run_id
 GROUP BY 1, 2, 3
 """
+
+# Output elements of the latest copies whose outputs parse as a JSON list (DuckDB), shared below.
+_OUTPUT_ELEMENTS = _LATEST_RESULTS + """,
+o AS (
+  SELECT run_id, outputs FROM latest
+  WHERE outputs IS NOT NULL AND json_valid(outputs) AND json_type(outputs::JSON) = 'ARRAY'
+),
+e AS (
+  SELECT run_id, g.i AS pos, json_extract(outputs, '$[' || g.i || ']') AS el
+  FROM o, LATERAL (SELECT unnest(range(CAST(json_array_length(outputs::JSON) AS BIGINT))) AS i) g
+),
+x AS (
+  SELECT run_id, pos, json_extract_string(el, '$.type') AS type, json_extract_string(el, '$.file.path') AS path,
+         json_type(el, '$.value') AS vtype, json_extract_string(el, '$.value') AS value,
+         TRY_CAST(json_extract_string(el, '$.file.size') AS BIGINT) AS fsize,
+         json_extract_string(el, '$.file.url') AS url
+  FROM e
+),
+m AS (
+  SELECT run_id, pos, type, value, fsize, url,
+         CASE WHEN contains(string_split(path, '/')[-1], '.')
+              THEN lower(string_split(string_split(path, '/')[-1], '.')[-1]) END AS ext
+  FROM x
+  WHERE type = 'file' OR (type = 'string' AND vtype = 'VARCHAR' AND starts_with(value, 'data:') AND contains(value, ';base64,'))
+),
+k AS (
+  SELECT run_id, pos, type = 'file' AS is_file,
+         CASE WHEN type = 'file' THEN ext END AS ext,
+         CASE WHEN type = 'file' THEN
+                CASE WHEN ext IN ('png', 'jpg', 'jpeg') THEN 'image'
+                     WHEN ext IN ('wav', 'mp3', 'ogg', 'flac', 'm4a', 'aac', 'opus', 'wma') THEN 'audio'
+                     WHEN ext IN ('mp4', 'mov', 'wmv', 'flv', 'avi', 'avchd', 'webm', 'mkv') THEN 'video'
+                     ELSE 'other' END
+              WHEN regexp_extract(value, '^data:([^/;,]*)', 1) IN ('image', 'audio', 'video')
+                THEN regexp_extract(value, '^data:([^/;,]*)', 1)
+              ELSE 'other' END AS kind,
+         CASE WHEN type = 'file' THEN fsize END AS size,
+         url
+  FROM m
+)"""
+
+# Reference SQL (DuckDB) for classify_media.
+MEDIA_KINDS_SQL = "WITH" + _OUTPUT_ELEMENTS + """
+SELECT run_id, CAST(pos AS INTEGER) AS pos, ext, kind, NOT is_file AS inline, size FROM k
+"""
+
+# Reference SQL (DuckDB) for output_volume_by_kind.
+OUTPUT_VOLUME_SQL = "WITH" + _OUTPUT_ELEMENTS + """
+SELECT kind, count(*) AS n_files, sum(size) AS total_bytes, max(size) AS max_bytes,
+       count(*) FILTER (WHERE url IS NULL) AS n_without_url
+FROM k WHERE is_file GROUP BY kind
+"""
