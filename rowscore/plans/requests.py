@@ -321,7 +321,7 @@ WITH kept AS (
 ),
 lists AS (
   SELECT run_id, inputs FROM kept
-  WHERE json_valid(inputs) AND json_type(inputs::JSON) = 'ARRAY'
+  WHERE coalesce(CASE WHEN json_valid(inputs) THEN json_type(inputs::JSON) = 'ARRAY' END, false)
 ),
 e AS (
   SELECT run_id, g.i AS pos, json_extract(inputs, '$[' || g.i || ']') AS el
@@ -349,3 +349,40 @@ SELECT run_id, CAST(pos AS INTEGER) AS pos, location, source,
        location IS NULL AS is_error
 FROM l
 """
+
+# Reference SQL (DuckDB) for resolve_text_inputs.  Lists holding a non-object element count as not parsable.
+TEXT_SOURCES_SQL = """
+WITH kept AS (
+  SELECT run_id, target, inputs FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id
+                ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn
+    FROM run_requests) WHERE rn = 1
+),
+al AS (SELECT a.alias, min(a.model_id) AS model_id FROM aliases a JOIN models m ON a.model_id = m.model_id GROUP BY a.alias),
+fam AS (
+  SELECT k.run_id, k.inputs, m2.family
+  FROM kept k LEFT JOIN models m ON k.target = m.model_id LEFT JOIN al ON k.target = al.alias
+  LEFT JOIN models m2 ON m2.model_id = coalesce(m.model_id, al.model_id)
+),
+s AS (
+  SELECT run_id, inputs,
+         coalesce(CASE WHEN json_valid(inputs) THEN json_type(inputs::JSON) = 'ARRAY'
+                                               AND json_array_length(inputs::JSON) = 2 END, false) AS two
+  FROM fam WHERE family = 'summarise'
+),
+t AS (
+  SELECT run_id,
+         json_type(inputs, '$[0]') = 'OBJECT' AND json_type(inputs, '$[1]') = 'OBJECT' AS objects,
+         json_type(inputs, '$[1].type') = 'VARCHAR' AND json_extract_string(inputs, '$[1].type') = 'file' AS second_file,
+         CASE WHEN json_type(inputs, '$[0].value') = 'VARCHAR' THEN json_extract_string(inputs, '$[0].value') END AS inline
+  FROM s WHERE two
+),
+r AS (
+  SELECT run_id, CASE WHEN NOT objects THEN NULL WHEN second_file THEN 'file'
+                      WHEN length(inline) >= 1 THEN 'inline' END AS source, inline
+  FROM t
+)
+SELECT run_id, source, CASE WHEN source = 'inline' THEN inline END AS text,
+       CASE WHEN source IS NULL THEN 'input_error' END AS error_type
+FROM r
+"""

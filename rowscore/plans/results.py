@@ -108,7 +108,7 @@ GROUP BY 1, 2, 3
 _OUTPUT_ELEMENTS = _LATEST_RESULTS + """,
 o AS (
   SELECT run_id, outputs FROM latest
-  WHERE outputs IS NOT NULL AND json_valid(outputs) AND json_type(outputs::JSON) = 'ARRAY'
+  WHERE coalesce(CASE WHEN json_valid(outputs) THEN json_type(outputs::JSON) = 'ARRAY' END, false)
 ),
 e AS (
   SELECT run_id, g.i AS pos, json_extract(outputs, '$[' || g.i || ']') AS el
