@@ -155,3 +155,31 @@ SELECT kind, count(*) AS n_files, sum(size) AS total_bytes, max(size) AS max_byt
        count(*) FILTER (WHERE url IS NULL) AS n_without_url
 FROM k WHERE is_file GROUP BY kind
 """
+
+# Reference SQL (DuckDB) for ingest_run_results.
+TYPED_RESULTS_SQL = "WITH" + _LATEST_RESULTS + """,
+p AS (
+  SELECT *, coalesce(CASE WHEN json_valid(outputs) THEN json_type(outputs::JSON) = 'ARRAY' END, false) AS is_list
+  FROM latest
+),
+n AS (
+  SELECT *, CASE WHEN is_list THEN CAST(json_array_length(outputs::JSON) AS BIGINT) END AS n FROM p
+),
+t AS (
+  SELECT *,
+         CASE WHEN is_list THEN list_transform(range(n), lambda i: json_extract_string(outputs, '$[' || i || '].type')) END AS types,
+         CASE WHEN is_list THEN list_transform(
+                list_filter(range(n), lambda i: json_extract_string(outputs, '$[' || i || '].type') = 'file'),
+                lambda i: json_extract_string(outputs, '$[' || i || '].file.url')) END AS urls
+  FROM n
+)
+SELECT run_id,
+       make_timestamp(CAST(floor(created_at * 1000000) AS BIGINT)) AS created_at,
+       make_timestamp(CAST(floor(updated_at * 1000000) AS BIGINT)) AS updated_at,
+       error.type AS error_type,
+       CAST(n AS INTEGER) AS n_outputs,
+       types AS output_types,
+       urls AS file_urls,
+       (outputs IS NOT NULL AND NOT is_list) OR coalesce(list_count(urls) < len(urls), false) AS bad_outputs
+FROM t
+"""
