@@ -41,7 +41,7 @@ def norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.replace(microsecond=(v.microsecond // 1000) * 1000)
+        return v
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
