@@ -50,3 +50,70 @@ def test_alias_merge(spark, data_dir, folder):
     got_rejects = {r.change_id: r.reason for r in catalog.alias_change_rejects(spark, root).collect()}
     assert got_table == table
     assert got_rejects == rejects
+
+
+def _clean_by_hand(s):
+    import re
+
+    words = [w for w in re.split(r"(\s+)", s)]
+    s = "".join("" if re.match(r"(https?://|www\.)", w) else w for w in words)
+    s = re.sub(r"@[A-Za-z0-9_]+", "", s)
+    s = re.sub(r"\\[ntr]", "", s)
+    s = "".join(ch for ch in s if ord(ch) >= 32)
+    s = " ".join("" if w in ("RT", "FAV") else w for w in s.split(" "))
+    return re.sub(r"\s+", " ", s).strip(" ")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_text_by_hand(spark, data_dir, folder):
+    import json
+
+    from rowscore.plans.requests import clean_text, dedupe_requests
+
+    root = os.path.join(data_dir, folder)
+    got = {r.run_id: r.text for r in clean_text(spark, root).collect()}
+    kept = {r.run_id: r.inputs for r in dedupe_requests(spark, root).collect() if r.run_id in got}
+    assert got
+    for run_id, text in got.items():
+        raw = json.loads(kept[run_id])[0]["value"]
+        assert text == _clean_by_hand(raw), (raw, text)
+
+
+def _cat(*parts):
+    return None if any(p is None for p in parts) else "".join(parts)
+
+
+def _strip(s):
+    return None if s is None else s.strip()
+
+
+def _segments_by_hand(turns):
+    def key(t):
+        return tuple((v is not None, v) for v in t)
+
+    msgs = [(role, text) for _, role, text in sorted(turns, key=key)]
+    if not msgs or msgs[0][0] != "system":
+        msgs = [("system", "Answer briefly.")] + msgs
+    if len(msgs) < 2:
+        return None
+    rest = [(msgs[1][0], _cat("<<SYS>>\n", msgs[0][1], "\n<</SYS>>\n\n", msgs[1][1]))] + msgs[2:]
+    roles = [r for r, _ in rest]
+    if not all(r == ("user" if i % 2 == 0 else "assistant") for i, r in enumerate(roles)) or roles[-1] != "user":
+        return None
+    segs = [_cat("[INST] ", _strip(rest[i][1]), " [/INST] ", _strip(rest[i + 1][1]), " ") for i in range(0, len(rest) - 1, 2)]
+    return segs + [_cat("[INST] ", _strip(rest[-1][1]), " [/INST]")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_render_chat_prompts_by_hand(spark, data_dir, folder):
+    from rowscore.plans.text import render_chat_prompts
+
+    root = os.path.join(data_dir, folder)
+    turns = {}
+    for r in _rows(root, "SELECT conv_id, turn, role, text FROM read_parquet('{root}/conversations.parquet')"):
+        turns.setdefault(r["conv_id"], []).append((r["turn"], r["role"], r["text"]))
+    got = {r.conv_id: (r.segments, r.error_type) for r in render_chat_prompts(spark, root).collect()}
+    assert set(got) == set(turns)
+    for conv_id, t in turns.items():
+        want = _segments_by_hand(t)
+        assert got[conv_id] == (want, None if want is not None else "input_error"), conv_id
