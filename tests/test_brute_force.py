@@ -117,3 +117,88 @@ def test_render_chat_prompts_by_hand(spark, data_dir, folder):
     for conv_id, t in turns.items():
         want = _segments_by_hand(t)
         assert got[conv_id] == (want, None if want is not None else "input_error"), conv_id
+
+
+_CJK = ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x2A6DF), (0x2A700, 0x2B81F),
+        (0x2B820, 0x2CEAF), (0x2F800, 0x2FA1F))
+
+
+def _segment_by_hand(pieces):
+    b, p, out = "", 0, []
+    for piece in pieces:
+        b += piece
+        if b.endswith((".", "!", "?")):
+            out.append(b[p:] + " ")
+            b, p = "", 0
+        elif b and any(lo <= ord(b[-1]) <= hi for lo, hi in _CJK):
+            out.append(b[p:])
+            p = len(b)
+        else:
+            cut = b.rfind(" ") + 1
+            e = b[p:cut] if cut > p else ""
+            out.append(e)
+            p += len(e)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segment_tokens_by_hand(spark, data_dir, folder):
+    from rowscore.plans.streams import segment_tokens
+
+    root = os.path.join(data_dir, folder)
+    per_run = {}
+    for r in _rows(root, "SELECT DISTINCT run_id, seq, piece FROM read_parquet('{root}/token_pieces.parquet')"):
+        per_run.setdefault(r["run_id"], []).append((r["seq"], r["piece"]))
+    want = {}
+    for run_id, ps in per_run.items():
+        ps.sort()
+        for (seq, _), e in zip(ps, _segment_by_hand([x for _, x in ps])):
+            want[(run_id, seq)] = e
+    got = {(r.run_id, r.seq): r.emitted for r in segment_tokens(spark, root).collect()}
+    assert got == want
+    assert _segment_by_hand(["Hel", "lo wor", "ld."]) == ["", "Hello ", "world. "]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_generate_rows_by_hand(spark, data_dir, folder):
+    from rowscore.plans.streams import generate_rows
+
+    root = os.path.join(data_dir, folder)
+    want = set()
+    for r in _rows(root, "SELECT doc_id, text FROM read_parquet('{root}/documents.parquet')"):
+        if r["text"] is None:
+            continue
+        for i, w in enumerate(r["text"].split(" ")):
+            if any("0" <= ch <= "9" for ch in w):
+                want.add((r["doc_id"], i, None, "pipeline_error"))
+                break
+            want.add((r["doc_id"], i, w, None))
+    got = {(r.doc_id, r.step, r.word, r.error_type) for r in generate_rows(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encoded_requests_decode_back(spark, data_dir, folder):
+    import json
+    from collections import Counter
+
+    from rowscore.plans.examples import encode_requests
+
+    root = os.path.join(data_dir, folder)
+
+    def expect(r):
+        props = None
+        if r["props"] is not None:
+            try:
+                parsed = json.loads(r["props"])
+            except ValueError:
+                parsed = None
+            props = {"type": "dictionary", "value": parsed} if isinstance(parsed, dict) else {"type": "string", "value": r["props"]}
+        cols = [("integer", r["user_id"]), ("string", r["event_type"]), ("fp", r["value"])]
+        items = [{"type": "none", "value": None} if v is None else {"type": t, "value": v} for t, v in cols]
+        items.append(props or {"type": "none", "value": None})
+        return r["event_id"], json.dumps(items, sort_keys=True)
+
+    want = Counter(expect(r) for r in _rows(root, "SELECT event_id, user_id, event_type, value, props FROM read_parquet('{root}/events.parquet')"))
+    got = Counter((r.event_id, json.dumps(json.loads(r.inputs), sort_keys=True)) for r in encode_requests(spark, root).collect())
+    assert got == want
