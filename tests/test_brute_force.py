@@ -202,3 +202,76 @@ def test_encoded_requests_decode_back(spark, data_dir, folder):
     want = Counter(expect(r) for r in _rows(root, "SELECT event_id, user_id, event_type, value, props FROM read_parquet('{root}/events.parquet')"))
     got = Counter((r.event_id, json.dumps(json.loads(r.inputs), sort_keys=True)) for r in encode_requests(spark, root).collect())
     assert got == want
+
+
+def _records_by_hand(root):
+    import json
+
+    per_run = {}
+    for r in _rows(root, "SELECT DISTINCT run_id, seq, fragment, is_last FROM read_parquet('{root}/response_fragments.parquet')"):
+        per_run.setdefault(r["run_id"], []).append((r["seq"], r["fragment"], r["is_last"]))
+    out = {}
+    for run_id, fs in per_run.items():
+        fs.sort(key=lambda f: f[0])
+        seen, text = set(), ""
+        for seq, frag, _ in fs:
+            if seq not in seen:
+                seen.add(seq)
+                text += frag
+        parts = text.split("\n")
+        lines = []
+        for i, line in enumerate(parts):
+            if line == "":
+                continue
+            finished = i < len(parts) - 1
+            rec = None
+            if finished:
+                try:
+                    v = json.loads(line)
+                    rec = v if isinstance(v, dict) else None
+                except ValueError:
+                    rec = None
+            lines.append(rec)
+        out[run_id] = (lines, any(f[2] for f in fs))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collapse_chunks_replace_by_hand(spark, data_dir, folder):
+    import json
+
+    from rowscore.plans.streams import collapse_chunks_replace
+
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for run_id, (lines, _) in _records_by_hand(root).items():
+        for rec in lines:
+            if rec is not None and isinstance(rec.get("outputs"), list):
+                for pos, o in enumerate(rec["outputs"]):
+                    want[(run_id, pos)] = o
+    got = {(r.run_id, r.pos): json.loads(r.value) for r in collapse_chunks_replace(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collect_streamed_results_by_hand(spark, data_dir, folder):
+    from rowscore.plans.streams import collect_streamed_results
+
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for run_id, (lines, complete) in _records_by_hand(root).items():
+        recs = [r for r in lines if r is not None]
+        texts, last_url, err = [], None, None
+        for rec in recs:
+            outs = rec.get("outputs")
+            first = outs[0] if isinstance(outs, list) and outs and isinstance(outs[0], dict) else None
+            if first is not None and first.get("type") == "string":
+                texts.append(first.get("value") or "")
+            if first is not None and first.get("type") == "file":
+                last_url = (first.get("file") or {}).get("url")
+            if isinstance(rec.get("error"), dict):
+                err = rec["error"].get("type")
+        want[run_id] = (len(recs), len(lines) - len(recs), "".join(texts) if texts else None, last_url, err, complete)
+    got = {r.run_id: (r.n_records, r.n_bad, r.text, r.last_file_url, r.error_type, r.complete)
+           for r in collect_streamed_results(spark, root).collect()}
+    assert got == want
