@@ -258,3 +258,19 @@ def test_run_status_and_timeouts(spark):
     assert status["c"] == ("unknown", False, 1)
     done = {r.run_id: r.final_state for r in run_states.poll_run_completion(df, 300).collect()}
     assert done == {"a": "completed", "b": "timeout", "c": "timeout"}
+
+
+def test_select_logs_by_run_stage_and_time(spark):
+    from rowscore.sources.logs import select_logs
+
+    t0, t1 = dt.datetime(2026, 3, 1, 0, 0), dt.datetime(2026, 3, 2, 0, 0)
+    entries = spark.createDataFrame(
+        [("a", "run", t0), ("a", "run", t1), ("b", "run", t1), (None, "startup", t0), (None, "startup", t1), (None, None, t1)],
+        "run_id string, stage string, time timestamp",
+    )
+    runs = spark.createDataFrame([("a",), ("a",), ("zz",)], "run_id string")
+    both = {(r.run_id, r.stage, r.time) for r in select_logs(entries, runs, "startup").collect()}
+    assert both == {("a", "run", t0), ("a", "run", t1), (None, "startup", t0), (None, "startup", t1)}
+    later = select_logs(entries, runs=runs, since=t1).collect()
+    assert [(r.run_id, r.time) for r in later] == [("a", t1)]
+    assert select_logs(entries).count() == 6
