@@ -95,3 +95,30 @@ def write_result_lines(df: DataFrame, outputs: list[tuple[str, str]], key: str |
 def _is_numeric_array(df: DataFrame, name: str) -> bool:
     dt = df.schema[name].dataType
     return getattr(dt, "elementType", None) is not None and dt.elementType.typeName() in ("float", "double", "integer", "long", "short", "byte")
+
+
+FILE_OUTPUT = "struct<name:string,path:string,url:string,size:bigint>"
+
+
+def manifest_result_lines(manifest: DataFrame, key: str = "run_id", url_prefix: str | None = None) -> DataFrame:
+    """One JSON result line per run from a written-file manifest (key, pos, name, path, size, error_type, message).
+
+    A run's files, in ``pos`` order, become one ``array`` output of ``file``
+    outputs (with a URL when ``url_prefix`` is given); a run with an error
+    gets null outputs and the error.  Files per run are few (a model's
+    outputs for one request), so each run's list is gathered in one group.
+    """
+    url = F.concat(F.lit(url_prefix), F.col("path")) if url_prefix else F.lit(None).cast("string")
+    file_struct = F.struct(F.col("name"), F.col("path"), url.alias("url"), F.col("size").cast("bigint").alias("size"))
+    per_run = manifest.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.when(F.col("path").isNotNull(), F.struct(F.col("pos"), file_struct.alias("f"))))).alias("files"),
+        F.max_by(F.struct("error_type", "message"), F.col("error_type").isNotNull()).alias("err"),
+    )
+    file_outputs = F.transform("files", lambda x: F.struct(F.lit("file").alias("type"), F.lit(None).cast("string").alias("value"),
+                                                            x["f"].alias("file")))
+    outputs = F.array(F.struct(F.lit("array").alias("type"), file_outputs.alias("value")))
+    error = F.struct(F.col("err.error_type").alias("type"), F.col("err.message").alias("message"),
+                     F.lit(None).cast("string").alias("traceback"))
+    failed = F.col("err.error_type").isNotNull()
+    record = F.struct(F.when(~failed, outputs).alias("outputs"), F.when(failed, error).alias("error"))
+    return per_run.select(key, F.to_json(record, {"ignoreNullFields": "false"}).alias("line"))
