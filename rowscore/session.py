@@ -25,6 +25,8 @@ def build_session(app_name: str = "rowscore", master: str | None = None, **conf:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Lineage cuts are written below spark.checkpoint.dir; drop them once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
