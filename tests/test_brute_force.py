@@ -275,3 +275,82 @@ def test_collect_streamed_results_by_hand(spark, data_dir, folder):
     got = {r.run_id: (r.n_records, r.n_bad, r.text, r.last_file_url, r.error_type, r.complete)
            for r in collect_streamed_results(spark, root).collect()}
     assert got == want
+
+
+def _kept_with_models(root):
+    kept = _rows(root, """
+        SELECT run_id, target, inputs FROM (
+          SELECT *, row_number() OVER (PARTITION BY run_id
+                   ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn
+          FROM read_parquet('{root}/run_requests.parquet')) WHERE rn = 1""")
+    models = {r["model_id"]: r for r in _rows(root, "SELECT model_id, family, input_schema FROM read_parquet('{root}/models.parquet')")}
+    via_alias = {}
+    for r in _rows(root, "SELECT alias, model_id FROM read_parquet('{root}/aliases.parquet') ORDER BY model_id"):
+        if r["model_id"] in models:
+            via_alias.setdefault(r["alias"], r["model_id"])
+    for r in kept:
+        mid = r["target"] if r["target"] in models else via_alias.get(r["target"])
+        yield r, models.get(mid)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_apply_prompt_styles_by_hand(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    styles = {r["style_name"]: r for r in _rows(root, "SELECT * FROM read_parquet('{root}/prompt_styles.parquet')")}
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None or m["family"] not in ("text_to_image", "sketch_to_image"):
+            continue
+        if brute_force.request_reason(m["input_schema"], r["inputs"]) in ("unknown_target", "bad_json", "arity", "type"):
+            continue
+        decl = brute_force.loads(m["input_schema"])
+        elems = brute_force.loads(r["inputs"])
+        names = [d["name"] for d in decl]
+        prompt = elems[names.index("prompt")].get("value")
+        params = elems[names.index("params")].get("value")
+        fields = {f["name"]: f for f in next(d for d in decl if d["name"] == "params").get("fields") or []}
+
+        def setting(name, fallback):
+            if isinstance(params, dict) and name in params:
+                return params[name]
+            return fields.get(name, {}).get("default", fallback)
+
+        style = setting("style_name", None) or "(No style)"
+        row = styles.get(style) or styles["(No style)"]
+        template = row["prompt_template"]
+        negative = (row["negative_prompt"] or "") + (setting("negative_prompt", "") or "")
+        want[r["run_id"]] = (row["style_name"], template.replace("{prompt}", prompt or ""), negative)
+    got = {r.run_id: (r.style_used, r.prompt, r.negative) for r in requests.apply_prompt_styles(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_score_adder_requests_by_hand(spark, data_dir, folder):
+    import json
+
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None or m["family"] != "adder":
+            continue
+        try:
+            elems = json.loads(r["inputs"])
+        except ValueError:
+            elems = None
+        vals = [e.get("value") if isinstance(e, dict) else None for e in elems] if isinstance(elems, list) else []
+        ints = len(vals) == 2 and all(type(v) is int and -2**63 <= v < 2**63 for v in vals)
+        if not ints:
+            want[r["run_id"]] = ("input_error", 400, None, None)
+        elif vals[0] < 0 or vals[1] < 0:
+            want[r["run_id"]] = ("pipeline_error", 200, None, "ValueError('I can only sum positive integers')")
+        elif vals[0] + vals[1] >= 2**63:
+            want[r["run_id"]] = ("pipeline_error", 200, None, "overflow")
+        else:
+            want[r["run_id"]] = ("success", 200, vals[0] + vals[1], None)
+    got = {}
+    for r in requests.score_adder_requests(spark, root).collect():
+        msg = r.message
+        if msg is not None and "Overflow" in msg:
+            msg = "overflow"
+        got[r.run_id] = (r.outcome, r.status, r.total, msg)
+    assert got == want
