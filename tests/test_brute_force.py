@@ -354,3 +354,46 @@ def test_score_adder_requests_by_hand(spark, data_dir, folder):
             msg = "overflow"
         got[r.run_id] = (r.outcome, r.status, r.total, msg)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_write_results_read_back(spark, data_dir, folder):
+    import json
+    import math
+    from collections import Counter
+
+    from rowscore.plans.examples import write_results
+
+    root = os.path.join(data_dir, folder)
+
+    def out(tag, v):
+        return {"type": "none", "value": None} if v is None else {"type": tag, "value": v}
+
+    def canon(line):
+        rec = json.loads(line)
+        for o in rec["outputs"] or []:
+            if isinstance(o.get("value"), list):
+                o["value"] = [None if x is None else round(float(x), 5) if math.isfinite(float(x)) else str(x) for x in o["value"]]
+        return json.dumps(rec, sort_keys=True)
+
+    want = Counter()
+    for r in _rows(root, "SELECT vec_id, label, embedding FROM read_parquet('{root}/embeddings.parquet')"):
+        emb = None if r["embedding"] is None else [None if x is None else float(x) for x in r["embedding"]]
+        want[(r["vec_id"], canon(json.dumps({"outputs": [out("integer", r["label"]), out("array", emb)], "error": None})))] += 1
+    got = Counter((r.vec_id, canon(r.line)) for r in write_results(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_runs_per_target_bounds(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    exact = {(r["target"], r["day"]): (r["n"], r["d"]) for r in _rows(root, """
+        SELECT target, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS n, count(DISTINCT run_id) AS d
+        FROM read_parquet('{root}/run_requests.parquet') GROUP BY 1, 2""")}
+    got = {(r.target, r.day): (r.n_rows, r.approx_runs) for r in requests.approx_runs_per_target(spark, root).collect()}
+    assert set(got) == set(exact)
+    close = 0
+    for k, (n, approx) in got.items():
+        assert n == exact[k][0] and approx <= n
+        close += abs(approx - exact[k][1]) <= 0.05 * exact[k][1]
+    assert close >= 0.95 * len(got)
