@@ -397,3 +397,92 @@ def test_approx_runs_per_target_bounds(spark, data_dir, folder):
         assert n == exact[k][0] and approx <= n
         close += abs(approx - exact[k][1]) <= 0.05 * exact[k][1]
     assert close >= 0.95 * len(got)
+
+
+def _tag(v, present=True):
+    if not present or v is None:
+        return "none"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "fp"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "dictionary"
+    return "array"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_input_types_by_hand(spark, data_dir, folder):
+    import json
+    from collections import Counter
+
+    root = os.path.join(data_dir, folder)
+    want = Counter()
+    for r in _rows(root, "SELECT inputs FROM read_parquet('{root}/run_requests.parquet')"):
+        try:
+            elems = json.loads(r["inputs"])
+        except (ValueError, TypeError):
+            continue
+        if not isinstance(elems, list):
+            continue
+        for pos, e in enumerate(elems):
+            e = e if isinstance(e, dict) else {}
+            v = e.get("value")
+            want[(pos, "", _tag(v, "value" in e))] += 1
+            if isinstance(v, dict):
+                for k, fv in v.items():
+                    want[(pos, k, _tag(fv))] += 1
+    got = Counter({(r.pos, r.field, r.tag): r.n for r in requests.profile_input_types(spark, root).collect()})
+    assert got == want
+
+
+def _rank_ok(values, q, got):
+    import math
+
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_percentile_reports_within_rank_bounds(spark, data_dir, folder):
+    from rowscore.plans import runs
+
+    root = os.path.join(data_dir, folder)
+    waits = {}
+    for r in _rows(root, """
+        WITH e AS (SELECT DISTINCT run_id, new_state, time, seq FROM read_parquet('{root}/run_transitions.parquet')),
+        c AS (SELECT run_id, min(time) AS t FROM e WHERE new_state = 'created' GROUP BY run_id),
+        s AS (SELECT run_id, min(time) AS t FROM e WHERE new_state = 'running' GROUP BY run_id)
+        SELECT CAST(timezone('UTC', c.t) AS DATE) AS day, (epoch_us(s.t) - epoch_us(c.t)) / 1e6 AS w
+        FROM c JOIN s USING (run_id)"""):
+        if r["w"] >= 0:
+            waits.setdefault(r["day"], []).append(r["w"])
+    got = {r.day: r for r in runs.queue_wait_percentiles(spark, root).collect()}
+    assert set(got) == set(waits)
+    for day, ws in waits.items():
+        g = got[day]
+        assert g.n_runs == len(ws)
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            assert _rank_ok(ws, q, v), (day, q, v)
+    sizes = {}
+    routed = _rows(root, """
+        WITH al AS (SELECT a.alias, min(a.model_id) AS model_id FROM read_parquet('{root}/aliases.parquet') a
+                    JOIN read_parquet('{root}/models.parquet') m ON a.model_id = m.model_id GROUP BY a.alias)
+        SELECT m2.family, length(r.inputs) AS size FROM read_parquet('{root}/run_requests.parquet') r
+        LEFT JOIN read_parquet('{root}/models.parquet') m ON r.target = m.model_id LEFT JOIN al ON r.target = al.alias
+        LEFT JOIN read_parquet('{root}/models.parquet') m2 ON m2.model_id = coalesce(m.model_id, al.model_id)""")
+    for r in routed:
+        sizes.setdefault(r["family"], []).append(r["size"])
+    got = {r.family: r for r in requests.input_size_percentiles(spark, root).collect()}
+    assert set(got) == set(sizes)
+    for fam, ss in sizes.items():
+        g = got[fam]
+        assert (g.n_rows, g.max_size) == (len(ss), max(ss))
+        assert _rank_ok(ss, 0.5, g.p50) and _rank_ok(ss, 0.95, g.p95), fam
