@@ -486,3 +486,44 @@ def test_percentile_reports_within_rank_bounds(spark, data_dir, folder):
         g = got[fam]
         assert (g.n_rows, g.max_size) == (len(ss), max(ss))
         assert _rank_ok(ss, 0.5, g.p50) and _rank_ok(ss, 0.95, g.p95), fam
+
+
+def _first_misfit(decl, elems):
+    """(field, kind) of the first value that does not fit its declared type, or None."""
+    for d, e in zip(decl, elems):
+        e = e if isinstance(e, dict) else {}
+        v = e.get("value")
+        if d["type"] == "file":
+            if e.get("type") != "file" and brute_force.kind(v) != "null":
+                return d["name"], brute_force.kind(v)
+        elif brute_force.kind(v) != "null" and brute_force.kind(v) not in brute_force.ALLOWED.get(d["type"], set()):
+            return d["name"], brute_force.kind(v)
+        if d["type"] == "dictionary" and isinstance(v, dict):
+            for f in d.get("fields") or []:
+                if f["name"] in v:
+                    k = brute_force.kind(v[f["name"]])
+                    if k != "null" and k not in brute_force.ALLOWED.get(f["type"], set()):
+                        return f"{d['name']}.{f['name']}", k
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_conform_types_by_hand(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None:
+            continue
+        try:
+            elems = brute_force.loads(r["inputs"])
+        except ValueError:
+            continue
+        decl = brute_force.loads(m["input_schema"])
+        if not isinstance(elems, list) or len(elems) != len(decl):
+            continue
+        bad = _first_misfit(decl, elems)
+        kind = None if bad is None else {"bigint": "integer", "object": "object"}.get(bad[1], bad[1])
+        want[r["run_id"]] = (bad is None, None if bad is None else bad[0], kind)
+    got = {r.run_id: (r.ok, r.bad_field, r.bad_kind) for r in requests.conform_types(spark, root).collect()}
+    diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
+    assert not diff, f"{len(diff)} runs differ, e.g. {list(diff.items())[:5]}"
