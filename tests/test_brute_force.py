@@ -527,3 +527,38 @@ def test_conform_types_by_hand(spark, data_dir, folder):
     got = {r.run_id: (r.ok, r.bad_field, r.bad_kind) for r in requests.conform_types(spark, root).collect()}
     diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
     assert not diff, f"{len(diff)} runs differ, e.g. {list(diff.items())[:5]}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_constraints_by_hand(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None:
+            continue
+        try:
+            elems = brute_force.loads(r["inputs"])
+        except ValueError:
+            continue
+        decl = brute_force.loads(m["input_schema"])
+        if not isinstance(elems, list) or len(elems) != len(decl) or _first_misfit(decl, elems) is not None:
+            continue
+        for d, e in zip(decl, elems):
+            e = e if isinstance(e, dict) else {}
+            v = e.get("value")
+            if v is not None:
+                fails = brute_force.failures(d, v, d["type"])
+                if fails:
+                    want[(r["run_id"], d["name"])] = (fails[0], tuple(fails))
+            if d["type"] == "dictionary":
+                obj = v if isinstance(v, dict) else {}
+                for f in d.get("fields") or []:
+                    fv = obj[f["name"]] if f["name"] in obj else (None if f.get("required") else f.get("default"))
+                    if fv is None:
+                        continue
+                    fails = brute_force.failures(f, fv, f["type"])
+                    if fails:
+                        want[(r["run_id"], f"{d['name']}.{f['name']}")] = (fails[0], tuple(fails))
+    got = {(r.run_id, r.field): (r.first, tuple(r.failures)) for r in requests.validate_constraints(spark, root).collect()}
+    diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
+    assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:5]}"
