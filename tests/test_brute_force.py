@@ -562,3 +562,55 @@ def test_validate_constraints_by_hand(spark, data_dir, folder):
     got = {(r.run_id, r.field): (r.first, tuple(r.failures)) for r in requests.validate_constraints(spark, root).collect()}
     diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
     assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:5]}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_apply_defaults_by_hand(spark, data_dir, folder):
+    import json
+
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None:
+            continue
+        try:
+            elems = brute_force.loads(r["inputs"])
+        except ValueError:
+            continue
+        decl = brute_force.loads(m["input_schema"])
+        if not isinstance(elems, list) or len(elems) != len(decl) or _first_misfit(decl, elems) is not None:
+            continue
+        for d, e in zip(decl, elems):
+            e = e if isinstance(e, dict) else {}
+            v = e.get("value")
+            if v is None and e.get("type") != "file":
+                want[(r["run_id"], d["name"])] = ("missing" if d.get("required") else "null", None)
+            if d["type"] == "dictionary":
+                obj = v if isinstance(v, dict) else {}
+                for f in d.get("fields") or []:
+                    name = f"{d['name']}.{f['name']}"
+                    if f["name"] in obj and obj[f["name"]] is not None:
+                        want[(r["run_id"], name)] = ("given", brute_force.py(obj[f["name"]]))
+                    elif f.get("required"):
+                        want[(r["run_id"], name)] = ("missing", None)
+                    elif f["name"] in obj:
+                        want[(r["run_id"], name)] = ("null", None)
+                    else:
+                        want[(r["run_id"], name)] = ("default", brute_force.py(f.get("default")))
+    got = {}
+    for row in requests.apply_defaults(spark, root).collect():
+        value = None if row.value is None else json.loads(row.value)
+        got[(row.run_id, row.field)] = (row.state, value)
+
+    def same(a, b):
+        if a is None or b is None:
+            return a == b
+        if a[0] != b[0]:
+            return False
+        x, y = a[1], b[1]
+        if isinstance(x, float) or isinstance(y, float):
+            return x == y or (x != x and y != y)
+        return x == y
+
+    diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if not same(got.get(k), want.get(k))}
+    assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:5]}"
