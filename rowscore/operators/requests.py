@@ -2,15 +2,54 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from rowscore.functions.json import public_kind
 
 
 def _value_json(v: Column) -> Column:
-    """JSON text of a variant; null when absent or JSON null."""
-    return F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.to_json(v))
+    """JSON text of a variant; null when absent or JSON null.  A non-finite number stays a bare NaN or Infinity."""
+    d = F.try_variant_get(v, "$", "double")
+    is_float = F.schema_of_variant(v).isin("DOUBLE", "FLOAT")
+    special = (F.when(is_float & F.isnan(d), F.lit("NaN"))
+               .when(is_float & (d == float("inf")), F.lit("Infinity"))
+               .when(is_float & (d == float("-inf")), F.lit("-Infinity")))
+    return F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.coalesce(special, F.to_json(v)))
+
+
+def _element_value(text: str | None, pos) -> str | None:
+    import json
+
+    if text is None or pos is None or pos != pos:
+        return None
+    try:
+        elems = json.loads(text)
+        v = elems[int(pos)].get("value")
+    except (ValueError, IndexError, AttributeError, TypeError):
+        return None
+    return None if v is None else json.dumps(v, ensure_ascii=False)
+
+
+@pandas_udf(T.StringType())
+def _element_value_udf(texts: pd.Series, positions: pd.Series) -> pd.Series:
+    return pd.Series([_element_value(t, p) for t, p in zip(texts, positions)], dtype=object)
+
+
+def _value_text(v: Column, inputs: Column, pos: Column) -> Column:
+    """JSON text of an input value.
+
+    Spark writes a non-finite number inside a value as the string "NaN";
+    requests whose text holds a bare NaN or Infinity are re-read by a small
+    Python helper that keeps them numbers.  Every other value is written on
+    the JVM.
+    """
+    odd = inputs.rlike(r"(^|[^A-Za-z\"])(NaN|-?Infinity)")
+    fixed = _element_value_udf(F.when(odd, inputs), pos)
+    return F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.when(odd, fixed).otherwise(F.to_json(v)))
 
 
 def keep_if(df: DataFrame, cond: Column) -> DataFrame:
@@ -44,15 +83,16 @@ def bound_inputs(bound: DataFrame) -> DataFrame:
     Requests whose list length differs from the declaration give one row with
     ``arity_ok`` false and null input columns.
     """
-    ok = keep_if(bound.select("run_id", "model_id", "is_list", "arity_ok", "elems", "slots"),
+    ok = keep_if(bound.select("run_id", "model_id", "is_list", "arity_ok", "inputs", "elems", "slots"),
                  F.col("model_id").isNotNull() & F.col("is_list"))
     top = F.filter("slots", lambda s: s["top"])
     rows = ok.select(
         "run_id",
         "arity_ok",
+        "inputs",
         "elems",
         F.when(F.col("arity_ok"), top).alias("tops"),
-    ).select("run_id", "arity_ok", "elems", F.posexplode_outer("tops").alias("pos", "s"))
+    ).select("run_id", "arity_ok", "inputs", "elems", F.posexplode_outer("tops").alias("pos", "s"))
     e = F.get(F.col("elems"), F.col("pos"))
     return rows.select(
         "run_id",
@@ -61,7 +101,7 @@ def bound_inputs(bound: DataFrame) -> DataFrame:
         F.col("s.field").alias("name"),
         F.col("s.declared").alias("declared"),
         e["type"].alias("tag"),
-        _value_json(e["value"]).alias("value"),
+        _value_text(e["value"], F.col("inputs"), F.col("pos")).alias("value"),
         e["file_url"].alias("file_url"),
         e["file_path"].alias("file_path"),
         e["file_name"].alias("file_name"),

@@ -614,3 +614,38 @@ def test_apply_defaults_by_hand(spark, data_dir, folder):
 
     diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if not same(got.get(k), want.get(k))}
     assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:5]}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_requests_by_hand(spark, data_dir, folder):
+    import json
+
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None:
+            continue
+        try:
+            elems = json.loads(r["inputs"])
+        except ValueError:
+            continue
+        if not isinstance(elems, list) or not all(isinstance(e, dict) for e in elems):
+            continue
+        decl = json.loads(m["input_schema"])
+        if len(elems) != len(decl):
+            want[(r["run_id"], None)] = (False, None, None, None, None, None, None, None, None)
+            continue
+        for pos, (d, e) in enumerate(zip(decl, elems)):
+            v = e.get("value")
+            remote = v.get("remote_id") if isinstance(v, dict) else None
+            located = any(isinstance(x, str) and len(x) > 0 for x in (e.get("file_url"), e.get("file_path"), remote))
+            want[(r["run_id"], pos)] = (True, d["name"], d["type"], e.get("type"), None if v is None else v,
+                                        e.get("file_url"), e.get("file_path"), e.get("file_name"),
+                                        e.get("type") == "file" and not located)
+    got = {}
+    for row in requests.read_requests(spark, root).collect():
+        value = None if row.value is None else json.loads(row.value)
+        got[(row.run_id, row.pos)] = (row.arity_ok, row.name, row.declared, row.tag, value, row.file_url,
+                                      row.file_path, row.file_name, row.file_error)
+    diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
+    assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:3]}"

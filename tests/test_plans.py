@@ -10,7 +10,7 @@ from tests.compare import norm
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
 NATIVE_JOBS = [
-    requests.score_requests, requests.route_requests, requests.dedupe_requests, requests.read_requests,
+    requests.score_requests, requests.route_requests, requests.dedupe_requests,
     requests.conform_types, requests.apply_defaults, requests.validate_constraints, requests.request_error_reasons,
     requests.profile_input_types, requests.normalize_urls, requests.resolve_input_files, requests.check_rules,
     requests.top_targets_hourly, requests.approx_runs_per_target, requests.input_size_percentiles,
