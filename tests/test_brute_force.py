@@ -649,3 +649,93 @@ def test_read_requests_by_hand(spark, data_dir, folder):
                                       row.file_path, row.file_name, row.file_error)
     diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
     assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:3]}"
+
+
+def _host(url):
+    import re
+
+    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", url.replace(" ", "%20"))
+    if not m:
+        return None
+    host = m.group(1).rsplit("@", 1)[-1]
+    return re.sub(r":[0-9]*$", "", host) or None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_rules_by_hand(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for r, m in _kept_with_models(root):
+        if m is None or m["family"] not in ("sketch_to_image", "transcribe"):
+            continue
+        try:
+            elems = brute_force.loads(r["inputs"])
+        except ValueError:
+            continue
+        decl = brute_force.loads(m["input_schema"])
+        if not isinstance(elems, list) or len(elems) != len(decl) or _first_misfit(decl, elems) is not None:
+            continue
+        names = [d["name"] for d in decl]
+        if m["family"] == "sketch_to_image":
+            params = elems[names.index("params")].get("value")
+            fields = {f["name"]: f for f in decl[names.index("params")].get("fields") or []}
+
+            def setting(name):
+                if isinstance(params, dict) and name in params:
+                    return brute_force.py(params[name])
+                return brute_force.py(fields.get(name, {}).get("default"))
+
+            steps, strength = setting("num_inference_steps"), setting("strength")
+            if steps is not None and strength is not None:
+                want[(r["run_id"], "steps_strength")] = steps * strength >= 1
+        else:
+            e = elems[[d["type"] for d in decl].index("file")]
+            url = e.get("file_url") if isinstance(e, dict) else None
+            if isinstance(url, str) and url:
+                want[(r["run_id"], "media_host")] = _host(url) == "media.example.org"
+    got = {(r.run_id, r.rule): r.passed for r in requests.check_rules(spark, root).collect()}
+    diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
+    assert not diff, f"{len(diff)} rows differ, e.g. {list(diff.items())[:5]}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_error_reasons_by_hand(spark, data_dir, folder):
+    from collections import Counter
+
+    root = os.path.join(data_dir, folder)
+    want = Counter()
+    for r, m in _kept_with_models(root):
+        reason = brute_force.request_reason(None if m is None else m["input_schema"], r["inputs"])
+        if reason is not None:
+            want[(None if m is None else m["family"], reason)] += 1
+    got = Counter({(r.family, r.reason): r.n_runs for r in requests.request_error_reasons(spark, root).collect()})
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_urls_by_hand(spark, data_dir, folder):
+    import json
+    import re
+    from urllib.parse import quote
+
+    root = os.path.join(data_dir, folder)
+    urls = set()
+
+    def walk(v):
+        if isinstance(v, dict):
+            for k, x in v.items():
+                if k == "file_url" and isinstance(x, str):
+                    urls.add(x)
+                walk(x)
+        elif isinstance(v, list):
+            for x in v:
+                walk(x)
+
+    for r in _rows(root, "SELECT inputs FROM read_parquet('{root}/run_requests.parquet')"):
+        try:
+            walk(json.loads(r["inputs"]))
+        except ValueError:
+            continue
+    want = {u: (u if re.search(r"%[0-9A-Fa-f]{2}", u) else quote(u, safe="/:")) for u in urls}
+    got = {r.url: r.normalized for r in requests.normalize_urls(spark, root).collect()}
+    assert got == want
