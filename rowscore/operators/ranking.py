@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowscore.session import cut_lineage
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of each row in a total order, without a single-partition window.
 
     Rows are range-partitioned and sorted on ``order``; each partition numbers
-    its rows in an Arrow pass, and a prefix sum of the per-partition counts
-    (one number per partition, the only thing that reaches the driver) shifts
-    them to global positions.
+    its rows in an Arrow pass (written once below ``spark.checkpoint.dir``),
+    and a prefix sum of the per-partition counts (one number per partition,
+    the only thing that reaches the driver) shifts them to global positions.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     sorted_df = sorted_df.withColumn("_pid", F.spark_partition_id())
@@ -30,7 +32,9 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
             seen += n
             yield pa.RecordBatch.from_arrays(b.columns + [local], schema=pa.schema(list(b.schema) + [pa.field("_local", pa.int64())]))
 
-    numbered = sorted_df.mapInArrow(number, schema).persist()
+    # Written once below the checkpoint folder: both the counts and the final rows read it, and nothing
+    # the size of the data is held in executor memory.
+    numbered = cut_lineage(sorted_df.mapInArrow(number, schema))
     counts = sorted(numbered.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, n in counts:
