@@ -386,3 +386,55 @@ SELECT run_id, source, CASE WHEN source = 'inline' THEN inline END AS text,
        CASE WHEN source IS NULL THEN 'input_error' END AS error_type
 FROM r
 """
+
+
+# The request log's columns, declared so that JSON-lines input is never schema-inferred.
+REQUEST_SCHEMA = (
+    "run_id string, received_at timestamp, target string, inputs string, async_run boolean, callback_url string"
+)
+
+
+def read_request_log(spark: SparkSession, path: str) -> DataFrame:
+    """A request log from Parquet, or from JSON lines read with the declared request schema."""
+    if path.rstrip("/").endswith((".json", ".jsonl", ".ndjson")):
+        return spark.read.schema(REQUEST_SCHEMA).json(path)
+    return spark.read.parquet(path)
+
+
+def score_request_log(spark: SparkSession, requests_path: str, catalogue_root: str, out_root: str) -> DataFrame:
+    """The batch scoring job end to end: score every run once and write its outputs.
+
+    Reads the request log (retries collapsed to the kept copy) and the model
+    and alias catalogues below ``catalogue_root``; writes below ``out_root``:
+
+    * ``scored``: one row per run with model, input count, outcome, status
+      and reason (written once; everything below is read back from it);
+    * ``results``: one JSON line per run, ``{"run_id", "outputs", "error"}``,
+      where a valid run's outputs are its checked inputs and an input
+      error has null outputs and the failing check as its message;
+    * ``rejected``: the runs refused as input errors, with their reason and
+      inputs, for inspection;
+    * ``outcomes``: run counts per outcome and status, which is returned.
+    """
+    import os
+
+    models, aliases = _catalogue(spark, catalogue_root)
+    bound = bind_requests(read_request_log(spark, requests_path), models, aliases)
+    scored = req_ops.score_outcomes(bound).join(bound.select("run_id", "target", "inputs"), "run_id")
+    scored_path = os.path.join(out_root, "scored")
+    scored.write.mode("overwrite").parquet(scored_path)
+    table = spark.read.parquet(scored_path)
+    ok = F.col("outcome") == "success"
+    error = F.to_json(F.struct(F.lit(INPUT_ERROR).alias("type"), F.col("reason").alias("message"),
+                               F.lit(None).cast("string").alias("traceback")), {"ignoreNullFields": "false"})
+    line = F.concat(
+        F.lit('{"run_id":'), F.to_json(F.array("run_id")).substr(F.lit(2), F.length(F.to_json(F.array("run_id"))) - 2),
+        F.lit(',"outputs":'), F.when(ok, F.col("inputs")).otherwise(F.lit("null")),
+        F.lit(',"error":'), F.when(ok, F.lit("null")).otherwise(error), F.lit("}"),
+    )
+    table.select(line.alias("value")).write.mode("overwrite").text(os.path.join(out_root, "results"))
+    table.where(~ok).select("run_id", "target", "reason", "inputs").write.mode("overwrite").parquet(
+        os.path.join(out_root, "rejected"))
+    counts = table.groupBy("outcome", "status").agg(F.count(F.lit(1)).alias("n_runs"))
+    counts.write.mode("overwrite").parquet(os.path.join(out_root, "outcomes"))
+    return spark.read.parquet(os.path.join(out_root, "outcomes"))

@@ -42,3 +42,44 @@ def test_complete_prompts_follow_each_rows_settings(spark, data_dir):
         words = prompts[r.run_id].split()[-r.max_new_tokens:]
         want = " ".join(reversed(words) if r.temperature > 1.0 else words)
         assert r.error_type is None and r.text == want
+
+
+def test_score_request_log_writes_results_rejects_and_counts(spark, data_dir, scratch_dir):
+    import json
+
+    from rowscore.plans.requests import score_request_log, score_requests
+
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "scoring")
+    counts = {(r.outcome, r.status): r.n_runs for r in score_request_log(
+        spark, os.path.join(root, "run_requests.parquet"), root, out).collect()}
+    want = {r.run_id: r for r in score_requests(spark, root).collect()}
+    lines = [json.loads(r.value) for r in spark.read.text(os.path.join(out, "results")).collect()]
+    assert sorted(x["run_id"] for x in lines) == sorted(want)
+    for x in lines:
+        w = want[x["run_id"]]
+        if w.outcome == "success":
+            assert x["error"] is None and isinstance(x["outputs"], list)
+        else:
+            assert x["outputs"] is None and x["error"] == {"type": "input_error", "message": w.reason, "traceback": None}
+    rejected = {r.run_id: r.reason for r in spark.read.parquet(os.path.join(out, "rejected")).collect()}
+    assert rejected == {k: v.reason for k, v in want.items() if v.outcome != "success"}
+    assert sum(counts.values()) == len(want)
+    assert counts.get(("input_error", 400), 0) == len(rejected)
+
+
+def test_read_request_log_from_json_lines(spark, scratch_dir):
+    import json
+
+    from rowscore.plans.requests import read_request_log
+
+    path = os.path.join(scratch_dir, "requests.jsonl")
+    # Made-up request lines for the test, one with an extra key and one truncated.
+    with open(path, "w") as f:
+        f.write(json.dumps({"run_id": "r1", "received_at": "2026-03-01T10:00:00Z", "target": "m1",
+                            "inputs": "[]", "async_run": False, "callback_url": None, "extra": 1}) + "\n")
+        f.write('{"run_id": "r2", "received_at": "2026-03-01T10:00:01Z", "target": "m1", "inp\n')
+    df = read_request_log(spark, path)
+    assert df.columns == ["run_id", "received_at", "target", "inputs", "async_run", "callback_url"]
+    rows = {r.run_id: r for r in df.collect()}
+    assert rows["r1"].inputs == "[]" and rows["r1"].async_run is False
