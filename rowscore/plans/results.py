@@ -183,3 +183,22 @@ SELECT run_id,
        (outputs IS NOT NULL AND NOT is_list) OR coalesce(list_count(urls) < len(urls), false) AS bad_outputs
 FROM t
 """
+
+
+def ingest_result_table(spark: SparkSession, results_path: str, out_root: str) -> DataFrame:
+    """Write the typed results table (``results``) and the quarantine of results whose outputs do not
+    parse or name a file without a URL (``quarantine``, with the raw outputs) below ``out_root``."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(results_path)
+    typed_path = os.path.join(out_root, "results")
+    ingest_results(raw).write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
+    bad = typed.where(F.col("bad_outputs")).select("run_id")
+    latest = raw.join(bad, "run_id", "left_semi")
+    from rowscore.sources.results import latest_results
+
+    latest_results(latest).select("run_id", "outputs").write.mode("overwrite").parquet(os.path.join(out_root, "quarantine"))
+    return typed

@@ -83,3 +83,27 @@ def test_read_request_log_from_json_lines(spark, scratch_dir):
     assert df.columns == ["run_id", "received_at", "target", "inputs", "async_run", "callback_url"]
     rows = {r.run_id: r for r in df.collect()}
     assert rows["r1"].inputs == "[]" and rows["r1"].async_run is False
+
+
+def test_table_writing_jobs(spark, data_dir, scratch_dir):
+    from rowscore.plans import catalog, logs, results
+
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "tables")
+    merged = catalog.sync_alias_table(spark, root, os.path.join(out, "aliases"))
+    assert sorted((r.alias, r.model_id) for r in merged.collect()) == sorted(
+        (r.alias, r.model_id) for r in catalog.sync_aliases(spark, root).collect())
+    assert "alias_id" in merged.columns
+    rejected = spark.read.parquet(os.path.join(out, "aliases", "rejected")).count()
+    assert rejected == catalog.alias_change_rejects(spark, root).count()
+
+    typed = results.ingest_result_table(spark, os.path.join(root, "run_results.parquet"), os.path.join(out, "results"))
+    assert typed.count() == results.ingest_run_results(spark, root).count()
+    quarantine = spark.read.parquet(os.path.join(out, "results", "quarantine"))
+    assert quarantine.count() == typed.where("bad_outputs").count()
+
+    entries = logs.ingest_log_table(spark, os.path.join(root, "log_lines.parquet"), os.path.join(out, "logs"))
+    assert entries.count() == logs.ingest_container_logs(spark, root).count()
+    lines = spark.read.parquet(os.path.join(root, "log_lines.parquet")).select("host", "byte_offset").distinct().count()
+    parsed_lines = entries.select("host", "byte_offset").distinct().count()
+    assert parsed_lines + spark.read.parquet(os.path.join(out, "logs", "quarantine")).count() == lines
