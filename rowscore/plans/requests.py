@@ -438,3 +438,13 @@ def score_request_log(spark: SparkSession, requests_path: str, catalogue_root: s
     counts = table.groupBy("outcome", "status").agg(F.count(F.lit(1)).alias("n_runs"))
     counts.write.mode("overwrite").parquet(os.path.join(out_root, "outcomes"))
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
+
+
+def dedupe_request_table(spark: SparkSession, requests_path: str, out_root: str) -> DataFrame:
+    """Write the request log with client retries collapsed (one kept copy per run, with its copy count)
+    below ``out_root`` and return the written table."""
+    import os
+
+    path = os.path.join(out_root, "requests")
+    dedupe(read_request_log(spark, requests_path)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -107,3 +107,11 @@ def test_table_writing_jobs(spark, data_dir, scratch_dir):
     lines = spark.read.parquet(os.path.join(root, "log_lines.parquet")).select("host", "byte_offset").distinct().count()
     parsed_lines = entries.select("host", "byte_offset").distinct().count()
     assert parsed_lines + spark.read.parquet(os.path.join(out, "logs", "quarantine")).count() == lines
+
+
+def test_dedupe_request_table(spark, data_dir, scratch_dir):
+    from rowscore.plans.requests import dedupe_request_table, dedupe_requests
+
+    root = os.path.join(data_dir, "odd")
+    written = dedupe_request_table(spark, os.path.join(root, "run_requests.parquet"), scratch_dir)
+    assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in dedupe_requests(spark, root).collect())
