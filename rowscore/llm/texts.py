@@ -73,8 +73,12 @@ def codes_of(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
 
 
-def spans(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end bytes of the runs of ``inside``; no run crosses from one text into the next."""
+def spans(texts: Texts, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end bytes of the runs of ``inside``.
+
+    No run crosses from one text into the next; ``cuts`` marks bytes within
+    runs that begin another.
+    """
     filled = texts.bounds[:-1] < texts.bounds[1:]
     heads, tails = texts.bounds[:-1][filled], texts.bounds[1:][filled] - 1
     opens = inside.copy()
@@ -83,6 +87,9 @@ def spans(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     closes = inside.copy()
     closes[:-1] &= ~inside[1:]
     closes[tails] = inside[tails]
+    if cuts is not None:
+        opens |= cuts
+        closes[:-1] |= cuts[1:]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
