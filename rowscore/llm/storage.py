@@ -37,7 +37,7 @@ def write_file(uri: str, *parts: bytes) -> int:
     store, path = open_store(uri)
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
     partial = f"{path}.{uuid.uuid4().hex}.partial"
-    with store.open_output_stream(partial) as out:
+    with store.open_output_stream(partial, compression=None) as out:
         for part in parts:
             out.write(part)
     store.move(partial, path)
