@@ -149,3 +149,13 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents over four-word shingles within four bits."""
     found = near_duplicates(read_table(spark, root, "documents"), shingle=4, radius=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without those whose SimHash group has a smaller id, with their columns unchanged.
+
+    Rows that share an id stay or go together; rows with a null id stay.
+    """
+    found = near_duplicates(docs, shingle, radius, doc_id, text)
+    later = stored(found.where("component_id < doc_id").select(F.col("doc_id").alias("__later")).distinct(), "later-copies")
+    return docs.join(later, docs[doc_id] == later["__later"], "left_anti")
