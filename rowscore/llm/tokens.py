@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ _STOP[[ord("."), ord(",")]] = True
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
+# Byte-level vocabularies spell a printable byte as its Latin-1 character and
+# the others, in order, as the characters from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {b: chr(0x100 + n) for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
 
 class Encoder:
     """Encodes runs of texts with a ``tokenizers`` file; special tokens' names in a text are ordinary text."""
@@ -76,14 +82,36 @@ class Encoder:
             return binary_array(texts.data, np.diff(at)), np.searchsorted(at, texts.bounds)
         return binary_array(texts.data, np.diff(texts.bounds)), np.arange(len(texts) + 1)
 
-    def _encode(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _one_word(self, unit: bytes) -> str | None:
+        """The unit as the model's vocabulary spells it, if the splitter keeps it whole and nothing normalises it."""
+        text = unit.decode()
+        if not text[text[0] == " " :].isalpha() or not (self.drops_space or self.splits_before_space):
+            return None
+        if unit.isascii():
+            return text.replace(" ", _BYTE_CHARS[0x20])
+        if self.drops_space and not (text == text.lower() and unicodedata.is_normalized("NFC", text)):
+            return None
+        return unit.decode("latin-1").translate(_BYTE_CHARS)
+
+    def _encode(self, units: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The units in another order, their ids in a row, and how many each has."""
+        spelled = [(u, w) for u in units if u and (w := self._one_word(u)) is not None]
+        tokenize = self.tokenizer.model.tokenize  # skips the splitter, which costs more than the merges
+        found = [[t.id for t in tokenize(w)] for _, w in spelled]
+        words = {u for u, _ in spelled}
+        others = [u for u in units if u not in words]
+        ids, sizes = self._encode_any(others) if others else (np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        own = np.fromiter((i for f in found for i in f), np.dtype("<u4"))
+        return [u for u, _ in spelled] + others, np.concatenate([own, ids]), np.concatenate([np.array([len(f) for f in found], np.int64), sizes])
+
+    def _encode_any(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in a row, and how many each has."""
         if self.special and not any(name.encode() in b"\n".join(units) for name in self.special):
             # Text on either side of a special token is encoded on its own, and
             # one long text costs far less than an answer for each unit.
             name, mark = next(iter(self.special.items()))
             self.tokenizer.encode_special_tokens = False
-            found = self.tokenizer.encode_batch_fast([b"".join(u + name.encode() for u in units[i : i + 5000]).decode() for i in range(0, len(units), 5000)], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([b"".join(u + name.encode() for u in units[i : i + 1000]).decode() for i in range(0, len(units), 1000)], add_special_tokens=False)
             ids = np.concatenate([np.array(f.ids, dtype="<u4") for f in found])
             marks = np.flatnonzero(ids == mark)
             return ids[ids != mark], np.diff(marks, prepend=-1) - 1
@@ -104,10 +132,9 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         self.again[places[places >= 0]] = True
         if len(new):
-            fresh = [units[i] for i in new]
-            ids, sizes = self._encode(fresh)
-            places[new] = np.arange(len(new)) + len(self.sizes)
-            self.known.update(zip(fresh, places[new].tolist()))
+            fresh, ids, sizes = self._encode([units[i] for i in new])
+            self.known.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
+            places[new] = [self.known[units[i]] for i in new]
             self.flat, self.sizes = np.concatenate([self.flat, ids]), np.concatenate([self.sizes, sizes])
             self.again = np.concatenate([self.again, np.zeros(len(new), dtype=bool)])
         return places
