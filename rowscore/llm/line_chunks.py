@@ -24,7 +24,7 @@ from rowscore.sources.tables import read_table
 MIN_LINES = 2
 MIN_WORDS = 12
 #: A single line of this many words is a chunk of its own.
-LONG_LINE_WORDS = 20
+LONG_LINE_WORDS = 14
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True

@@ -109,9 +109,10 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(batches)
-        if not len(found):
+        parts = list(batches)
+        if not parts:
             return
+        found = pa.Table.from_batches(parts)
         ids, values, bucket = (found[c].to_numpy() for c in ("id", "fingerprint", "bucket"))
         order = np.lexsort((ids, bucket))
         ids, values, bucket = ids[order], values[order].view(np.uint64), bucket[order]
