@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.end_id = end_id
         self.known: dict[bytes, int] = {}  # a unit's place in sizes
-        self.sizes, self.flat, self.again = np.zeros(0, np.int64), np.zeros(0, "<u4"), np.zeros(0, bool)
+        self.sizes, self.flat, self.again = np.zeros(0, np.int32), np.zeros(0, "<u4"), np.zeros(0, bool)
         parts = json.loads(spec)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
@@ -84,25 +85,27 @@ class Encoder:
 
     def _one_word(self, unit: bytes) -> str | None:
         """The unit as the model's vocabulary spells it, if the splitter keeps it whole and nothing normalises it."""
+        if (unit[1:] if unit[:1] == b" " else unit).isalpha():
+            return unit.decode().replace(" ", _BYTE_CHARS[0x20])
         text = unit.decode()
-        if not text[text[0] == " " :].isalpha() or not (self.drops_space or self.splits_before_space):
+        if not text[text[:1] == " " :].isalpha():
             return None
-        if unit.isascii():
-            return text.replace(" ", _BYTE_CHARS[0x20])
-        if self.drops_space and not (text == text.lower() and unicodedata.is_normalized("NFC", text)):
-            return None
-        return unit.decode("latin-1").translate(_BYTE_CHARS)
-
-    def _encode(self, units: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The units in another order, their ids in a row, and how many each has."""
-        spelled = [(u, w) for u in units if u and (w := self._one_word(u)) is not None]
+        if self.drops_space:
+            # Two capitals whose small form depends on more than the letter are left to the tokenizer.
+            if not unicodedata.is_normalized("NFC", text) or "Σ" in text or "İ" in text:
+                return None
+            text = text.lower()
+        return text.encode().decode("latin-1").translate(_BYTE_CHARS)
+
+    def _encode(self, units: list[bytes]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The order in which the units were encoded, their ids in a row, and how many each has."""
+        spelled = [self._one_word(u) for u in units] if self.drops_space or self.splits_before_space else [None] * len(units)
+        plain, others = [i for i, w in enumerate(spelled) if w is not None], [i for i, w in enumerate(spelled) if w is None]
         tokenize = self.tokenizer.model.tokenize  # skips the splitter, which costs more than the merges
-        found = [[t.id for t in tokenize(w)] for _, w in spelled]
-        words = {u for u, _ in spelled}
-        others = [u for u in units if u not in words]
-        ids, sizes = self._encode_any(others) if others else (np.zeros(0, "<u4"), np.zeros(0, np.int64))
-        own = np.fromiter((i for f in found for i in f), np.dtype("<u4"))
-        return [u for u, _ in spelled] + others, np.concatenate([own, ids]), np.concatenate([np.array([len(f) for f in found], np.int64), sizes])
+        found = [[t.id for t in tokenize(spelled[i])] for i in plain]
+        ids, sizes = self._encode_any([units[i] for i in others]) if others else (np.zeros(0, "<u4"), np.zeros(0, np.int32))
+        own = np.array(list(chain.from_iterable(found)), dtype="<u4")
+        return plain + others, np.concatenate([own, ids]), np.concatenate([np.array(list(map(len, found)), np.int32), sizes.astype(np.int32)])
 
     def _encode_any(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in a row, and how many each has."""
@@ -128,13 +131,16 @@ class Encoder:
             self.flat, self.sizes = self.flat[np.repeat(keep, self.sizes)], self.sizes[keep]
             self.again = np.zeros(len(self.sizes), dtype=bool)
         get = self.known.get
-        places = np.fromiter((get(u, -1) for u in units), np.int64, len(units))
+        places = np.fromiter((get(u, -1) for u in units), np.int32, len(units))
         new = np.flatnonzero(places < 0)
         self.again[places[places >= 0]] = True
         if len(new):
-            fresh, ids, sizes = self._encode([units[i] for i in new])
-            self.known.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
-            places[new] = [self.known[units[i]] for i in new]
+            fresh = [units[i] for i in new]
+            order, ids, sizes = self._encode(fresh)
+            place = np.empty(len(fresh), dtype=np.int32)
+            place[order] = np.arange(len(self.sizes), len(self.sizes) + len(fresh))
+            places[new] = place
+            self.known.update(zip(fresh, place.tolist()))
             self.flat, self.sizes = np.concatenate([self.flat, ids]), np.concatenate([self.sizes, sizes])
             self.again = np.concatenate([self.again, np.zeros(len(new), dtype=bool)])
         return places
@@ -144,10 +150,13 @@ class Encoder:
         units, first = self._units(texts)
         codes, distinct = codes_of(units)
         places = self._places(distinct.to_pylist())
-        sizes, flat = np.append(self.sizes, 1), np.append(self.flat, np.uint32(self.end_id))
+        sizes, flat = np.append(self.sizes, np.int32(1)), np.append(self.flat, np.uint32(self.end_id))
         codes = np.insert(places[codes], first[1:], len(sizes) - 1)
         lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        origin = np.cumsum(sizes) - sizes
-        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(origin[codes] - (ends - lengths), lengths)]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        total = int(ends[-1]) if len(ends) else 0
+        # The ids of each unit follow each other in flat: jump to its first one, then step by one.
+        kind = np.int32 if total + len(flat) < 1 << 31 else np.int64
+        jump = (np.cumsum(sizes, dtype=kind) - sizes)[codes] - (ends - lengths).astype(kind)
+        ids = flat[np.arange(total, dtype=kind) + np.repeat(jump, lengths)]
         return ids, np.concatenate([[0], ends])[first + np.arange(len(first))]
