@@ -104,15 +104,20 @@ def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: s
 
 # ---------------------------------------------------------------- ordered per-run buffers
 
+# Longer than any pause within a run: a silence of 30 days means that the stream has ended.
+IDLE_MS = 30 * DAY_MS
+
 ORDERED_STATE = "next_seq long, pending string, last_ms long, done boolean, extra string"
 
 
-def _ordered_fn(start, consume, finish, out_cols, retention_ms: int):
+def _ordered_fn(start, consume, finish, out_cols, idle_ms: int):
     """Feed each run's items to ``consume`` in seq order, once every lower seq has arrived.
 
-    ``pending`` keeps out-of-order items as JSON; repeats are dropped.  When
-    event time passes the run's last item, what is still pending is consumed
-    in seq order, skipping missing numbers, and ``finish`` closes the run.
+    ``pending`` keeps out-of-order items as JSON; repeats are dropped.  A run
+    closes with its last item, or when it has been silent for ``idle_ms`` of
+    event time, as at the end of a stream: what is still pending is then
+    consumed in seq order, skipping missing numbers.  The mark of a closed run
+    stays, so that a late repeat cannot open it again.
     """
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -129,14 +134,10 @@ def _ordered_fn(start, consume, finish, out_cols, retention_ms: int):
             next_seq, pending, last_ms, done, extra = 0, {}, 0, False, start()
         rows: list[tuple] = []
         if state.hasTimedOut:
-            if done:
-                state.remove()
-                return
             for s in sorted(pending):
                 rows += consume(run_id, extra, s, pending[s])
             rows += finish(run_id, extra)
             state.update((next_seq, "{}", last_ms, True, json.dumps(extra)))
-            state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + retention_ms)
         else:
             for pdf in pdfs:
                 if done:
@@ -153,7 +154,8 @@ def _ordered_fn(start, consume, finish, out_cols, retention_ms: int):
                     rows += finish(run_id, extra)
                     done = True
             state.update((next_seq, json.dumps(pending), last_ms, done, json.dumps(extra)))
-            state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + (retention_ms if done else 1))
+            if not done:
+                state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + idle_ms)
         if rows:
             yield pd.DataFrame(rows, columns=out_cols)
 
@@ -171,11 +173,11 @@ def _segment_consume(run_id, extra, seq, piece):
     return [(run_id, seq, out)]
 
 
-def segment_tokens_stream(pieces: DataFrame, lateness: str = "1 minute", retention_ms: int = DAY_MS) -> DataFrame:
+def segment_tokens_stream(pieces: DataFrame, lateness: str = "1 minute", idle_ms: int = IDLE_MS) -> DataFrame:
     """Streaming ``segment_tokens``: the buffer of each run is kept in state across micro-batches."""
     src = pieces.select("run_id", "seq", F.col("piece").alias("item"), "emitted_at",
                         (F.unix_micros("emitted_at") / 1000).cast("long").alias("at_ms"))
-    fn = _ordered_fn(_segment_start, _segment_consume, lambda r, e: [], ["run_id", "seq", "emitted"], retention_ms)
+    fn = _ordered_fn(_segment_start, _segment_consume, lambda r, e: [], ["run_id", "seq", "emitted"], idle_ms)
     return (
         src.withWatermark("emitted_at", lateness)
         .groupBy("run_id")
@@ -232,7 +234,7 @@ def _records_finish(run_id, extra):
     return []
 
 
-def reassemble_records_stream(fragments: DataFrame, lateness: str = "1 minute", retention_ms: int = DAY_MS) -> DataFrame:
+def reassemble_records_stream(fragments: DataFrame, lateness: str = "1 minute", idle_ms: int = IDLE_MS) -> DataFrame:
     """Streaming ``reassemble_records``: each run's unfinished tail is kept in state; records are
     emitted as soon as their line completes, the tail when the last fragment is in."""
     item = F.to_json(F.array(F.col("fragment"), F.col("is_last").cast("string")))
@@ -243,7 +245,7 @@ def reassemble_records_stream(fragments: DataFrame, lateness: str = "1 minute",
         frag, last = json.loads(item)
         return _records_consume(run_id, extra, seq, (frag, last == "true"))
 
-    fn = _ordered_fn(_records_start, consume, _records_finish, ["run_id", "line_no", "record", "error"], retention_ms)
+    fn = _ordered_fn(_records_start, consume, _records_finish, ["run_id", "line_no", "record", "error"], idle_ms)
     return (
         src.withWatermark("received_at", lateness)
         .groupBy("run_id")
