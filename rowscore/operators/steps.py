@@ -88,10 +88,12 @@ def _apply(df: DataFrame, fn: Callable, inputs: list[str], returns: list[tuple[s
     run = _row_runner(fn, returns, isolate)
     cols = [f.name for f in schema.fields]
 
-    @pandas_udf(schema)
-    def call(*series: pd.Series) -> pd.DataFrame:
-        rows = [run([_none(v) for v in vals]) for vals in zip(*series)]
-        return pd.DataFrame(rows, columns=cols)
+    kind = to_arrow_type(schema)
+
+    # Values come straight from Arrow: pandas would turn integers beside a null into floats.
+    @F.arrow_udf(schema)
+    def call(*columns: pa.Array) -> pa.Array:
+        return pa.array([dict(zip(cols, run(list(values)))) for values in zip(*(c.to_pylist() for c in columns))], kind)
 
     r = call(*[F.col(c) for c in inputs])
     keep = df.columns if keep is None else keep
@@ -142,12 +144,14 @@ def generate_rows(df: DataFrame, gen: Callable, inputs: list[str], item_type: st
         T.StructField("message", T.StringType()),
     ])
 
-    @pandas_udf(result)
-    def expand(*series: pd.Series) -> pd.DataFrame:
+    kind = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def expand(*columns: pa.Array) -> pa.Array:
         items, messages = [], []
-        for vals in zip(*series):
+        for values in zip(*(c.to_pylist() for c in columns)):
             got, msg = [], None
-            g = gen(*[_none(v) for v in vals])
+            g = gen(*values)
             try:
                 for v in g:
                     got.append(v)
@@ -159,7 +163,7 @@ def generate_rows(df: DataFrame, gen: Callable, inputs: list[str], item_type: st
                     close()
             items.append(got)
             messages.append(msg)
-        return pd.DataFrame({"items": items, "message": messages})
+        return pa.StructArray.from_arrays([pa.array(items, kind.field(0).type), pa.array(messages, pa.string())], ["items", "message"])
 
     r = df.select(*key, expand(*[F.col(c) for c in inputs]).alias("_g"))
     ok_rows = F.transform(
