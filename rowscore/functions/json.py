@@ -9,6 +9,8 @@ a decimal.  Everything stays inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,22 @@ RAW_LIST = "array<string>"
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# Every element of a JSON list with its kind kept.
+VALUE_LIST = "array<variant>"
+
+
+def list_elements(text: Column, schema: str, per_element: Callable[[Column], Column]) -> Column:
+    """The elements of a JSON list as structs of ``schema``; null when the text is not a JSON list.
+
+    Spark gives up the whole list when one element is not an object, so such
+    lists are read element by element: ``per_element`` builds the struct from
+    an element's variant, with null fields where it is no object.
+    """
+    whole, values = F.from_json(text, schema), F.from_json(text, VALUE_LIST)
+    plain = F.coalesce(F.forall(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))), F.lit(False))
+    return F.when(looks_like_list(text), F.when(plain & whole.isNotNull(), whole).otherwise(F.transform(values, per_element)))
+
+
 def looks_like_list(text: Column) -> Column:
     """True when the text starts, after white space, with '['."""
     return F.coalesce(text.rlike(r"^\s*\["), F.lit(False))
@@ -49,7 +67,7 @@ def json_kind(value: Column, text: Column | None = None) -> Column:
         F.when(value.isNull(), F.lit("absent"))
         .when(sch == "VOID", F.lit("null"))
         .when(sch.isin(*INTEGER_TYPES), F.lit("integer"))
-        .when(is_dec & integral, F.lit("bigint"))
+        .when((is_dec | sch.isin("DOUBLE", "FLOAT")) & integral, F.lit("bigint"))
         .when(is_dec | sch.isin("DOUBLE", "FLOAT"), F.lit("number"))
         .when(sch == "STRING", F.lit("string"))
         .when(sch == "BOOLEAN", F.lit("boolean"))

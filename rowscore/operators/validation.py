@@ -212,10 +212,10 @@ def bind_requests(requests: DataFrame, models: DataFrame, aliases: DataFrame, de
     df = df.withColumn("arity_ok", F.coalesce(F.col("is_list") & (F.col("n_inputs") == F.col("n_declared")), F.lit(False)))
     slots = F.when(F.col("arity_ok") & F.col("elems").isNotNull(), _checked_slots())
     df = df.withColumn("slots", slots)
-    bad = F.filter(F.col("slots"), lambda s: ~s["conform_ok"])
+    bad = F.filter(F.col("slots"), lambda s: ~F.coalesce(s["conform_ok"], F.lit(False)))
     df = (
         df.withColumn("bad_slot", F.get(bad, 0))
-        .withColumn("conform_ok", F.col("arity_ok") & (F.size(bad) == 0))
+        .withColumn("conform_ok", F.coalesce(F.col("arity_ok") & (F.size(bad) == 0), F.lit(False)))
         .withColumn("file_error", F.exists("slots", lambda s: s["top"] & F.coalesce(s["tag"] == "file", F.lit(False)) & ~s["has_location"]))
         .withColumn("has_missing", F.exists("slots", lambda s: s["state"] == "missing"))
         .withColumn("has_failure", F.exists("slots", lambda s: F.size(s["failures"]) > 0))

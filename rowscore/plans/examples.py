@@ -146,7 +146,7 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for score_event_props.
-EVENT_PROPS_SCORES_SQL = """
+EVENT_PROPS_SCORES_SQL = f"""
 WITH r AS (
   SELECT event_type,
          CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
@@ -154,7 +154,7 @@ WITH r AS (
   FROM events
 ), o AS (
   SELECT *, CASE WHEN k IS NULL OR k > 89 THEN 'input_error'
-                 WHEN k < 10 THEN 'pipeline_error' ELSE 'ok' END AS outcome
+                 WHEN k < 10 THEN '{STEP_ERROR}' ELSE 'ok' END AS outcome
   FROM r
 )
 SELECT event_type, outcome, count(*) AS n,
@@ -174,7 +174,7 @@ SELECT event_id, (a + b) * (a + b) AS square, a + b AS sum FROM e
 """
 
 # Reference SQL (DuckDB) for try_map_rows.
-ISOLATED_STEP_SQL = """
+ISOLATED_STEP_SQL = f"""
 WITH e AS (
   SELECT event_id,
          CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
@@ -183,7 +183,7 @@ WITH e AS (
 )
 SELECT event_id,
        CASE WHEN k >= 10 THEN (k - 10) * (k - 10) END AS result,
-       CASE WHEN k IS NULL OR k < 10 THEN 'pipeline_error' END AS error_type,
+       CASE WHEN k IS NULL OR k < 10 THEN '{STEP_ERROR}' END AS error_type,
        CASE WHEN k IS NULL THEN 'ValueError(''k missing'')'
             WHEN k < 10 THEN 'ValueError(''k too small'')' END AS message
 FROM e

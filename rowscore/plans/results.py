@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowscore.errors import STEP_ERROR
 from rowscore.operators import outcomes
 from rowscore.plans.requests import _kept_with_family
 from rowscore.sources.results import ingest_results
@@ -57,9 +58,9 @@ latest AS (
 )"""
 
 # Reference SQL (DuckDB) for classify_outcomes.
-OUTCOME_COUNTS_SQL = "WITH" + _LATEST_RESULTS + """
+OUTCOME_COUNTS_SQL = "WITH" + _LATEST_RESULTS + f"""
 SELECT outcome,
-       CASE WHEN outcome IN ('success', 'pipeline_error', 'startup_error') THEN 200
+       CASE WHEN outcome IN ('success', '{STEP_ERROR}', 'startup_error') THEN 200
             WHEN outcome = 'input_error' THEN 400 ELSE 500 END AS status,
        count(*) AS n_runs
 FROM (SELECT CASE WHEN error IS NULL THEN 'success' ELSE error.type END AS outcome FROM latest)
@@ -67,11 +68,11 @@ GROUP BY outcome
 """
 
 # Reference SQL (DuckDB) for exception_signatures.
-EXCEPTION_SIGNATURES_SQL = "WITH" + _LATEST_RESULTS + """
+EXCEPTION_SIGNATURES_SQL = "WITH" + _LATEST_RESULTS + f"""
 SELECT CASE WHEN position('(' IN error.message) > 1 THEN substr(error.message, 1, position('(' IN error.message) - 1)
             ELSE error.message END AS signature,
        count(*) AS n_runs, count(error.traceback) AS with_traceback
-FROM latest WHERE error.type = 'pipeline_error'
+FROM latest WHERE error.type = '{STEP_ERROR}'
 GROUP BY 1
 """
 

@@ -13,6 +13,7 @@ from rowscore.functions.json import (
     INPUT_ELEMENTS,
     INPUT_VALUE_TEXTS,
     RAW_LIST,
+    list_elements,
     looks_like_list,
 )
 
@@ -52,6 +53,14 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _input_element(v: Column) -> Column:
+    """One input read from its own JSON value; what is not an object has neither tag nor value."""
+    return F.struct(
+        F.try_variant_get(v, "$.type", "string").alias("type"), F.try_variant_get(v, "$.value", "variant").alias("value"),
+        *[F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in ("file_name", "file_path", "file_url")],
+    )
+
+
 def decode_inputs(df: DataFrame, inputs: str = "inputs") -> DataFrame:
     """Parse the tagged input list of every row.
 
@@ -60,12 +69,13 @@ def decode_inputs(df: DataFrame, inputs: str = "inputs") -> DataFrame:
     value's JSON text, used to tell integers from decimals).
     """
     text = F.col(inputs)
-    elems = F.from_json(text, INPUT_ELEMENTS)
+    elems = list_elements(text, INPUT_ELEMENTS, _input_element)
     raw = F.from_json(text, RAW_LIST)
     listy = looks_like_list(text)
     return (
-        df.withColumn("elems", F.when(listy, elems))
-        .withColumn("texts", F.when(F.col("elems").isNotNull(), F.from_json(text, INPUT_VALUE_TEXTS)))
+        df.withColumn("elems", elems)
+        .withColumn("texts", F.when(F.col("elems").isNotNull(), F.coalesce(
+            F.from_json(text, INPUT_VALUE_TEXTS), F.transform(raw, lambda r: F.from_json(r, "struct<value:string>")))))
         .withColumn(
             "n_inputs",
             F.when(F.col("elems").isNotNull(), F.size("elems")).otherwise(F.when(listy, F.size(raw))).cast("int"),

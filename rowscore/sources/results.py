@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowscore.functions.json import looks_like_list
+from rowscore.functions.json import list_elements
 from rowscore.functions.time import epoch_seconds_to_ts
 
 # One run output: its wire tag, value and, for files, the stored file.
@@ -42,8 +42,18 @@ def latest_results(results: DataFrame) -> DataFrame:
 
 
 def parse_outputs(outputs: Column) -> Column:
-    """The output list as typed elements; null when the text is not a JSON list of objects."""
-    return F.when(looks_like_list(outputs), F.from_json(outputs, OUTPUT_ELEMENTS))
+    """The output list as typed elements; null when the text is not a JSON list.
+
+    An element that is not an object has neither tag, value nor file.
+    """
+    def element(v: Column) -> Column:
+        stored = F.struct(*[F.try_variant_get(v, f"$.file.{k}", t).alias(k) for k, t in (("name", "string"), ("path", "string"), ("url", "string"), ("size", "bigint"))])
+        has_file = F.schema_of_variant(F.try_variant_get(v, "$.file", "variant")).startswith("OBJECT")
+        return F.struct(
+            F.try_variant_get(v, "$.type", "string").alias("type"), F.try_variant_get(v, "$.value", "variant").alias("value"), F.when(has_file, stored).alias("file")
+        )
+
+    return list_elements(outputs, OUTPUT_ELEMENTS, element)
 
 
 def ingest_results(results: DataFrame) -> DataFrame:

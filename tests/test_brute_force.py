@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from rowscore.errors import STEP_ERROR
 from rowscore.plans import catalog, requests
 from tests import brute_force
 
@@ -170,7 +171,7 @@ def test_generate_rows_by_hand(spark, data_dir, folder):
             continue
         for i, w in enumerate(r["text"].split(" ")):
             if any("0" <= ch <= "9" for ch in w):
-                want.add((r["doc_id"], i, None, "pipeline_error"))
+                want.add((r["doc_id"], i, None, STEP_ERROR))
                 break
             want.add((r["doc_id"], i, w, None))
     got = {(r.doc_id, r.step, r.word, r.error_type) for r in generate_rows(spark, root).collect()}
@@ -342,9 +343,9 @@ def test_score_adder_requests_by_hand(spark, data_dir, folder):
         if not ints:
             want[r["run_id"]] = ("input_error", 400, None, None)
         elif vals[0] < 0 or vals[1] < 0:
-            want[r["run_id"]] = ("pipeline_error", 200, None, "ValueError('I can only sum positive integers')")
+            want[r["run_id"]] = (STEP_ERROR, 200, None, "ValueError('I can only sum positive integers')")
         elif vals[0] + vals[1] >= 2**63:
-            want[r["run_id"]] = ("pipeline_error", 200, None, "overflow")
+            want[r["run_id"]] = (STEP_ERROR, 200, None, "overflow")
         else:
             want[r["run_id"]] = ("success", 200, vals[0] + vals[1], None)
     got = {}
