@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowscore.llm.labelled import labelled_sample
-from rowscore.llm.texts import Texts, as_texts, blocks, mix64, split_words, sums
+from rowscore.llm.texts import Texts, blocks, mix64, split_words, sums
 from rowscore.sources.tables import read_table
 
 #: Labelled documents of each class and unlabelled documents to learn from, at most.
@@ -146,7 +146,7 @@ def co_train(labelled: pa.Table, unlabelled: pa.Table) -> QualityModel:
     def views(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         columns = [rows[c].combine_chunks() for c in ("text", *META)]
         buckets, numbers = meta_features(*columns[1:])
-        return text_features(as_texts(columns[0])), buckets, numbers
+        return np.concatenate([np.zeros((0, 13)), *(text_features(b) for b in blocks(columns[0]))]), buckets, numbers
 
     labels = labelled["label"].to_numpy().astype(np.float64)
     if len(set(labels.tolist())) < 2:

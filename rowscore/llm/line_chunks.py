@@ -99,6 +99,10 @@ def cut_spans(text: Column | str, cuts: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans_: pa.Array) -> pa.Array:
+        parts = [cut_some(texts.slice(at, 256), spans_.slice(at, 256)) for at in range(0, len(texts), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def cut_some(texts: pa.Array, spans_: pa.Array) -> pa.Array:
         out = []
         for value, found in zip(texts.cast(pa.large_binary()).to_pylist(), spans_.to_pylist()):
             if found:

@@ -15,7 +15,7 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 # Texts are worked on in runs of about this many bytes, so that a task's memory
 # does not depend on how many rows an Arrow batch holds.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass

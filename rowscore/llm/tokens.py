@@ -17,6 +17,8 @@ import pyarrow as pa
 
 from rowscore.llm.texts import IS_SPACE, Texts, binary_array, codes_of, spans
 
+# Longer runs of text than elsewhere share more words.
+ENCODE_BYTES = 4 << 20
 # Encoded units kept between blocks; when there are more, those met only once are forgotten.
 CACHE_UNITS = 400_000
 

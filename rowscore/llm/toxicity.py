@@ -8,6 +8,8 @@ document scores as its most toxic window.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from rowscore.llm.texts import Texts, Words, blocks, mix64, split_words
 from rowscore.sources.tables import read_table
 
 #: Labelled documents of each class that the network learns from, at most.
-TRAIN_PER_CLASS = 2000
+TRAIN_PER_CLASS = 1200
 WINDOW, STRIDE = 32, 24
 WORD_ROWS, GRAM_ROWS = 1 << 15, 1 << 15
 WORD_SIZE, GRAM_SIZE, HIDDEN = 6, 6, 12
@@ -181,11 +183,16 @@ class Network:
         return _sigmoid(self.scale * self.values(texts).astype(np.float64) + self.shift)
 
 
-def _evidence(rows: np.ndarray, text: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """How much more often each table row occurs in toxic texts, as a log ratio; 0 for rows of fewer than four texts."""
-    text, rows = np.divmod(np.unique(text * size + rows), size)
-    toxic = np.bincount(rows, weights=labels[text], minlength=size)
-    both = np.bincount(rows, minlength=size)
+def _evidence(parts: Iterable[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
+    """How much more often each table row occurs in toxic texts, as a log ratio; 0 for rows of fewer than four texts.
+
+    ``parts`` holds table rows and the text of each, a group of whole texts at a time.
+    """
+    toxic, both = np.zeros(size), np.zeros(size)
+    for rows, text in parts:
+        text, rows = np.divmod(np.unique(text * size + rows), size)
+        toxic += np.bincount(rows, weights=labels[text], minlength=size)
+        both += np.bincount(rows, minlength=size)
     ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((both - toxic + 0.5) / ((1 - labels).sum() + 1))
     return np.where(both >= 4, ratio, 0)
 
@@ -207,11 +214,16 @@ def train(texts: pa.Array, labels: np.ndarray) -> Network:
     features = word_features(words.distinct)
     own, grams, first = features
     owner = np.repeat(np.arange(len(labels)), np.diff(words.first))
-    told = _evidence(own[words.codes], owner, labels, WORD_ROWS)
+    told = _evidence([(own[words.codes], owner)], labels, WORD_ROWS)
     net.weights["words"][:, 0] = np.clip(told, -4, 8) / 4
-    sizes = np.diff(first)[words.codes]
-    flat = np.repeat(first[words.codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    told_grams = _evidence(grams[flat], np.repeat(owner, sizes), labels, GRAM_ROWS)
+
+    def grams_of_texts() -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(labels), 100):
+            part = slice(words.first[at], words.first[min(at + 100, len(labels))])
+            codes, sizes = words.codes[part], np.diff(first)[words.codes[part]]
+            yield grams[np.repeat(first[codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())], np.repeat(owner[part], sizes)
+
+    told_grams = _evidence(grams_of_texts(), labels, GRAM_ROWS)
     net.weights["grams"][:, 0] = np.clip(told_grams, -4, 8) / 4
 
     ids, text = windows(words)
@@ -239,7 +251,7 @@ def train(texts: pa.Array, labels: np.ndarray) -> Network:
                 net.weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-7)
 
     # Fit the probability to whole documents, whose score is a maximum over many windows.
-    value, scale, shift = net.values(whole).astype(np.float64), 1.0, 0.0
+    value, scale, shift = np.concatenate([net.values(b) for b in blocks(texts)]).astype(np.float64), 1.0, 0.0
     for _ in range(200):
         error = _sigmoid(scale * value + shift) - (0.98 * labels + 0.01)
         curve = np.maximum(_sigmoid(scale * value + shift) * (1 - _sigmoid(scale * value + shift)), 1e-4)

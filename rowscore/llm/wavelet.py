@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from rowscore.llm.storage import new_folder, open_store, stored, write_file
 from rowscore.llm.texts import blocks
-from rowscore.llm.tokens import Encoder, tokenizer_file
+from rowscore.llm.tokens import ENCODE_BYTES, Encoder, tokenizer_file
 from rowscore.sources.tables import read_table
 
 MAGIC = b"WAVELET1"
@@ -171,7 +171,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: int, doc
 
         for batch in batches:
             at = 0
-            for run in blocks(batch.column(1)):
+            for run in blocks(batch.column(1), ENCODE_BYTES):
                 found, first = encoder.encode(run)
                 names.append(batch.column(0).slice(at, len(run)))
                 sizes.append(np.diff(first))
