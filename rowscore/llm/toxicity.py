@@ -20,11 +20,13 @@ from rowscore.llm.texts import Texts, Words, blocks, mix64, split_words
 from rowscore.sources.tables import read_table
 
 #: Labelled documents of each class that the network learns from, at most.
-TRAIN_PER_CLASS = 1200
+TRAIN_PER_CLASS = 2000
 WINDOW, STRIDE = 32, 24
 WORD_ROWS, GRAM_ROWS = 1 << 15, 1 << 15
 WORD_SIZE, GRAM_SIZE, HIDDEN = 6, 6, 12
 GRAMS = (3, 5)
+#: Clean documents per toxic one for which the probabilities are meant.
+CLEAN_PER_TOXIC = 5
 EPOCHS, BATCH, RATE = 6, 256, 0.01
 
 _SKIP = np.zeros(256, dtype=bool)
@@ -102,8 +104,14 @@ class Network:
     def inputs(self, features: tuple) -> np.ndarray:
         """One vector per distinct word."""
         own, grams, first = features
-        table = np.concatenate([np.zeros((1, GRAM_SIZE), np.float32), np.cumsum(self.weights["grams"][grams], axis=0, dtype=np.float64)])
-        return np.concatenate([self.weights["words"][own], (table[first[1:]] - table[first[:-1]]) / 4], axis=1).astype(np.float32)
+        out = np.empty((len(own), WORD_SIZE + GRAM_SIZE), np.float32)
+        out[:, :WORD_SIZE] = self.weights["words"][own]
+        for at in range(0, len(own), 10_000):
+            part = first[at : at + 10_001]
+            table = np.zeros((part[-1] - part[0] + 1, GRAM_SIZE))
+            np.cumsum(self.weights["grams"][grams[part[0] : part[-1]]], axis=0, out=table[1:])
+            out[at : at + 10_000, WORD_SIZE:] = (table[part[1:] - part[0]] - table[part[:-1] - part[0]]) / 4
+        return out
 
     def gates(self, inputs: np.ndarray) -> np.ndarray:
         """What each distinct word adds to the gates; the last row, for no word, leaves a state as it is."""
@@ -252,9 +260,10 @@ def train(texts: pa.Array, labels: np.ndarray) -> Network:
 
     # Fit the probability to whole documents, whose score is a maximum over many windows.
     value, scale, shift = np.concatenate([net.values(b) for b in blocks(texts)]).astype(np.float64), 1.0, 0.0
+    weight = np.where(labels > 0, 1 / labels.sum(), CLEAN_PER_TOXIC / (1 - labels).sum()) * len(labels) / (1 + CLEAN_PER_TOXIC)
     for _ in range(200):
-        error = _sigmoid(scale * value + shift) - (0.98 * labels + 0.01)
-        curve = np.maximum(_sigmoid(scale * value + shift) * (1 - _sigmoid(scale * value + shift)), 1e-4)
+        p = _sigmoid(scale * value + shift)
+        error, curve = weight * (p - (0.98 * labels + 0.01)), weight * np.maximum(p * (1 - p), 1e-4)
         hessian = np.array([[(curve * value * value).sum() + 1e-2, (curve * value).sum()], [(curve * value).sum(), curve.sum() + 1e-2]])
         move = np.linalg.solve(hessian, [(error * value).sum(), error.sum()])
         scale, shift = scale - np.clip(move[0], -1, 1), shift - np.clip(move[1], -1, 1)
