@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,9 @@ from rowscore.llm.tokens import tokenizer_file
 from rowscore.sources.tables import read_table
 
 # A worker starts a new set of solved stretches after this many and keeps the one before.
-CACHE_STRETCHES = 200_000
+CACHE_STRETCHES = 150_000
+# Bytes of text segmented at once.
+RUN_BYTES = 1 << 20
 #: How far below the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
@@ -180,20 +183,30 @@ def loaded(path: str) -> PieceLattice:
     return PieceLattice(path)
 
 
-def segmentations(text: Column | str, model: str, n: int) -> Column:
-    """The ``n`` best segmentations of a text column: an array of (score, ids), best first.
+def segmentations(docs: DataFrame, model: str, n: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The ``n`` best segmentations of every text, one row each: doc_id, rank, score, ids and decodes.
 
-    Ids are little-endian, four bytes each.  A text with fewer segmentations
-    gives fewer; null counts as empty, which has one without pieces.
+    Ids are little-endian, four bytes each; ``decodes`` tells whether they
+    give back the text.  A text with fewer segmentations gives fewer rows;
+    null counts as empty, which has one without pieces.
     """
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
-
-    @F.arrow_udf("array<struct<score: double, ids: binary>>")
-    def segmented(column: pa.Array) -> pa.Array:
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = loaded(model)
-        return pa.array([[{"score": s, "ids": ids} for s, ids in found] for run in blocks(column) for found in lattice.segment(run, n)], kind)
-
-    return segmented.asNondeterministic()(text)
+        for batch in batches:
+            done = 0
+            for run in blocks(batch.column(1), RUN_BYTES):  # n copies of the ids leave in small batches
+                found, raw = lattice.segment(run, n), run.data.tobytes()
+                rows = [
+                    (i, k + 1, score, ids, lattice.decode(ids) == raw[run.bounds[i] : run.bounds[i + 1]])
+                    for i, ways in enumerate(found) for k, (score, ids) in enumerate(ways)
+                ]
+                at, rank, score, ids, same = zip(*rows)
+                own = batch.column(0).slice(done, len(run)).take(pa.array(at))
+                done += len(run)
+                yield pa.RecordBatch.from_arrays([own, pa.array(rank, pa.int32()), pa.array(score), pa.array(ids, pa.binary()), pa.array(same)], ["doc_id", "rank", "score", "ids", "decodes"])
+
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    return rows.mapInArrow(segment, "doc_id long, rank int, score double, ids binary, decodes boolean")
 
 
 def decoded(ids: Column | str, model: str) -> Column:
@@ -210,9 +223,5 @@ def decoded(ids: Column | str, model: str) -> Column:
 def best_segmentations(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """The four best segmentations of every document, one row each, and whether each decodes to the text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    docs = read_table(spark, root, "documents")
-    found = docs.select("doc_id", "text", F.posexplode(segmentations("text", model, n)).alias("nth", "s"))
-    return found.select(
-        "doc_id", (F.col("nth") + 1).alias("rank"), "s.score", (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"), F.crc32("s.ids").alias("ids_crc32"),
-        (decoded("s.ids", model) == F.coalesce("text", F.lit(""))).alias("decodes"),
-    )
+    found = segmentations(read_table(spark, root, "documents"), model, n)
+    return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "decodes")
