@@ -25,9 +25,9 @@ from rowscore.llm.tokens import tokenizer_file
 from rowscore.sources.tables import read_table
 
 # A worker starts a new set of solved stretches after this many and keeps the one before.
-CACHE_STRETCHES = 150_000
+CACHE_STRETCHES = 300_000
 # Bytes of text segmented at once.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 4 << 20
 #: How far below the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
