@@ -151,7 +151,7 @@ def co_train(labelled: pa.Table, unlabelled: pa.Table) -> QualityModel:
     labels = labelled["label"].to_numpy().astype(np.float64)
     if len(set(labels.tolist())) < 2:
         sure = 10.0 if not len(labels) or labels[0] else -10.0
-        flat = lambda n: View(np.zeros(n), np.ones(n), np.zeros(2 * n + 1), np.zeros(_WIDTH), 1.0, sure)
+        flat = lambda n: View(np.zeros(n), np.ones(n), np.zeros(2 * n + 1), np.zeros(_WIDTH), 1.0, sure)
         return QualityModel(flat(13), flat(2), sure)
     seen, pool = views(labelled), views(unlabelled)
     aside = np.arange(len(labels)) % 5 == 0

@@ -169,7 +169,7 @@ class PieceLattice:
         near = np.flatnonzero(leads <= limit)
         return near[np.argsort(leads[near], kind="stable")][:k]
 
-    @lru_cache(maxsize=100_000)  # noqa: B019
+    @lru_cache(maxsize=100_000)
     def _options(self, raw: bytes, n: int) -> list[tuple[float, bytes]]:
         return self.n_best(raw.decode().replace(" ", SPACE), n)
 

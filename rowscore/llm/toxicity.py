@@ -92,7 +92,7 @@ class Network:
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         size = WORD_SIZE + GRAM_SIZE
-        draw = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[-2]), shape).astype(np.float32)
+        draw = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[-2]), shape).astype(np.float32)
         self.weights = {
             "words": rng.normal(0, 0.05, (WORD_ROWS, WORD_SIZE)).astype(np.float32),
             "grams": rng.normal(0, 0.05, (GRAM_ROWS, GRAM_SIZE)).astype(np.float32),

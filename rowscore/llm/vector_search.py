@@ -85,7 +85,7 @@ def build_index(vectors: DataFrame, folder: str) -> None:
 def search_shard(shard: dict, queries: np.ndarray, own: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
     """Merge the shard's best rows into each query's best ``scores`` and ``ids`` so far, best first."""
     n, width, k = shard["n"], shard["width"], scores.shape[1]
-    part = lambda name: np.frombuffer(shard[name], dtype=np.int64)
+    part = lambda name: np.frombuffer(shard[name], dtype=np.int64)
     packed = np.frombuffer(shard["cells"], dtype=np.uint8).reshape(n, -1)
     cells = np.stack([packed >> 4, packed & 15], axis=2).reshape(n, -1)[:, :width]
     low, step, members, first = part("low"), part("step"), part("ids"), part("first")

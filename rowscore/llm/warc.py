@@ -52,7 +52,7 @@ def parse_record(raw: bytes) -> dict:
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
     http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
     size = next((int(v) for k, _, v in (h.partition(b":") for h in http.split(b"\r\n")) if k.strip().lower() == b"content-length"), len(payload))
-    page = lambda urn: int(urn[10:-1]) if urn and urn[10:-1] else None
+    page = lambda urn: int(urn[10:-1]) if urn and urn[10:-1] else None
     return {
         "page_id": page(fields.get("warc-record-id")),
         "url": fields.get("warc-target-uri"),

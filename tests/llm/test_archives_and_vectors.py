@@ -24,7 +24,7 @@ def test_pages_survive_archives_cut_anywhere(spark):
         same = [j for j, _, t in rows if t == text and len(raw) >= 1000]
         copy = bool(same) and i != max(same)
         want.append((i, url, "revisit" if copy else "response", len(raw), hashlib.sha1(raw).hexdigest(), max(same) if copy else None, None if copy else raw))
-    order = lambda rows: sorted(rows, key=str)
+    order = lambda rows: sorted(rows, key=str)
     for split in (100, 1000, 1 << 20):
         got = [tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in read_archives(files, split).collect()]
         assert order(got) == order(want)
