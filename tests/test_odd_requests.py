@@ -10,7 +10,7 @@ from rowscore.operators.steps import generate_rows, map_rows
 from rowscore.operators.streams import collect_streamed_results
 from rowscore.operators.text import html_to_text
 from rowscore.operators.validation import bind_requests
-from rowscore.sources.files import _read_location, safe_name
+from rowscore.sources.files import _read_location, safe_name, wire_url
 from rowscore.sources.results import ingest_results
 
 BIG = "1" * 45
@@ -78,3 +78,7 @@ def test_file_access_stays_inside_the_store(tmp_path):
     with pytest.raises(PermissionError):
         _read_location("../outside.txt", str(tmp_path / "store"), {}, False, 1.0)
     assert len({safe_name(n) for n in ("a/b", "a_b", "a%2Fb", "..", ".", "")}) == 6
+
+
+def test_urls_are_encoded_before_a_download():
+    assert wire_url("https://x.example/a b/é%20c.png?q=1&r=a b#t") == "https://x.example/a%20b/%C3%A9%20c.png?q=1&r=a%20b#t"
