@@ -1,101 +1,158 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
-
-A chunk begins where the rolling hash over the next two lines is smaller than
-at both neighbours, or where a paragraph begins.  Such a boundary depends on
-the lines around it alone (and a long line is a chunk by itself), so a passage pasted into another document is cut
-at the same places there, whatever stands before it.  A line here ends at a
-line break or after a sentence, because passages are pasted into paragraphs as
-well as between them.
+"""Removal of passages that repeat across documents, found by content-defined chunks.
+
+A passage is a run of at least 50 words.  A rolling hash over the bytes chooses the
+chunks: of all runs of 12 words within any 50 words, the one with the smallest
+hash is a chunk.  Every passage thus holds a whole chunk, and the same ones
+wherever it is pasted.  Only around chunks that repeat are all runs of 50 words
+compared, so that a passage is found to its first and last word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowscore.llm.storage import stored
-from rowscore.llm.texts import IS_SPACE, Texts, blocks, spans, split_words
+from rowscore.llm.texts import IS_SPACE, Texts, blocks, mix64, spans
 from rowscore.sources.tables import read_table
 
-#: A chunk is removed only if it has at least this many lines and words; shorter ones repeat by chance.
-MIN_LINES = 2
-MIN_WORDS = 12
-#: A single line of this many words is a chunk of its own.
-LONG_LINE_WORDS = 14
-_ROLL = np.uint64(0x9E3779B97F4A7C15)
-_SENTENCE_END = np.zeros(256, dtype=bool)
-_SENTENCE_END[[ord(c) for c in ".!?"]] = True
-
-
-def split_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end bytes of every line, without surrounding white space, and whether it begins a paragraph."""
-    data = texts.data
-    space = IS_SPACE[data]
-    after_sentence = np.zeros(len(data), dtype=bool)
-    after_sentence[1:] = _SENTENCE_END[data[:-1]] & (data[1:] == 0x20)
-    # White space inside a line belongs to it; a line break or the space after a sentence does not.
-    inside = (data != 0x0A) & ~after_sentence
-    starts, ends = spans(texts, inside)
-    solid = np.flatnonzero(~space)
-    if not len(solid):
-        return starts[:0], ends[:0], np.zeros(0, dtype=bool)
-    head = solid[np.minimum(np.searchsorted(solid, starts), len(solid) - 1)]
-    tail = solid[np.maximum(np.searchsorted(solid, ends) - 1, 0)] + 1
-    spoken = (head < ends) & (tail > starts) & (head >= starts)
-    starts, ends = head[spoken], tail[spoken]
-    breaks = np.union1d(np.flatnonzero(data == 0x0A), texts.bounds[:-1])
-    paragraph = np.searchsorted(breaks, starts, side="right")
-    first = np.ones(len(starts), dtype=bool)
-    first[1:] = paragraph[1:] != paragraph[:-1]
-    first |= np.isin(np.arange(len(starts)), np.searchsorted(starts, texts.bounds[:-1]))
-    return starts, ends, first
+#: Shorter runs repeat by chance or as quotations and stay.
+PASSAGE_WORDS = 50
+CHUNK_WORDS = 12
+#: So many chunks begin within a passage of the least length.
+_CHOICES = PASSAGE_WORDS - CHUNK_WORDS + 1
+_WHOLE = (1 << 31) - 1
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+_BYTE = mix64(np.arange(256))
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every given span, from one pass over the data."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * np.cumprod(np.full(len(data), _STEP, dtype=np.uint64)), out=total[1:])
+    return mix64((total[ends] - total[starts]) * np.cumprod(np.full(len(data), _BACK, dtype=np.uint64))[starts])
+
+
+def sliding(values: np.ndarray, width: int, of: Callable) -> np.ndarray:
+    """``of`` (minimum or maximum) over every ``width`` consecutive values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = of(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end bytes of all words, each text's first word, and whether 50 words of one text begin at a word."""
+    starts, ends = spans(texts, ~IS_SPACE[texts.data])
+    first = np.searchsorted(starts, texts.bounds)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    return starts, ends, first, text[: 1 - PASSAGE_WORDS] == text[PASSAGE_WORDS - 1 :]
 
 
 def chunk(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks worth comparing: key, start byte and end byte in their text, and the index of each text's first chunk."""
-    starts, ends, first = split_lines(texts)
-    n = len(starts)
-    raw, digest = texts.data.tobytes(), xxhash.xxh3_64_intdigest
-    lines = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, n)
-    last = np.append(first[1:], True)[:n]
-    rolled = np.where(last, lines, lines * _ROLL + np.append(lines[1:], np.uint64(0))[:n])
-    rolled ^= rolled >> np.uint64(29)
-    rolled *= _ROLL
-    words = split_words(texts).starts
-    long = np.searchsorted(words, ends) - np.searchsorted(words, starts) >= LONG_LINE_WORDS
-    begins = first | long
-    begins[1:] |= long[:-1]
-    begins[1:-1] |= (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:]) & ~last[1:-1]
-    at = np.flatnonzero(begins)
-    end = np.append(at[1:], n)[: len(at)]
-    n_words = np.searchsorted(words, ends[end - 1]) - np.searchsorted(words, starts[at])
-    worth = (end - at >= MIN_LINES) & (n_words >= MIN_WORDS) | (n_words >= LONG_LINE_WORDS)
-    at, end = at[worth], end[worth]
-    key = np.fromiter((digest(raw[a:b]) for a, b in zip(starts[at].tolist(), ends[end - 1].tolist())), np.uint64, len(at))
-    bounds = np.searchsorted(starts[at], texts.bounds)
-    base = np.repeat(texts.bounds[:-1], np.diff(bounds))
-    return key.view(np.int64), starts[at] - base, ends[end - 1] - base, bounds
+    """Key and first word of every chunk, whether its text has it twice, and the index of each text's first chunk."""
+    starts, ends, first, full = words_of(texts)
+    if not full.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool), np.zeros(len(texts) + 1, np.int64)
+    keys = run_hashes(texts.data, starts[: 1 - CHUNK_WORDS], ends[CHUNK_WORDS - 1 :])
+    least = np.where(full, sliding(keys, _CHOICES, np.minimum), np.uint64(0))
+    at = np.flatnonzero(keys == sliding(np.pad(least, _CHOICES - 1), _CHOICES, np.maximum))
+    keys, bounds = keys[at], np.searchsorted(at, first)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    order = np.lexsort((keys, text))
+    same = (keys[order[1:]] == keys[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    again = np.zeros(len(at), dtype=bool)
+    again[order[1:][same]] = True
+    return keys.view(np.int64), (at - first[text]).astype(np.int32), again, bounds
+
+
+def lists(columns: list[np.ndarray], counts: np.ndarray, names: list[str]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c) for c in columns], names))
 
 
 def line_chunks(text: Column | str) -> Column:
-    """The chunks of a text column: key (a hash of the bytes), start and size in bytes."""
+    """The chunks of a text column: key (a hash of the bytes), first word, and whether the text has it before."""
 
-    @F.arrow_udf("array<struct<chunk: long, start: int, size: int>>")
+    @F.arrow_udf("array<struct<chunk: long, at: int, again: boolean>>")
     def chunked(column: pa.Array) -> pa.Array:
         parts = [chunk(b) for b in blocks(column)] or [chunk(Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))]
-        key, start, stop = (np.concatenate([p[k] for p in parts]) for k in range(3))
-        counts = np.concatenate([np.diff(p[3]) for p in parts])
-        values = pa.StructArray.from_arrays([pa.array(key), pa.array(start.astype(np.int32)), pa.array((stop - start).astype(np.int32))], ["chunk", "start", "size"])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
+        return lists([np.concatenate([p[k] for p in parts]) for k in range(3)], np.concatenate([np.diff(p[3]) for p in parts]), ["chunk", "at", "again"])
 
     return chunked.asNondeterministic()(text)
 
 
+def runs_around(text: Column | str, chunks: Column | str) -> Column:
+    """All runs of 50 words whose smallest hash is one of the chunks (given by first word): key, start and size in bytes."""
+
+    @F.arrow_udf("array<struct<run: long, start: int, size: int>>")
+    def found(column: pa.Array, chunks_: pa.Array) -> pa.Array:
+        parts, done = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
+        for texts in blocks(column):
+            here = chunks_.slice(done, len(texts))
+            done += len(texts)
+            starts, ends, first, full = words_of(texts)
+            counts = here.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            if not full.any():
+                parts.append((*parts[0][:3], np.zeros(len(texts), np.int64)))
+                continue
+            keys = run_hashes(texts.data, starts[: 1 - CHUNK_WORDS], ends[CHUNK_WORDS - 1 :])
+            given = np.full(len(keys), np.iinfo(np.uint64).max)
+            places = np.repeat(first[:-1], counts) + here.flatten().to_numpy(zero_copy_only=False)
+            given[places] = keys[places]
+            at = np.flatnonzero(full & (sliding(given, _CHOICES, np.minimum) == sliding(keys, _CHOICES, np.minimum)))
+            start, end = starts[at], ends[at + PASSAGE_WORDS - 1]
+            bounds = np.searchsorted(at, first)
+            base = np.repeat(texts.bounds[:-1], np.diff(bounds))
+            parts.append((run_hashes(texts.data, start, end).view(np.int64), (start - base).astype(np.int32), (end - start).astype(np.int32), np.diff(bounds)))
+        return lists([np.concatenate([p[k] for p in parts]) for k in range(3)], np.concatenate([p[3] for p in parts]), ["run", "start", "size"])
+
+    return found.asNondeterministic()(text, chunks)
+
+
+_PASSAGE = ["start", "size", "from_doc", "from_content", "from_start"]
+
+
+def joined_runs(doc: Column | str, content: Column | str, runs: Column | str) -> Column:
+    """Overlapping runs whose first copies overlap alike, as one passage each.
+
+    A run that overlaps its own first copy begins where that copy ends.
+    """
+
+    @F.arrow_udf("array<struct<start: int, size: int, from_doc: long, from_content: long, from_start: int>>")
+    def joined(docs: pa.Array, contents: pa.Array, runs_: pa.Array) -> pa.Array:
+        counts = runs_.value_lengths().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(runs_)), counts)
+        start, size, from_doc, from_content, from_start = (c.to_numpy(zero_copy_only=False) for c in runs_.flatten().flatten())
+        shift, end = start - from_start, start + size
+        own = (docs.to_numpy(zero_copy_only=False)[row] == from_doc) & (contents.to_numpy(zero_copy_only=False)[row] == from_content)
+        start = np.where(own, np.maximum(start, from_start + size), start)
+        order = np.lexsort((end, shift, from_content, from_doc, row))
+        row, start, end, shift, from_doc, from_content = (x[order] for x in (row, start, end, shift, from_doc, from_content))
+        opens = np.ones(len(row), dtype=bool)
+        opens[1:] = start[1:] > end[:-1]
+        for x in (row, shift, from_doc, from_content):
+            opens[1:] |= x[1:] != x[:-1]
+        at = np.flatnonzero(opens)
+        last = np.append(at[1:], len(row))[: len(at)] - 1
+        columns = [start[at], end[last] - start[at], from_doc[at], from_content[at], start[at] - shift[at]]
+        return lists(columns, np.bincount(row[at], minlength=len(runs_)), _PASSAGE)
+
+    return joined.asNondeterministic()(doc, content, runs)
+
+
 def cut_spans(text: Column | str, cuts: Column | str) -> Column:
-    """The text without the given byte spans (start, size); null spans leave it alone."""
+    """The text without the given byte spans (start, size); null spans leave it alone.
+
+    Overlapping spans count as one.
+    """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans_: pa.Array) -> pa.Array:
@@ -106,10 +163,16 @@ def cut_spans(text: Column | str, cuts: Column | str) -> Column:
         out = []
         for value, found in zip(texts.cast(pa.large_binary()).to_pylist(), spans_.to_pylist()):
             if found:
+                whole = []
+                for start, end in sorted((s["start"], s["start"] + s["size"]) for s in found):
+                    if whole and start < whole[-1][1]:
+                        whole[-1][1] = max(whole[-1][1], end)
+                    else:
+                        whole.append([start, end])
                 kept, at = [], 0
-                for s in sorted(found, key=lambda s: s["start"]):
-                    kept.append(value[at : s["start"]])
-                    at = s["start"] + s["size"]
+                for start, end in whole:
+                    kept.append(value[at:start])
+                    at = end
                 value = b"".join([*kept, value[at:]])
                 value = value if value.strip() else b""
             out.append(value)
@@ -119,36 +182,51 @@ def cut_spans(text: Column | str, cuts: Column | str) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The same rows with every repeated chunk of lines removed but for its first copy.
+    """The same rows with every repeated passage removed but for its first copy.
 
     The first copy is the one with the smallest document id, then the smallest
-    position.  Candidates share a hash; they are removed only when the bytes
-    of all of them are equal.  Rows equal in id and text are treated alike, a
+    position.  Candidates share a hash; they are removed only when their bytes
+    equal the first copy's.  Rows equal in id and text are treated alike, a
     null id counts as -1, null texts stay null, and a text of which nothing
     but white space remains becomes empty.
     """
-    names = docs.columns
+    names, key = docs.columns, ["doc", "content"]
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(f"`{text}`").alias("text"),
         F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(F.col(f"`{text}`")).alias("content"),
     )
-    found = stored(rows.select("doc", "content", F.explode(line_chunks("text")).alias("c")).select("doc", "content", "c.*"), "line-chunks")
-    repeated = found.groupBy("chunk").count().where("count > 1")
-    marked = found.join(repeated, "chunk", "left_semi")
-    spans_of = marked.groupBy("doc", "content").agg(F.collect_list(F.struct("chunk", "start", "size")).alias("spans"))
-
-    # Cut the candidates' bytes out of their texts and compare them.
-    copies = (
-        rows.select("doc", "content", F.col("text").cast("binary").alias("bytes")).join(spans_of, ["doc", "content"])
-        .select("doc", "bytes", F.explode("spans").alias("s"))
-        .select("s.chunk", F.struct("doc", "s.start").alias("place"), F.expr("substring(bytes, s.start + 1, s.size)").alias("bytes"))
+    found = stored(rows.select(*key, F.explode(line_chunks("text")).alias("c")).select(*key, "c.*"), "line-chunks")
+    repeated = found.groupBy("chunk").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.max("again").alias("again")).where("a != b or again")
+    chunks = found.join(repeated, "chunk", "left_semi").groupBy(*key).agg(F.collect_set("at").alias("chunks"))
+
+    # Equal texts repeat as a whole; only the first of them is compared with other texts.
+    holders = found.select(*key).distinct()
+    equal = holders.groupBy("content").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+    wanted = stored(holders.join(equal, "content").join(chunks, key, "left").where("copies > 1 or chunks is not null"), "repeated-chunks", free_shuffles=True)
+    near = stored(
+        rows.select(*key, "text").join(wanted, key).dropDuplicates(key)
+        .select(*key, "first", "text", F.expr("if(doc = first, chunks, null)").alias("chunks")), "repeating-texts", free_shuffles=True,
     )
-    equal = copies.groupBy("chunk").agg(F.min("place").alias("first"), F.min("bytes").alias("least"), F.max("bytes").alias("most")).where("least = most")
-    cuts = (
-        marked.join(stored(equal.select("chunk", "first"), "repeated-chunks"), "chunk").where("struct(doc, start) != first")
-        .groupBy("doc", "content").agg(F.collect_list(F.struct("start", "size")).alias("cuts"))
+    runs = stored(near.where("chunks is not null").select(*key, F.explode(runs_around("text", "chunks")).alias("r")).select(*key, "r.*"), "repeating-runs")
+    firsts = stored(runs.groupBy("run").agg(F.min(F.struct(*key, "start")).alias("of"), F.count("*").alias("n")).where("n > 1").select("run", "of"), "first-runs", free_shuffles=True)
+    later = runs.join(firsts, "run").where("struct(doc, content, start) != of").groupBy(*key).agg(
+        F.collect_list(F.struct("start", "size", F.col("of.doc").alias("from_doc"), F.col("of.content").alias("from_content"), F.col("of.start").alias("from_start"))).alias("runs")
+    )
+    joined = stored(later.select(*key, F.explode(joined_runs("doc", "content", "runs")).alias("p")).select(*key, "p.*"), "passages", free_shuffles=True)
+    passages = joined.unionByName(
+        near.where("doc != first").select(*key, F.lit(0).alias("start"), F.lit(_WHOLE).alias("size"), F.col("first").alias("from_doc"), F.col("content").alias("from_content"), F.lit(0).alias("from_start"))
+    )
+
+    # Cut the passages' bytes out of their texts and compare them with the first copies'.
+    texts = near.select(*key, F.col("text").cast("binary").alias("bytes"))
+    copies = passages.join(texts, key).withColumn("bytes", F.expr("substring(bytes, start + 1, size)"))
+    sources = texts.select(F.col("doc").alias("from_doc"), F.col("content").alias("from_content"), F.col("bytes").alias("source"))
+    cuts = stored(
+        copies.join(sources, ["from_doc", "from_content"]).where("substring(source, from_start + 1, size) = bytes")
+        .groupBy(*key).agg(F.collect_list(F.struct("start", F.octet_length("bytes").alias("size"))).alias("cuts")),
+        "cuts", free_shuffles=True,
     )
-    cleaned = rows.join(cuts, ["doc", "content"], "left").select("row", cut_spans("text", "cuts").alias("cleaned"))
+    cleaned = rows.join(cuts, key, "left").select("row", cut_spans("text", "cuts").alias("cleaned"))
     return cleaned.select(*[F.col("cleaned").alias(c) if c == text else F.col(f"row.`{c}`") for c in names])
 
 

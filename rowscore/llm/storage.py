@@ -18,21 +18,25 @@ def new_folder(spark: SparkSession, name: str) -> str:
 # batch is held by Spark and by Python at once.
 BATCH_ROWS = 1000
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then neither recompute it nor depend on the executors that
-    made it.
+    made it.  ``free_shuffles`` deletes the step's shuffle files at once, for
+    jobs of many steps whose shuffles would otherwise add up on disk.
     """
     spark = df.sparkSession
-    path, before = new_folder(spark, name), spark.conf.get(_BATCH)
+    path, before, free = new_folder(spark, name), spark.conf.get(_BATCH), spark.conf.get(_FREE)
     spark.conf.set(_BATCH, str(BATCH_ROWS))
+    spark.conf.set(_FREE, str(free_shuffles or free == "true").lower())
     try:
         df.write.parquet(path)
     finally:
         spark.conf.set(_BATCH, before)
+        spark.conf.set(_FREE, free)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -89,6 +89,14 @@ def test_shared_passages_go_but_for_the_first_copy(spark):
     assert [got[i] for i in (0, 2, 4, 6, 50, 51, 52, 53, 54)] == [r[1] for r in (*rows[::2], *odd[:3], *odd[4:])]
     assert got[None] == rows[1][1]  # a null id comes first
     for i in (3, 5, 7):
-        assert all(s in got[i] for s in own[i][:2] + own[i][4:])
-        assert sum(s in got[i] for s in passage) <= 6  # what lies before the first and after the last boundary
+        assert got[i].split() == " ".join(own[i]).split()
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_passage_of_short_lines_goes(spark):
+    rng = random.Random(10)
+    passage = "\n".join(" ".join(s.split()[:5]) for s in sentences(rng, 14))
+    own = ["\n".join(sentences(rng, 4)) for _ in range(4)]
+    docs = spark.createDataFrame([(i, f"{o}\n{passage}\n{o[::-1]}") for i, o in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert got == {i: f"{o}\n{passage if i == 0 else ''}\n{o[::-1]}" for i, o in enumerate(own)}
