@@ -100,3 +100,24 @@ def test_a_repeated_passage_of_short_lines_goes(spark):
     docs = spark.createDataFrame([(i, f"{o}\n{passage}\n{o[::-1]}") for i, o in enumerate(own)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
     assert got == {i: f"{o}\n{passage if i == 0 else ''}\n{o[::-1]}" for i, o in enumerate(own)}
+
+
+def test_every_passage_of_fifty_words_goes_to_its_ends(spark):
+    rng = random.Random(11)
+    rows, want = [], {}
+    for k in range(40):
+        words = " ".join(sentences(rng, 12)).split()
+        at = rng.randrange(12)
+        passage = " ".join(words[at : at + 50 + k % 7])
+        for i in (2 * k, 2 * k + 1):
+            before, after = f"Own {i} " + " ".join(sentences(rng, 3)), " ".join(sentences(rng, 3)) + f" end {i}"
+            rows.append((i, f"{before} {passage} {after}"))
+            want[i] = f"{before}  {after}" if i % 2 else rows[-1][1]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == want
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
+    docs = spark.createDataFrame([(1, "Row. " * 200), (2, "Row. " * 200)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in remove_repeated_chunks(docs).collect()}
+    assert got == {1: ["Row."] * 50, 2: []}
