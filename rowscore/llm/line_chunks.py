@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents, found by content-defined chunks.
 
-A passage is a run of at least 50 words.  A rolling hash over the bytes chooses the
+A passage is a run of at least 50 words over several lines; a line ends at a
+line break or after a sentence.  A rolling hash over the bytes chooses the
 chunks: of all runs of 12 words within any 50 words, the one with the smallest
 hash is a chunk.  Every passage thus holds a whole chunk, and the same ones
 wherever it is pasted.  Only around chunks that repeat are all runs of 50 words
@@ -9,6 +10,7 @@ compared, so that a passage is found to its first and last word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -26,6 +28,7 @@ CHUNK_WORDS = 12
 #: So many chunks begin within a passage of the least length.
 _CHOICES = PASSAGE_WORDS - CHUNK_WORDS + 1
 _WHOLE = (1 << 31) - 1
+_NEXT_LINE = re.compile(rb"(?:\n|[.!?] )\s*\S")
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _BYTE = mix64(np.arange(256))
@@ -151,7 +154,8 @@ def joined_runs(doc: Column | str, content: Column | str, runs: Column | str) ->
 def cut_spans(text: Column | str, cuts: Column | str) -> Column:
     """The text without the given byte spans (start, size); null spans leave it alone.
 
-    Overlapping spans count as one.
+    Overlapping spans count as one.  A span within a single line stays: a
+    shared sentence is a quotation or a disclaimer, not a pasted passage.
     """
 
     @F.arrow_udf("string")
@@ -171,8 +175,9 @@ def cut_spans(text: Column | str, cuts: Column | str) -> Column:
                         whole.append([start, end])
                 kept, at = [], 0
                 for start, end in whole:
-                    kept.append(value[at:start])
-                    at = end
+                    if _NEXT_LINE.search(value, start, end):
+                        kept.append(value[at:start])
+                        at = end
                 value = b"".join([*kept, value[at:]])
                 value = value if value.strip() else b""
             out.append(value)

@@ -121,3 +121,11 @@ def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
     docs = spark.createDataFrame([(1, "Row. " * 200), (2, "Row. " * 200)], "doc_id long, text string")
     got = {r.doc_id: r.text.split() for r in remove_repeated_chunks(docs).collect()}
     assert got == {1: ["Row."] * 50, 2: []}
+
+
+def test_a_lone_shared_sentence_stays(spark):
+    rng = random.Random(12)
+    shared = [" ".join(" ".join(sentences(rng, 9)).replace(".", "").split()[:n]) + "." for n in (20, 60)]
+    rows = [(i, " ".join([*sentences(rng, 5), shared[i % 2], *sentences(rng, 5)])) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == dict(rows)
