@@ -8,6 +8,7 @@ columns.  Models load once per Python worker and are cached by key.
 
 from __future__ import annotations
 
+import hashlib
 import traceback as _tb
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowscore.errors import STARTUP_ERROR, STEP_ERROR
+from rowscore.errors import INPUT_ERROR, STARTUP_ERROR, STEP_ERROR
 
 ERROR_FIELDS = [
     T.StructField("error_type", T.StringType()),
@@ -235,51 +236,65 @@ def score(df: DataFrame, key: str, load: Callable[[], Any], predict: Callable[[A
     return out.select(*keep, *[F.col("_r")[c].alias(c) for c in cols])
 
 
-def score_onnx(df: DataFrame, model_path: str, feeds: dict[str, str], outputs: list[str], keep: list[str],
-               shapes: dict[str, list[int]] | None = None) -> DataFrame:
-    """Run an ONNX model on input tensors built from array columns; return every requested output.
+def score_onnx(df: DataFrame, models: dict[str, bytes], feeds: dict[str, str], outputs: list[str],
+               keep: list[str]) -> DataFrame:
+    """Run ONNX models (name to file content) on input tensors built from array columns.
 
-    ``feeds`` maps model input names to array<float> columns; each row is one
-    item of the batch dimension.  Models with a fixed batch size are fed in
-    padded chunks.  Outputs come back as flattened array<double> per row.
+    ``feeds`` maps model input names to array columns; each row is one item of
+    the batch dimension, and models with a fixed batch size are fed in padded
+    chunks.  Gives one row per input row and model, with every requested
+    output as a flattened array.  An array that is null, holds nulls or has
+    another length than the model's input is an ``input_error``; nothing is
+    cut or filled up.
     """
-    returns = [(o, "array<double>") for o in outputs]
-    feed_names = list(feeds)
+    fields = ["model_file", *outputs, "error_type", "message"]
+    kind = T.StructType([T.StructField(f, T.ArrayType(T.DoubleType()) if f in outputs else T.StringType()) for f in fields])
+    keys = {name: f"onnx:{name}:{hashlib.sha256(content).hexdigest()}" for name, content in models.items()}
 
-    def load():
+    def load(content: bytes):
         import onnxruntime as ort
 
-        return ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-
-    def predict(sess, frame: pd.DataFrame) -> pd.DataFrame:
-        import numpy as np
-
-        meta = {i.name: i for i in sess.get_inputs()}
-        n = len(frame)
-        shape0 = meta[feed_names[0]].shape
-        fixed = shape0[0] if isinstance(shape0[0], int) else None
-        chunk = fixed or max(n, 1)
-        results = {o: [] for o in outputs}
-        for start in range(0, n, chunk):
-            part = frame.iloc[start:start + chunk]
-            m = len(part)
-            feed = {}
-            for name in feed_names:
-                shp = list(meta[name].shape)
-                item = [d if isinstance(d, int) else -1 for d in shp[1:]]
-                size = int(np.prod([d for d in item if d > 0])) if item else 1
-                arr = np.zeros((chunk if fixed else m, size), dtype=np.float32)
-                for j, v in enumerate(part[feeds[name]]):
-                    if v is not None:
-                        vals = np.asarray(v, dtype=np.float32)[:size]
-                        arr[j, : len(vals)] = vals
-                feed[name] = arr.reshape([arr.shape[0]] + [d if d > 0 else size for d in item])
-            got = sess.run(outputs, feed)
-            for o, g in zip(outputs, got):
-                g = np.asarray(g)
-                for j in range(m):
-                    results[o].append(g[j].astype(np.float64).ravel().tolist() if g.ndim else [float(g)])
-        return pd.DataFrame(results)
-
-    renamed = df.select(*keep, *[F.col(c) for c in set(feeds.values()) if c not in keep])
-    return score(renamed, f"onnx:{model_path}", load, predict, list(feeds.values()), returns, keep=keep)
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        return ort.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+
+    def run(name: str, columns: tuple[pa.Array, ...]) -> pa.StructArray:
+        n = len(columns[0])
+        results, errors, messages = {o: [None] * n for o in outputs}, [None] * n, [None] * n
+        try:
+            session = cached_model(keys[name], lambda: load(models[name]))
+            shapes = {i.name: i.shape for i in session.get_inputs()}
+            sizes = [int(np.prod(shapes[f][1:])) for f in feeds]
+        except Exception as exc:
+            errors, messages = [STARTUP_ERROR] * n, [repr(exc)] * n
+        else:
+            good = np.ones(n, dtype=bool)
+            for feed, column, size in zip(feeds, columns, sizes):
+                for i, values in enumerate(column):
+                    if good[i] and (not values.is_valid or len(values.values) != size or values.values.null_count):
+                        good[i], errors[i], messages[i] = False, INPUT_ERROR, f"{feed} takes {size} values"
+            rows = np.flatnonzero(good)
+            tensors = {f: c.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(rows), *shapes[f][1:])
+                       for f, c in zip(feeds, columns)}
+            fixed = shapes[next(iter(feeds))][0]
+            step = fixed if isinstance(fixed, int) else max(len(rows), 1)
+            for at in range(0, len(rows), step):
+                part = rows[at : at + step]
+                feed = {f: t[at : at + step] for f, t in tensors.items()}
+                if isinstance(fixed, int):
+                    feed = {f: np.pad(t, [(0, step - len(part))] + [(0, 0)] * (t.ndim - 1)) for f, t in feed.items()}
+                for o, got in zip(outputs, session.run(outputs, feed)):
+                    for i, values in zip(part, got):
+                        results[o][i] = np.asarray(values, dtype=np.float64).ravel()
+        columns_out = [[name] * n, *results.values(), errors, messages]
+        return pa.StructArray.from_arrays([pa.array(c, pa.list_(pa.float64()) if f in outputs else pa.string()) for f, c in zip(fields, columns_out)], fields)
+
+    @F.arrow_udf(T.ArrayType(kind))
+    def call(*columns: pa.Array) -> pa.Array:
+        n, m = len(columns[0]), len(models)
+        scored = pa.concat_arrays([run(name, columns) for name in models])
+        by_row = np.arange(n * m).reshape(m, n).T.ravel()
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * m, pa.int32()), scored.take(pa.array(by_row)))
+
+    scored = df.select(*keep, F.explode(call.asNondeterministic()(*[F.col(c) for c in feeds.values()])).alias("_r"))
+    return scored.select(*keep, "_r.*")

@@ -124,12 +124,10 @@ def rank_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_onnx_model(spark: SparkSession, root: str) -> DataFrame:
-    """The ONNX sigmoid sample model applied to the first 20 values of every embedding."""
-    from onnxruntime.datasets import get_example
-
+    """Every embedding scored by every exported model: label probabilities and energy, or an input error."""
+    models = {r.model_file: bytes(r.content) for r in read_table(spark, root, "exported_models").collect()}
     emb = read_table(spark, root, "embeddings").select("vec_id", "embedding")
-    out = steps.score_onnx(emb, get_example("sigmoid.onnx"), {"x": "embedding"}, ["y"], keep=["vec_id"])
-    return out.select("vec_id", "y", "error_type")
+    return steps.score_onnx(emb, models, {"features": "embedding"}, ["probabilities", "energy"], keep=["vec_id"])
 
 
 def encode_requests(spark: SparkSession, root: str) -> DataFrame:

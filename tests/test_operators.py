@@ -274,3 +274,23 @@ def test_select_logs_by_run_stage_and_time(spark):
     later = select_logs(entries, runs=runs, since=t1).collect()
     assert [(r.run_id, r.time) for r in later] == [("a", t1)]
     assert select_logs(entries).count() == 6
+
+
+def test_onnx_models_take_whole_vectors(spark, data_dir):
+    import numpy as np
+    import onnxruntime as ort
+
+    from rowscore.operators.steps import score_onnx
+
+    models = {r.model_file: bytes(r.content) for r in spark.read.parquet(f"{data_dir}/exported_models.parquet").collect()}
+    vectors = [[i / 64 for i in range(64)], [i / 64 for i in range(63)] + [9.0], [0.5] * 63, [0.5] * 65, None, [None] * 64]
+    df = spark.createDataFrame(list(enumerate(vectors)), "id int, v array<float>")
+    got = {(r.id, r.model_file): r for r in score_onnx(df, models, {"features": "v"}, ["probabilities", "energy"], ["id"]).collect()}
+    assert len(got) == len(vectors) * len(models)
+    for (i, name), row in got.items():
+        if i > 1:
+            assert (row.error_type, row.probabilities, row.energy) == ("input_error", None, None)
+            continue
+        want = ort.InferenceSession(models[name]).run(["probabilities", "energy"], {"features": np.array([vectors[i]], np.float32)})
+        assert row.error_type is None
+        assert np.allclose(row.probabilities, want[0][0], atol=1e-5) and np.allclose(row.energy, want[1][0], rtol=1e-4)
