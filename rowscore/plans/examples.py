@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowscore.errors import INPUT_ERROR, STEP_ERROR
 from rowscore.functions.json import json_integer
+from rowscore.functions.sentences import central_reply, central_sentence
 from rowscore.operators import steps
 from rowscore.operators.ranking import rank_labels as rank
 from rowscore.sources.requests import encode_requests as encode
@@ -256,12 +257,12 @@ def sentiment_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_echo_generator():
-    """A stand-in generator: replies with the first words of the last user turn."""
-    return lambda prompt, n: " ".join(prompt.split("[INST]")[-1].replace("[/INST]", "").split()[:n])
+    """A stand-in generator: repeats what the last turn says that is central to the whole conversation."""
+    return central_reply
 
 
 def generate_replies(model, prompts: list, conf: dict) -> list:
-    return [None if segs is None else model(segs[-1], 8) for segs in prompts]
+    return [None if segs is None else model(segs) for segs in prompts]
 
 
 def chat_completion(spark: SparkSession, root: str) -> DataFrame:
@@ -276,15 +277,15 @@ def chat_completion(spark: SparkSession, root: str) -> DataFrame:
     return out.select("conv_id", F.col("text").alias("reply"), F.coalesce("prompt_error", "error_type").alias("error_type"))
 
 
-def load_tail_completer():
-    """A stand-in completion model: continues a prompt with its last words, as many as ``max_new_tokens``.
+def load_central_completer():
+    """A stand-in completion model: continues a prompt with its central sentence, up to ``max_new_tokens`` words.
 
-    Low temperatures repeat them in order, high ones reverse them; ``top_p``
+    Low temperatures repeat it in order, high ones reverse it; ``top_p``
     is accepted but not used.
     """
 
     def complete(prompt: str, max_new_tokens: int, temperature: float) -> str:
-        words = prompt.split()[-max_new_tokens:]
+        words = central_sentence(prompt).split()[:max_new_tokens]
         return " ".join(reversed(words) if temperature > 1.0 else words)
 
     return complete
@@ -311,19 +312,14 @@ def complete_prompts(spark: SparkSession, root: str) -> DataFrame:
         slot_value("slots", "params.temperature", "double").alias("temperature"),
         slot_value("slots", "params.top_p", "double").alias("top_p"),
     )
-    out = generate_text(reqs, "tail-completer", load_tail_completer, complete_batch, "prompt",
+    out = generate_text(reqs, "central-completer", load_central_completer, complete_batch, "prompt",
                         ["max_new_tokens", "temperature", "top_p"], ["run_id", "max_new_tokens", "temperature", "top_p"])
     return out.select("run_id", "max_new_tokens", "temperature", "top_p", "text", "error_type", "message")
 
 
-def load_first_sentence_summariser():
-    """A stand-in summariser: the first sentence, at most 30 words."""
-
-    def summarise(text: str) -> str:
-        cut = min((i for i in (text.find(". "), text.find("! "), text.find("? ")) if i >= 0), default=len(text) - 1)
-        return " ".join(text[: cut + 1].split()[:30])
-
-    return summarise
+def load_central_summariser():
+    """A stand-in summariser: the central sentence of the whole text."""
+    return central_sentence
 
 
 def summarise_batch(model, frame: pd.DataFrame, conf: dict) -> list:
@@ -354,7 +350,7 @@ def summarise_text(spark: SparkSession, root: str, store: str, mirrors: dict[str
     got = fetch_files(located, "location", store, mirrors, http)
     file_error = F.when((F.col("source") == "file") & F.col("content").isNull(), F.lit(INPUT_ERROR))
     got = got.withColumn("input_error", F.coalesce("input_error", file_error))
-    out = score_rows(got, "first-sentence", load_first_sentence_summariser, summarise_batch, ["text", "content"],
+    out = score_rows(got, "central-sentence", load_central_summariser, summarise_batch, ["text", "content"],
                      [("summary", "string")], keep=["run_id", "source", "location", "input_error", "fetch_error"],
                      skip="input_error")
     no_location = F.when((F.col("source") == "file") & F.col("location").isNull(), F.lit("file input has no location"))
