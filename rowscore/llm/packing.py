@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from rowscore.llm.storage import stored
 from rowscore.llm.texts import blocks, codes_of
-from rowscore.llm.tokens import ENCODE_BYTES, Encoder, tokenizer_file
+from rowscore.llm.tokens import ENCODE_BYTES, loaded, tokenizer_file
 from rowscore.sources.tables import read_table
 
 # Windows in a stretch: few enough for one task's memory, many enough that the
@@ -34,7 +34,7 @@ def encode_queues(docs: DataFrame, vocabulary: str, end_id: int, doc_id: str, te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, length = Encoder(vocabulary, end_id), TaskContext.get().partitionId(), {}
+        encoder, part, length = loaded(vocabulary, end_id), TaskContext.get().partitionId(), {}
         for batch in batches:
             done = 0
             for run in blocks(batch.column(2), ENCODE_BYTES):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,8 @@ _SOLID[0xE4:0xF5] = True
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord("."), ord(",")]] = True
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
@@ -162,3 +165,9 @@ class Encoder:
         jump = (np.cumsum(sizes, dtype=kind) - sizes)[codes] - (ends - lengths).astype(kind)
         ids = flat[np.arange(total, dtype=kind) + np.repeat(jump, lengths)]
         return ids, np.concatenate([[0], ends])[first + np.arange(len(first))]
+
+
+@lru_cache(maxsize=1)
+def loaded(path: str, end_id: int) -> Encoder:
+    """One encoder per worker process, so that words met by one task are known to the next."""
+    return Encoder(path, end_id)

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from rowscore.llm.storage import new_folder, open_store, stored, write_file
 from rowscore.llm.texts import blocks
-from rowscore.llm.tokens import ENCODE_BYTES, Encoder, tokenizer_file
+from rowscore.llm.tokens import ENCODE_BYTES, loaded, tokenizer_file
 from rowscore.sources.tables import read_table
 
 MAGIC = b"WAVELET1"
@@ -160,7 +160,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: int, doc
 
         from pyspark import TaskContext
 
-        encoder, part = Encoder(vocabulary, end_id), TaskContext.get().partitionId()
+        encoder, part = loaded(vocabulary, end_id), TaskContext.get().partitionId()
         names, sizes, ids, count = [], [], [], 0
 
         def close() -> pa.RecordBatch:
