@@ -10,8 +10,9 @@ all continuations agree on it, which is never later than the longest token.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, takewhile
+from itertools import chain, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from rowscore.sources.tables import read_table
 #: How texts are split before merging: contractions, words, numbers, signs and white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # States and stretches remembered by a worker before it starts afresh; they only save time.
-MAX_STATES = 200_000
-MAX_STRETCHES = 300_000
+MAX_STATES = 120_000
+MAX_STRETCHES = 150_000
 
 # The rank of a merge that doesn't exist.
 NEVER = 1 << 62
@@ -291,9 +292,33 @@ def token_text(ids: Column | str, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trips(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Token ids of every text, and the text that they decode to: columns doc_id, ids and text.
+
+    Works like ``token_ids`` and ``token_text`` together, in one pass and in
+    small batches.  A null text is empty.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = loaded(vocabulary)
+        for batch in batches:
+            done = 0
+            for run in blocks(batch.column(1), RUN_BYTES):
+                ids, first = codec.encode(run)
+                texts = []
+                for a, b in pairwise(first.tolist()):
+                    stream = TextStream(codec)
+                    texts.append(stream.feed(ids[a:b].tolist()) + stream.close())
+                own = batch.column(0).slice(done, len(run))
+                done += len(run)
+                yield pa.RecordBatch.from_arrays([own, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids)), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>, text string")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of its ids and of the decoded text."""
-    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, root, "documents").select("doc_id", token_ids("text", vocabulary).alias("ids"))
+    found = round_trips(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(token_text("ids", vocabulary), 256).alias("decoded_sha256"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
