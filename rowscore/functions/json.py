@@ -33,13 +33,12 @@ VALUE_LIST = "array<variant>"
 def list_elements(text: Column, schema: str, per_element: Callable[[Column], Column]) -> Column:
     """The elements of a JSON list as structs of ``schema``; null when the text is not a JSON list.
 
-    Spark gives up the whole list when one element is not an object, so such
-    lists are read element by element: ``per_element`` builds the struct from
-    an element's variant, with null fields where it is no object.
+    Spark gives up the whole list when one element is a number, text or list,
+    so only such lists are read again, element by element: ``per_element``
+    builds the struct from an element's variant.  JSON null gives a null struct.
     """
     whole, values = F.from_json(text, schema), F.from_json(text, VALUE_LIST)
-    plain = F.coalesce(F.forall(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))), F.lit(False))
-    return F.when(looks_like_list(text), F.when(plain & whole.isNotNull(), whole).otherwise(F.transform(values, per_element)))
+    return F.when(looks_like_list(text), F.coalesce(whole, F.transform(values, per_element)))
 
 
 def looks_like_list(text: Column) -> Column:

@@ -8,17 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from rowscore.functions.json import public_kind
+from rowscore.functions.json import as_array, as_object, public_kind
 
 
-def _value_json(v: Column) -> Column:
-    """JSON text of a variant; null when absent or JSON null.  A non-finite number stays a bare NaN or Infinity."""
-    d = F.try_variant_get(v, "$", "double")
-    is_float = F.schema_of_variant(v).isin("DOUBLE", "FLOAT")
+def _value_json(v: Column, depth: int = 4) -> Column:
+    """JSON text of a variant; null when absent or JSON null.
+
+    Spark writes a NaN or Infinity as text.  Here it stays a bare word, down
+    to ``depth`` levels of lists and objects.
+    """
+    d, kind, plain = F.try_variant_get(v, "$", "double"), F.schema_of_variant(v), F.to_json(v)
+    is_float = kind.isin("DOUBLE", "FLOAT")
     special = (F.when(is_float & F.isnan(d), F.lit("NaN"))
                .when(is_float & (d == float("inf")), F.lit("Infinity"))
                .when(is_float & (d == float("-inf")), F.lit("-Infinity")))
-    return F.when(v.isNotNull() & (F.schema_of_variant(v) != "VOID"), F.coalesce(special, F.to_json(v)))
+    if depth:
+        def inner(x: Column) -> Column:
+            return F.coalesce(_value_json(x, depth - 1), F.lit("null"))
+
+        odd = plain.rlike('"(NaN|-?Infinity)"')
+        members = F.transform(F.map_entries(as_object(v)), lambda e: F.concat(F.to_json(F.array(e["key"])), inner(e["value"])))
+        members = F.transform(members, lambda m: F.regexp_replace(m, r'^\["((?:[^"\\]|\\.)*)"\]', '"$1":'))
+        special = (F.when(odd & kind.startswith("ARRAY"), F.concat(F.lit("["), F.array_join(F.transform(as_array(v), inner), ","), F.lit("]")))
+                   .when(odd & kind.startswith("OBJECT"), F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+                   .otherwise(special))
+    return F.when(v.isNotNull() & (kind != "VOID"), F.coalesce(special, plain))
 
 
 def _element_value(text: str | None, pos) -> str | None:

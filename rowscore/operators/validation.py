@@ -9,7 +9,8 @@ and each declared field of a ``dictionary`` input, becomes a *slot*:
   conversions allowed are integer to ``fp`` and object to record; booleans are
   never numbers, strings never convert, a JSON null passes.
 * ``state``: ``given``, ``null``, ``missing`` or ``default`` after defaults
-  are applied to absent optional fields.
+  are applied to absent optional fields.  An element that is not an object is
+  ``missing``, required or not.
 * ``failures``: the declared constraints the value breaks, in the order
   choices, gt, ge, lt, le, multiple_of, allow_inf_nan, max_digits,
   decimal_places, min_length, max_length.  NaN fails every bound.
@@ -46,7 +47,7 @@ def _nonempty(c: Column) -> Column:
 
 
 def _slot(field: Column, top: bool, rule: Column, tag: Column, value: Column, text: Column,
-          present: Column, has_location: Column) -> Column:
+          present: Column, has_location: Column, is_object: Column) -> Column:
     cols = [
         field.cast("string").alias("field"),
         F.lit(top).alias("top"),
@@ -57,6 +58,7 @@ def _slot(field: Column, top: bool, rule: Column, tag: Column, value: Column, te
         text.cast("string").alias("text"),
         present.alias("present"),
         has_location.alias("has_location"),
+        is_object.alias("is_object"),
     ]
     cols += [rule[k].alias(k) for k in _RULE_KEYS]
     return F.struct(*cols)
@@ -72,7 +74,7 @@ def _slots(decl: Column, elems: Column, texts: Column) -> Column:
         remote = F.try_variant_get(value, "$.remote_id", "variant")
         remote_ok = (F.schema_of_variant(remote) == "STRING") & _nonempty(F.try_variant_get(remote, "$", "string"))
         has_location = _nonempty(e["file_url"]) | _nonempty(e["file_path"]) | F.coalesce(remote_ok, F.lit(False))
-        top = _slot(d["name"], True, d, e["type"], value, text, value.isNotNull(), has_location)
+        top = _slot(d["name"], True, d, e["type"], value, text, value.isNotNull(), has_location, e.isNotNull())
         vmap = as_object(value)
         tmap = object_texts(text)
 
@@ -80,7 +82,7 @@ def _slots(decl: Column, elems: Column, texts: Column) -> Column:
             present = F.coalesce(F.map_contains_key(vmap, f["name"]), F.lit(False))
             return _slot(
                 F.concat(d["name"], F.lit("."), f["name"]), False, f, F.lit(None).cast("string"),
-                F.try_element_at(vmap, f["name"]), F.try_element_at(tmap, f["name"]), present, F.lit(True),
+                F.try_element_at(vmap, f["name"]), F.try_element_at(tmap, f["name"]), present, F.lit(True), F.lit(True),
             )
 
         fields = F.when(d["type"] == "dictionary", F.transform(F.coalesce(d["fields"], F.array()), per_field))
@@ -109,8 +111,10 @@ def _conforms(s: Column) -> Column:
 def _state(s: Column) -> Column:
     kind, required = s["kind"], s["required"]
     is_null = kind.isin("null", "absent")
-    top_state = F.when(
-        is_null & ~F.coalesce(s["tag"] == "file", F.lit(False)),
+    # A file input names its file outside its value; whether it does is checked apart.
+    is_file = F.coalesce((s["tag"] == "file") & (s["declared"] == "file"), F.lit(False))
+    top_state = F.when(~s["is_object"], F.lit("missing")).when(
+        is_null & ~is_file,
         F.when(required, F.lit("missing")).otherwise(F.lit("null")),
     )
     field_state = (
@@ -127,6 +131,8 @@ def _failures(s: Column) -> Column:
     isnum = kind.isin(*_NUMERIC)
     d = F.try_variant_get(eff, "$", "double")
     nan = F.isnan(d)
+    # Whole numbers are compared exactly where 38 digits suffice; a double holds about 16.
+    whole = F.when(kind.isin("integer", "bigint"), F.try_variant_get(eff, "$", "decimal(38,0)"))
     as_fp = (s["declared"] == "fp") | (kind == "number")
     digits = F.when(as_fp, plain_number_text(d)).otherwise(F.to_json(eff))
     places = F.when(F.instr(digits, ".") > 0, F.length(F.substring_index(digits, ".", -1))).otherwise(F.lit(0))
@@ -138,16 +144,25 @@ def _failures(s: Column) -> Column:
     has_len = length.isNotNull()
     eff_json = F.to_json(eff)
 
-    def bound(name: str, ok: Column) -> Column:
-        return F.when(isnum & s[name].isNotNull() & (nan | ~ok), F.lit(name))
+    def bound(name: str, ok: Column, exact: Column) -> Column:
+        return F.when(isnum & s[name].isNotNull() & (nan | ~F.coalesce(exact, ok)), F.lit(name))
+
+    def below(name: str) -> Column:
+        return F.floor(s[name]).try_cast("decimal(38,0)")
+
+    def above(name: str) -> Column:
+        return F.ceil(s[name]).try_cast("decimal(38,0)")
+
+    factor = s["multiple_of"]
+    rest = F.coalesce(F.when(factor == F.floor(factor), F.try_mod(whole, below("multiple_of"))).cast("double"), F.try_mod(d, factor))
 
     checks = [
         F.when(s["choices"].isNotNull() & ~F.array_contains(F.transform(s["choices"], lambda c: F.to_json(c)), eff_json), F.lit("choices")),
-        bound("gt", d > s["gt"]),
-        bound("ge", d >= s["ge"]),
-        bound("lt", d < s["lt"]),
-        bound("le", d <= s["le"]),
-        F.when(isnum & s["multiple_of"].isNotNull() & F.coalesce(F.try_mod(d, s["multiple_of"]) != 0, F.lit(True)), F.lit("multiple_of")),
+        bound("gt", d > s["gt"], whole > below("gt")),
+        bound("ge", d >= s["ge"], whole >= above("ge")),
+        bound("lt", d < s["lt"], whole < above("lt")),
+        bound("le", d <= s["le"], whole <= below("le")),
+        F.when(isnum & factor.isNotNull() & F.coalesce(rest != 0, F.lit(True)), F.lit("multiple_of")),
         F.when(isnum & (s["allow_inf_nan"] == F.lit(False)) & (nan | (F.abs(d) == F.lit(float("inf")))), F.lit("allow_inf_nan")),
         F.when(isnum & s["max_digits"].isNotNull() & (F.length(digits) > s["max_digits"]), F.lit("max_digits")),
         F.when(isnum & s["decimal_places"].isNotNull() & (places > s["decimal_places"]), F.lit("decimal_places")),

@@ -15,7 +15,10 @@ from rowscore.errors import INPUT_ERROR, STEP_ERROR
 from rowscore.functions.json import json_integer
 from rowscore.functions.sentences import central_reply, central_sentence
 from rowscore.operators import steps
+from rowscore.operators.models import answer_all
 from rowscore.operators.ranking import rank_labels as rank
+from rowscore.operators.requests import keep_if, slot_value
+from rowscore.operators.text import dialog_prompts
 from rowscore.sources.requests import encode_requests as encode
 from rowscore.sources.results import write_result_lines
 from rowscore.sources.tables import read_table
@@ -277,6 +280,44 @@ def chat_completion(spark: SparkSession, root: str) -> DataFrame:
     return out.select("conv_id", F.col("text").alias("reply"), F.coalesce("prompt_error", "error_type").alias("error_type"))
 
 
+def answer_batch(model, prompts: list, conf: dict) -> list:
+    limit = conf["max_new_tokens"]
+    return [" ".join(model(segments).split()[: None if limit is None else int(limit)]) for segments in prompts]
+
+
+def chat_prompts(bound: DataFrame) -> DataFrame:
+    """Each checked chat request with the prompts of its dialogs: run_id, prompts, max_new_tokens and input_error.
+
+    A request that fails its checks, or any of whose dialogs can't be
+    answered, has null prompts and is an input error.
+    """
+    chats = keep_if(bound.select("run_id", "family", "reason", "slots"), F.col("family") == "chat").select(
+        "run_id", "reason", slot_value("slots", "dialogs", "array<variant>").alias("dialogs"),
+        slot_value("slots", "params.default_system_prompt", "string").alias("system"),
+        slot_value("slots", "params.max_new_tokens", "int").alias("max_new_tokens"),
+    )
+    chats = chats.select("run_id", "max_new_tokens", F.when(F.col("reason").isNull(), dialog_prompts(F.col("dialogs"), F.col("system"))).alias("prompts"))
+    return chats.withColumn("input_error", F.when(F.col("prompts").isNull(), F.lit(INPUT_ERROR)))
+
+
+def answer_chat_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Chat serving job: one reply per dialog of each chat request, in order, under the request's own settings.
+
+    A request with any dialog that can't be answered is refused as a whole.
+    """
+    from rowscore.plans.requests import _bound
+
+    out = answer_all(chat_prompts(_bound(spark, root)), "echo-generator", load_echo_generator, answer_batch, "prompts",
+                     ["max_new_tokens"], ["run_id", "input_error"])
+    return out.select("run_id", "replies", F.coalesce("input_error", "error_type").alias("error_type"))
+
+
+def write_chat_answers(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Answer all chat requests and write one JSON result line per run to ``out_path``; returns the written lines."""
+    write_result_lines(answer_chat_requests(spark, root), [("replies", "array")], "run_id", "error_type").write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def load_central_completer():
     """A stand-in completion model: continues a prompt with its central sentence, up to ``max_new_tokens`` words.
 
@@ -300,7 +341,6 @@ def complete_prompts(spark: SparkSession, root: str) -> DataFrame:
     with its own validated settings (defaults applied); requests with equal settings are generated
     together."""
     from rowscore.operators.models import generate_text
-    from rowscore.operators.requests import keep_if, slot_value
     from rowscore.plans.requests import _bound
 
     bound = _bound(spark, root).select("run_id", "family", "reason", "slots")

@@ -54,18 +54,19 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def _input_element(v: Column) -> Column:
-    """One input read from its own JSON value; what is not an object has neither tag nor value."""
-    return F.struct(
+    """One input read from its own JSON value; null if that is not an object."""
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.struct(
         F.try_variant_get(v, "$.type", "string").alias("type"), F.try_variant_get(v, "$.value", "variant").alias("value"),
         *[F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in ("file_name", "file_path", "file_url")],
-    )
+    ))
 
 
 def decode_inputs(df: DataFrame, inputs: str = "inputs") -> DataFrame:
     """Parse the tagged input list of every row.
 
     Adds ``is_list`` (the text is a JSON list), ``n_inputs`` (its length),
-    ``elems`` (type, variant value, file keys per element) and ``texts`` (each
+    ``elems`` (type, variant value, file keys per element, null for an
+    element that is not an object) and ``texts`` (each
     value's JSON text, used to tell integers from decimals).
     """
     text = F.col(inputs)

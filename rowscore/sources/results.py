@@ -79,12 +79,15 @@ def ingest_results(results: DataFrame) -> DataFrame:
     ).withColumn("n_outputs", F.when(F.col("n_outputs") >= 0, F.col("n_outputs")))
 
 
-def write_result_lines(df: DataFrame, outputs: list[tuple[str, str]], key: str | None = None) -> DataFrame:
+def write_result_lines(df: DataFrame, outputs: list[tuple[str, str]], key: str | None = None, error: str | None = None,
+                       message: str | None = None) -> DataFrame:
     """Format typed columns as one JSON result line per row: ordered tagged outputs, null error.
 
     ``outputs`` pairs each column with its wire tag (``integer``, ``fp``,
     ``string``, ``boolean``, ``array``, ``dictionary``).  Array elements of
     float columns are widened to double.  A null column becomes the ``none`` tag.
+    Rows whose ``error`` column holds an error's type get null outputs and
+    that error, with the text of the ``message`` column.
     """
     parts = []
     for name, tag in outputs:
@@ -99,6 +102,11 @@ def write_result_lines(df: DataFrame, outputs: list[tuple[str, str]], key: str |
             )
         )
     line = F.concat(F.lit('{"outputs":['), F.concat_ws(",", *parts), F.lit('],"error":null}'))
+    if error:
+        text = F.col(message) if message else F.lit(None).cast("string")
+        failed = F.struct(F.col(error).alias("type"), text.alias("message"), F.lit(None).cast("string").alias("traceback"))
+        failed = F.concat(F.lit('{"outputs":null,"error":'), F.to_json(failed, {"ignoreNullFields": "false"}), F.lit("}"))
+        line = F.when(F.col(error).isNotNull(), failed).otherwise(line)
     return df.select(*([key] if key else []), line.alias("line"))
 
 

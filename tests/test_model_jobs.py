@@ -3,6 +3,9 @@
 import os
 from collections import defaultdict
 
+import pytest
+
+from rowscore.functions.sentences import central_reply, central_sentence
 from rowscore.plans import examples
 
 
@@ -39,11 +42,67 @@ def test_complete_prompts_follow_each_rows_settings(spark, data_dir):
     prompts = {r.run_id: r.p for r in b.select("run_id", slot_value("slots", "prompt", "string").alias("p")).collect()}
     assert rows and sorted(r.run_id for r in rows) == sorted(prompts)
     for r in rows:
-        words = prompts[r.run_id].split()[-r.max_new_tokens:]
+        words = central_sentence(prompts[r.run_id]).split()[: r.max_new_tokens]
         want = " ".join(reversed(words) if r.temperature > 1.0 else words)
         assert r.error_type is None and r.text == want
 
 
+def _prompt(dialog, system):
+    """One dialog's prompt by the rules in plain words, or None if it is refused."""
+    if not isinstance(dialog, list) or any(not isinstance(m, dict) or not all(isinstance(m.get(k), str) for k in ("role", "content")) for m in dialog):
+        return None
+    first = {"role": "system", "content": "Answer briefly." if system is None else system}
+    (head, *rest) = dialog if dialog and dialog[0]["role"] == "system" else [first, *dialog]
+    if len(rest) % 2 == 0 or any(m["role"] != ("assistant" if i % 2 else "user") for i, m in enumerate(rest)):
+        return None
+    texts = [m["content"] for m in rest]
+    texts[0] = f"<<SYS>>\n{head['content']}\n<</SYS>>\n\n{texts[0]}"
+    texts = [t.strip() for t in texts]
+    return [f"[INST] {a} [/INST] {b} " for a, b in zip(texts[:-1:2], texts[1::2])] + [f"[INST] {texts[-1]} [/INST]"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_dialog_of_a_chat_request_is_answered_in_order(spark, data_dir, folder):
+    import json
+
+    from rowscore.plans.requests import _bound
+
+    root = os.path.join(data_dir, folder)
+    chats = {r.run_id: r for r in _bound(spark, root).where("family = 'chat'").select("run_id", "reason", "inputs").collect()}
+    answers = examples.answer_chat_requests(spark, root).collect()
+    assert sorted(r.run_id for r in answers) == sorted(chats) and any(r.replies for r in answers)
+    for r in answers:
+        want = None
+        if chats[r.run_id].reason is None:
+            dialogs, params = (e["value"] for e in json.loads(chats[r.run_id].inputs))
+            prompts = [_prompt(d, params.get("default_system_prompt")) for d in dialogs]
+            if None not in prompts:
+                want = [" ".join(central_reply(p).split()[: params.get("max_new_tokens", 100)]) for p in prompts]
+        assert (r.replies, r.error_type) == (want, "input_error" if want is None else None), r.run_id
+
+
+def test_reordered_dialogs_reorder_replies(spark):
+    import json
+
+    from rowscore.plans.requests import bind_requests
+
+    # Made-up chat turns; the last three requests each hold a dialog that can't be answered.
+    dialogs = [[{"role": "user", "content": f"Topic{i} is what I ask about."}] for i in range(3)]
+    bad = [[], "text", [{"role": "user", "content": 5}]]
+    lists = [dialogs, dialogs[::-1], [], *([dialogs[0], b] for b in bad)]
+    schema = '[{"name":"dialogs","type":"array","required":true},{"name":"params","type":"dictionary","required":true,"fields":[{"name":"max_new_tokens","type":"integer","required":false,"default":100},{"name":"default_system_prompt","type":"string","required":false,"default":null}]}]'
+    models = spark.createDataFrame([("m", "o/n", "chat", schema)], "model_id string, name string, family string, input_schema string")
+    aliases = spark.createDataFrame([], "alias string, model_id string")
+    rows = [(str(i), "m", json.dumps([{"type": "array", "value": d}, {"type": "dictionary", "value": {"max_new_tokens": 3}}])) for i, d in enumerate(lists)]
+    requests = spark.createDataFrame(rows, "run_id string, target string, inputs string").selectExpr("*", "timestamp'2026-03-01' received_at", "false async_run", "string(null) callback_url")
+    out = examples.answer_all(examples.chat_prompts(bind_requests(requests, models, aliases)), "echo-generator", examples.load_echo_generator,
+                              examples.answer_batch, "prompts", ["max_new_tokens"], ["run_id", "input_error"])
+    got = {r.run_id: r for r in out.collect()}
+    assert got["0"].replies == got["1"].replies[::-1] and len(set(got["0"].replies)) == 3
+    assert got["2"].replies == [] and got["2"].input_error is None
+    assert all(got[i].replies is None and got[i].input_error == "input_error" for i in "345")
+
+
 def test_score_request_log_writes_results_rejects_and_counts(spark, data_dir, scratch_dir):
     import json
 

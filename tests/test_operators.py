@@ -282,7 +282,7 @@ def test_onnx_models_take_whole_vectors(spark, data_dir):
 
     from rowscore.operators.steps import score_onnx
 
-    models = {r.model_file: bytes(r.content) for r in spark.read.parquet(f"{data_dir}/exported_models.parquet").collect()}
+    models = {r.model_file: bytes(r.content) for r in spark.read.parquet(f"{data_dir}/sf0.01/exported_models.parquet").collect()}
     vectors = [[i / 64 for i in range(64)], [i / 64 for i in range(63)] + [9.0], [0.5] * 63, [0.5] * 65, None, [None] * 64]
     df = spark.createDataFrame(list(enumerate(vectors)), "id int, v array<float>")
     got = {(r.id, r.model_file): r for r in score_onnx(df, models, {"features": "v"}, ["probabilities", "energy"], ["id"]).collect()}
