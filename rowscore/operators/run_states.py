@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowscore.functions.time import seconds_between, utc_date
+from rowscore.session import cut_lineage
+from rowscore.sources.keyed import read_keyed, upsert
 
 # Run states in lifecycle order; the last four end a run.
 RUN_STATES = (
@@ -22,31 +24,65 @@ def normalize_state(state: Column) -> Column:
     return F.when(state.isin(*RUN_STATES), state).otherwise(F.lit("unknown"))
 
 
-def track_run_states(transitions: DataFrame) -> DataFrame:
-    """One status row per run: ordered state history, current state, time span, terminal flag.
+def run_events(transitions: DataFrame) -> DataFrame:
+    """State changes as run_id and ``event``: time, seq and the normalised state."""
+    return transitions.select("run_id", F.struct("time", "seq", normalize_state(F.col("new_state")).alias("state")).alias("event"))
+
+
+def _histories(events: DataFrame) -> DataFrame:
+    """Each run's distinct events in order.
 
     Repeated copies of an event (same ``seq``) collapse in a set that Spark
     builds map-side, so the only shuffle is the one on ``run_id``; a run's
     history is bounded by its lifecycle.
     """
-    ev = F.struct(F.col("time"), F.col("seq"), normalize_state(F.col("new_state")).alias("state"))
-    per_run = transitions.groupBy("run_id").agg(
-        F.array_sort(F.collect_set(ev)).alias("events"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
+    return events.groupBy("run_id").agg(F.array_sort(F.collect_set("event")).alias("events"))
+
+
+def _status(histories: DataFrame) -> DataFrame:
     states = F.transform("events", lambda e: e["state"])
-    return per_run.select(
+    times = F.transform("events", lambda e: e["time"])
+    return histories.select(
         "run_id",
         states.alias("states"),
         F.element_at(states, -1).alias("current_state"),
-        "first_time",
-        "last_time",
+        F.array_min(times).alias("first_time"),
+        F.array_max(times).alias("last_time"),
         F.element_at(states, -1).isin(*TERMINAL_STATES).alias("is_terminal"),
         F.size("events").cast("int").alias("n_events"),
     )
 
 
+def track_run_states(transitions: DataFrame) -> DataFrame:
+    """One status row per run: ordered state history, current state, time span, terminal flag."""
+    return _status(_histories(run_events(transitions)))
+
+
+# What a maintained status table keeps of each run.
+HISTORY = "run_id string, events array<struct<time:timestamp,seq:bigint,state:string>>"
+
+
+def update_run_states(transitions: DataFrame, table: str, parts: int = 64) -> int:
+    """Add newly arrived state changes to the status table at ``table``; returns how many of its parts were rewritten.
+
+    Events may come in any order and more than once: those that the table
+    has already change nothing, so a batch can be repeated after a stop.
+    """
+    def events_of(histories: DataFrame) -> DataFrame:
+        return histories.select("run_id", F.explode("events").alias("event"))
+
+    return upsert(
+        cut_lineage(run_events(transitions).distinct()), table, HISTORY, "run_id",
+        lambda old, new: new.join(events_of(old), ["run_id", "event"], "left_anti"),
+        lambda old, new: _histories(events_of(old).union(new)), parts,
+    )
+
+
+def read_run_states(spark: SparkSession, table: str) -> DataFrame:
+    """The status rows of a maintained table, as ``track_run_states`` gives them for all its events."""
+    return _status(read_keyed(spark, table, HISTORY))
+
+
 def latest_event_time(transitions: DataFrame) -> _dt.datetime | None:
     """The largest event time seen: the clock against which open runs time out."""
     return transitions.agg(F.max("time")).first()[0]

@@ -8,29 +8,30 @@ late repeat of a delivered run adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowscore.operators.requests import score_outcomes
 from rowscore.operators.validation import bind_requests
+from rowscore.sources.keyed import read_if_present
 
 
-def _delivered(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(sink)
-    except Exception:
-        return None
+def _delivered(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
+    done = read_if_present(spark, sink, "run_id string, batch long")
     return done.where(F.col("batch") != batch_id).select("run_id").distinct()
 
 
 def deliver_once(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Append the batch's runs that no earlier batch delivered; replaying a batch is harmless."""
     done = _delivered(batch.sparkSession, sink, batch_id)
-    fresh = batch if done is None else batch.join(done, "run_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+    batch.join(done, "run_id", "left_anti").write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
 
 def first_arrival(batch: DataFrame) -> DataFrame:
@@ -80,9 +81,66 @@ def deliver_callbacks(kept_requests: DataFrame, latest: DataFrame, outbox: str,
     eligible = kept_requests.where(F.col("async_run") & F.col("callback_url").isNotNull()).select("run_id", "callback_url")
     ready = eligible.join(latest.select("run_id", F.col("error.type").alias("error_type"), "outputs"), "run_id")
     done = _delivered(ready.sparkSession, outbox, run_id_batch)
-    todo = ready if done is None else ready.join(done, "run_id", "left_anti")
+    todo = ready.join(done, "run_id", "left_anti")
     if send is not None:
         failed = send(todo).select("run_id")
         todo = todo.join(failed, "run_id", "left_anti")
     todo.write.mode("overwrite").parquet(f"{outbox.rstrip('/')}/batch={run_id_batch}")
     return todo.sparkSession.read.parquet(outbox).drop("batch")
+
+
+PLANNED = "run_id string, attempt int, callback_url string"
+ATTEMPTS = PLANNED + ", status int, delivered boolean, error string"
+# Calls that one task has open at a time, so that a slow address holds up few others.
+OPEN_CALLS = 32
+
+
+def post_result(run_id: str, attempt: int, url: str, body: str) -> int:
+    """Send a result to its callback address; the headers let the receiver drop repeats of an attempt."""
+    headers = {"Content-Type": "application/json", "Run-Id": run_id, "Attempt": str(attempt)}
+    try:
+        with urlopen(Request(url, body.encode(), headers), timeout=10) as reply:
+            return reply.status
+    except HTTPError as refused:
+        return refused.code
+
+
+def attempt_callbacks(ready: DataFrame, journal: str, call: Callable[[str, int, str, str], int] = post_result, rounds: int = 10) -> DataFrame:
+    """Call every run's callback address until it accepts, at most ``rounds`` times; returns the record of all attempts.
+
+    ``ready`` holds run_id, callback_url and ``body``, one row per run.
+    ``call(run_id, attempt, url, body)`` returns an HTTP status.  Attempts are
+    written to ``journal`` before they are made and again with their outcome.
+    After a stop, attempts without an outcome are made again under the same
+    number, and accepted runs are left alone.
+    """
+    spark = ready.sparkSession
+
+    def make_calls(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def outcome(row) -> tuple:
+            try:
+                status, error = call(row.run_id, row.attempt, row.callback_url, row.body), None
+            except Exception as failure:  # an address that can't be reached is an outcome like any other
+                status, error = None, repr(failure)
+            accepted = status is not None and 200 <= status < 300
+            return row.run_id, row.attempt, row.callback_url, status, accepted, error if status is None or accepted else f"HTTP {status}"
+
+        with ThreadPoolExecutor(OPEN_CALLS) as pool:
+            for frame in frames:
+                made = pd.DataFrame(list(pool.map(outcome, frame.itertuples())), columns=["run_id", "attempt", "callback_url", "status", "delivered", "error"])
+                yield made.astype({"status": "Int32"})
+
+    for _ in range(rounds):
+        made = read_if_present(spark, f"{journal}/made", ATTEMPTS)
+        last = made.groupBy("run_id").agg(F.max("attempt").alias("last"), F.max("delivered").alias("done"))
+        waiting = read_if_present(spark, f"{journal}/planned", PLANNED).join(made, ["run_id", "attempt"], "left_anti")
+        if waiting.isEmpty():
+            todo = ready.join(last, "run_id", "left").where(~F.coalesce("done", F.lit(False)) & (F.coalesce("last", F.lit(0)) < rounds))
+            todo.select("run_id", (F.coalesce("last", F.lit(0)) + 1).cast("int").alias("attempt"), "callback_url").write.mode("append").parquet(f"{journal}/planned")
+            waiting = read_if_present(spark, f"{journal}/planned", PLANNED).join(made, ["run_id", "attempt"], "left_anti")
+            if waiting.isEmpty():
+                break
+        calls = waiting.distinct().join(ready.select("run_id", "body"), "run_id")
+        calls.mapInPandas(make_calls, ATTEMPTS).write.mode("append").parquet(f"{journal}/made")
+    # A task that was repeated may have recorded its attempts twice.
+    return read_if_present(spark, f"{journal}/made", ATTEMPTS).dropDuplicates(["run_id", "attempt"])
