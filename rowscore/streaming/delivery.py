@@ -1,10 +1,4 @@
-"""Exactly-once delivery of per-run results into an idempotent sink keyed by run_id.
-
-Each micro-batch writes its rows to its own ``batch=<id>`` partition with
-overwrite, after removing runs that earlier batches already delivered, so a
-replayed batch (after a failure or restart) rewrites the same rows and a
-late repeat of a delivered run adds nothing.
-"""
+"""Delivery of each run's result exactly once, to a sink or to its callback address."""
 
 from __future__ import annotations
 
@@ -21,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowscore.operators.requests import score_outcomes
 from rowscore.operators.validation import bind_requests
 from rowscore.sources.keyed import read_if_present
+from rowscore.streaming.stateful import first_copies
 
 
 def _delivered(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
@@ -28,32 +23,22 @@ def _delivered(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
     return done.where(F.col("batch") != batch_id).select("run_id").distinct()
 
 
-def deliver_once(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Append the batch's runs that no earlier batch delivered; replaying a batch is harmless."""
-    done = _delivered(batch.sparkSession, sink, batch_id)
-    batch.join(done, "run_id", "left_anti").write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
-
-
-def first_arrival(batch: DataFrame) -> DataFrame:
-    """One copy per run within a micro-batch: the earliest received (ties as in dedupe)."""
-    cols = [c for c in ("received_at", "inputs", "async_run", "callback_url", "target") if c in batch.columns]
-    return batch.groupBy("run_id").agg(F.min(F.struct(*cols)).alias("k")).select("run_id", "k.*")
-
-
 def score_requests_stream(requests: DataFrame, models: DataFrame, aliases: DataFrame, sink: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score a request stream and deliver each run's result once to ``sink``.
 
     ``requests`` is a streaming DataFrame.  Models and aliases are static
     lookups read when the query starts.  A request that fails validation
-    becomes an ``input_error`` row and never stops the stream.
+    becomes an ``input_error`` row and never stops the stream.  Runs already
+    scored are known from the stream's own state, so the sink is never read,
+    and a micro-batch that is repeated after a stop rewrites its own folder.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored = score_outcomes(bind_requests(first_arrival(batch), models, aliases, dedupe=False))
-        deliver_once(scored, batch_id, sink)
+        scored = score_outcomes(bind_requests(batch, models, aliases, dedupe=False))
+        scored.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
-    w = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = first_copies(requests).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 

@@ -19,9 +19,11 @@ DAY_MS = 24 * 3600 * 1000
 
 COMPLETION_OUT = "run_id string, first_us long, final_state string, resolved_us long"
 COMPLETION_STATE = "first_us long, term_us long, term_seq long, term_state string, emitted boolean"
+# All that is kept of a decided run, for good.
+DECIDED = (None, None, None, None, True)
 
 
-def _completion_fn(timeout_s: int, retention_ms: int):
+def _completion_fn(timeout_s: int):
     timeout_us = timeout_s * 1_000_000
     cols = ["run_id", "first_us", "final_state", "resolved_us"]
 
@@ -44,12 +46,8 @@ def _completion_fn(timeout_s: int, retention_ms: int):
             return
         wm = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            first_us, term_us, term_seq, term_state, emitted = state.get
-            if emitted:
-                state.remove()
-                return
-            state.update((first_us, term_us, term_seq, term_state, True))
-            state.setTimeoutTimestamp(max(wm + 1, first_us // 1000 + retention_ms))
+            first_us, term_us, _, term_state, _ = state.get
+            state.update(DECIDED)
             yield pd.DataFrame([decide(run_id, first_us, term_us, term_state)], columns=cols)
             return
         first_us, term_us, term_seq, term_state, emitted = state.get if state.exists else (None, None, None, None, False)
@@ -63,12 +61,10 @@ def _completion_fn(timeout_s: int, retention_ms: int):
                 if term_us is None or (int(t), int(sq)) < (term_us, term_seq):
                     term_us, term_seq, term_state = int(t), int(sq), name
         if emitted:
-            state.update((first_us, term_us, term_seq, term_state, emitted))
             return
         target_ms = settle_at(first_us, term_us) // 1000
         if target_ms < wm:
-            state.update((first_us, term_us, term_seq, term_state, True))
-            state.setTimeoutTimestamp(max(wm + 1, first_us // 1000 + retention_ms))
+            state.update(DECIDED)
             yield pd.DataFrame([decide(run_id, first_us, term_us, term_state)], columns=cols)
             return
         state.update((first_us, term_us, term_seq, term_state, False))
@@ -77,21 +73,20 @@ def _completion_fn(timeout_s: int, retention_ms: int):
     return fn
 
 
-def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: str = "6 hours",
-                       retention_ms: int = DAY_MS) -> DataFrame:
+def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: str = "6 hours") -> DataFrame:
     """Each run's terminal state, or a timeout, emitted once when event time passes its deadline.
 
     The watermark (``lateness`` behind the latest event time) guarantees
     that every event at or before a run's deadline has arrived before the
     run is decided, so an emitted row is never revised.  Repeated events are
-    harmless (minimums).  A decided run keeps a small marker for
-    ``retention_ms`` of event time so that stragglers cannot re-open it.
+    harmless (minimums).  A bare mark of each decided run is kept for good, so
+    that nothing that comes later can re-open it.
     """
     src = transitions.select("run_id", "time", "seq", "new_state", F.unix_micros("time").alias("time_us"))
     out = (
         src.withWatermark("time", lateness)
         .groupBy("run_id")
-        .applyInPandasWithState(_completion_fn(timeout_s, retention_ms), COMPLETION_OUT, COMPLETION_STATE,
+        .applyInPandasWithState(_completion_fn(timeout_s), COMPLETION_OUT, COMPLETION_STATE,
                                 "append", GroupStateTimeout.EventTimeTimeout)
     )
     return out.select(
@@ -102,6 +97,27 @@ def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: s
     )
 
 
+# ---------------------------------------------------------------- first copies
+
+def first_copies(requests: DataFrame) -> DataFrame:
+    """The first received copy of each run of a request stream; later copies, however late, add nothing.
+
+    Copies that arrive together are chosen from as in a batch.  A mark per
+    run is kept for good.
+    """
+    columns = requests.columns
+    order = [c for c in ("received_at", "inputs", "async_run", "callback_url", "target") if c in columns]
+
+    def first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        copies = pd.concat(pdfs)
+        state.update((True,))
+        yield copies.sort_values(order, na_position="first", kind="stable").head(1)[columns]
+
+    return requests.groupBy("run_id").applyInPandasWithState(first, requests.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 # ---------------------------------------------------------------- ordered per-run buffers
 
 # Longer than any pause within a run: a silence of 30 days means that the stream has ended.

@@ -65,3 +65,36 @@ def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
         f.write("made-up bytes that are no Parquet file")
     with pytest.raises(Exception):
         read_if_present(spark, os.path.join(scratch_dir, "broken"), "a int").count()
+
+
+def test_a_decided_run_never_alerts_again(spark, scratch_dir):
+    from rowscore.streaming.delivery import run_stateful_to_sink
+    from rowscore.streaming.stateful import run_timeout_alerts
+
+    def arrive(*events):
+        rows = [(r, i, s, f"2026-03-{d:02d} 00:00:00") for i, (r, s, d) in enumerate(events)]
+        spark.createDataFrame(rows, "run_id string, seq long, new_state string, time string").selectExpr("run_id", "seq", "new_state", "timestamp(time) time").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        stream = spark.readStream.schema("run_id string, seq long, new_state string, time timestamp").parquet(f"{scratch_dir}/in")
+        run_stateful_to_sink(run_timeout_alerts(stream), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        arrive(("a", "created", 1), ("clock", "created", 3))
+        arrive(("a", "completed", 6), (None, "created", 12))
+        arrive(("a", "failed", 14), (None, "created", 20))
+    finally:
+        spark.conf.unset(provider)
+    assert [r.final_state for r in spark.read.parquet(f"{scratch_dir}/out").where("run_id = 'a'").collect()] == ["timeout"]
+
+
+def test_every_file_is_scanned(spark, scratch_dir):
+    from rowscore.sources.files import scan_files
+
+    want = {"_x": b"1", ".y": b"", "a b/é.txt": b"22", "a b/_deep/.z/c": b"333", "plain": b""}
+    for path, content in want.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, "tree", path)), exist_ok=True)
+        with open(os.path.join(scratch_dir, "tree", path), "wb") as f:
+            f.write(content)
+    rows = scan_files(spark, os.path.join(scratch_dir, "tree")).collect()
+    assert {r.rel_path: bytes(r.content) for r in rows} == want and all(r.size == len(r.content) and r.name == r.rel_path.split("/")[-1] for r in rows)

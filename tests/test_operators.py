@@ -217,6 +217,8 @@ def test_clean_text(spark):
     # Made-up social post for the test.
     df = spark.createDataFrame([("RT @user_1 look www.x.com/a at https://t.co/x \\n now FAV café 🚀",)], "t string")
     assert df.select(clean_text(F.col("t")).alias("c")).collect()[0].c == "look at now café 🚀"
+    joined = spark.createDataFrame([("@\tbob hi",), ("a \\\\\\nnn b",), ("R\x01T www.\x02x",)], "t string")
+    assert [r.c for r in joined.select(clean_text(F.col("t")).alias("c")).collect()] == ["hi", "a b", ""]
     odd = spark.createDataFrame([("a\tb\nc  RT\x01d  FAV",), ("  ",), (None,)], "t string")
     got = [r.c for r in odd.select(clean_text(F.col("t")).alias("c")).collect()]
     assert got == ["abc RTd", "", None]
