@@ -27,8 +27,8 @@ from rowscore.sources.tables import read_table
 #: How texts are split before merging: contractions, words, numbers, signs and white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # States and stretches remembered by a worker before it starts afresh; they only save time.
-MAX_STATES = 120_000
-MAX_STRETCHES = 150_000
+MAX_STATES = 160_000
+MAX_STRETCHES = 200_000
 
 # The rank of a merge that doesn't exist.
 NEVER = 1 << 62
@@ -224,7 +224,10 @@ class ByteBpe:
             return False
 
     def _stretch(self, stretch: bytes) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(self.transducer.encode(piece.encode()) for piece in PIECES.findall(stretch.decode())))
+        pieces = PIECES.findall(stretch.decode())
+        if len(pieces) == 1:
+            return self.transducer.encode(stretch)
+        return tuple(chain.from_iterable(self.transducer.encode(piece.encode()) for piece in pieces))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a run, and the position of each text's first id."""
