@@ -103,6 +103,30 @@ def test_reordered_dialogs_reorder_replies(spark):
     assert all(got[i].replies is None and got[i].input_error == "input_error" for i in "345")
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alias_rollout_equals_scoring_both_catalogues(spark, data_dir, folder):
+    from rowscore.plans import catalog
+    from rowscore.plans.requests import bind_requests, dedupe_requests
+
+    root = os.path.join(data_dir, folder)
+    requests, models, aliases = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("run_requests", "models", "aliases"))
+    old = {r.alias: r.model_id for r in aliases.collect()}
+    new = {r.alias: r.model_id for r in catalog.sync_aliases(spark, root).collect()}
+    moved = {a for a in old.keys() & new.keys() if old[a] != new[a]}
+    target = {r.run_id: r.target for r in dedupe_requests(spark, root).collect()}
+
+    def valid(table):
+        return {r.run_id for r in bind_requests(requests, models, table).where("reason is null").select("run_id").collect()}
+
+    changed = spark.createDataFrame([(a, new[a] if a in moved else m) for a, m in old.items()], "alias string, model_id string")
+    before, after, got = valid(aliases), valid(changed), catalog.check_alias_rollout(spark, root).collect()
+    assert {r.alias for r in got} == moved and len(got) == len(moved)
+    for r in got:
+        runs = {k for k, t in target.items() if t == r.alias}
+        want = [len(runs), len(runs & before), len(runs & after), len(runs & before - after), len(runs & after - before)]
+        assert [r.old_model_id, r.new_model_id, *r[3:]] == [old[r.alias], new[r.alias], *want]
+
+
 def test_score_request_log_writes_results_rejects_and_counts(spark, data_dir, scratch_dir):
     import json
 
