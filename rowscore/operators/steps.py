@@ -130,56 +130,80 @@ def apply_steps(df: DataFrame, steps: list[tuple[str, Callable[[DataFrame], Colu
     return df.select(*(keep or []), *outputs)
 
 
+# Steps that leave a worker together: what a stream holds at once, however long it is.
+STEPS_AT_ONCE = 10_000
+
+
+def _advance(outputs: list) -> tuple | None:
+    """The next value of every output; null for finished generators, None once all have finished."""
+    values, running = [], False
+    for output in outputs:
+        if not isinstance(output, Iterator):
+            values.append(output)
+            continue
+        try:
+            values.append(next(output))
+            running = True
+        except StopIteration:
+            values.append(None)
+    return tuple(values) if running else None
+
+
+def stream_outputs(df: DataFrame, run: Callable, inputs: list[str], returns: list[tuple[str, str]], key: list[str], step: str = "step") -> DataFrame:
+    """Run a function with streamed outputs on every row: one row per step of its generators.
+
+    ``run`` returns one value per entry of ``returns``.  Generators among them
+    advance together; other values repeat on every step, and a generator that
+    ends before the others gives null.  An exception ends the row's output
+    with one error row whose step is the number of steps before it; all its
+    generators are closed.  Steps leave the worker while the generators run.
+    """
+    names = [name for name, _ in returns]
+    results = _struct(returns).fields[: len(returns)]
+    keys = [df.schema[k] for k in key]
+    schema = T.StructType([*keys, T.StructField(step, T.IntegerType()), *results, T.StructField("error_type", T.StringType()), T.StructField("message", T.StringType())])
+    kinds = [to_arrow_type(f.dataType) for f in results]
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush(batch: pa.RecordBatch, steps: list[tuple]) -> pa.RecordBatch:
+            rows, numbers, values, messages = zip(*steps)
+            own = [batch.column(k).take(pa.array(rows, pa.int32())) for k in range(len(keys))]
+            outputs = [pa.array(column, kind) for column, kind in zip(zip(*values), kinds)]
+            errors = pa.array([None if m is None else STEP_ERROR for m in messages], pa.string())
+            return pa.RecordBatch.from_arrays([*own, pa.array(numbers, pa.int32()), *outputs, errors, pa.array(messages, pa.string())], schema.names)
+
+        for batch in batches:
+            steps: list[tuple] = []
+            for row, arguments in enumerate(zip(*(c.to_pylist() for c in batch.columns[len(keys) :]))):
+                outputs, n = [], 0
+                try:
+                    outputs = list(run(*arguments))
+                    while (values := _advance(outputs)) is not None:
+                        steps.append((row, n, values, None))
+                        n += 1
+                        if len(steps) >= STEPS_AT_ONCE:
+                            yield flush(batch, steps)
+                            steps = []
+                except Exception as failure:
+                    steps.append((row, n, (None,) * len(names), repr(failure)))
+                finally:
+                    for output in outputs:
+                        if isinstance(output, Iterator) and hasattr(output, "close"):
+                            output.close()
+            if steps:
+                yield flush(batch, steps)
+
+    return df.select(*key, *[F.col(c).alias(f"_input{i}") for i, c in enumerate(inputs)]).mapInArrow(expand, schema)
+
+
 def generate_rows(df: DataFrame, gen: Callable, inputs: list[str], item_type: str, key: list[str],
                   step: str = "step", item: str = "item") -> DataFrame:
     """Expand each row through generator ``gen``: one row per yielded item.
 
-    An exception ends that row's output with one error row (its step is the
-    number of items yielded before it); earlier items are kept and the
-    generator is closed.  The UDF returns the items as one array per row
-    (cheap to move through Arrow); Spark numbers and explodes them.
+    An exception ends that row's output with one error row, as in
+    ``stream_outputs``; earlier items are kept and the generator is closed.
     """
-    item_dt = T.StructType.fromDDL(f"x {item_type}")["x"].dataType
-    result = T.StructType([
-        T.StructField("items", T.ArrayType(item_dt)),
-        T.StructField("message", T.StringType()),
-    ])
-
-    kind = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def expand(*columns: pa.Array) -> pa.Array:
-        items, messages = [], []
-        for values in zip(*(c.to_pylist() for c in columns)):
-            got, msg = [], None
-            g = gen(*values)
-            try:
-                for v in g:
-                    got.append(v)
-            except Exception as exc:
-                msg = repr(exc)
-            finally:
-                close = getattr(g, "close", None)
-                if close:
-                    close()
-            items.append(got)
-            messages.append(msg)
-        return pa.StructArray.from_arrays([pa.array(items, kind.field(0).type), pa.array(messages, pa.string())], ["items", "message"])
-
-    r = df.select(*key, expand(*[F.col(c) for c in inputs]).alias("_g"))
-    ok_rows = F.transform(
-        F.coalesce(F.col("_g.items"), F.array().cast(T.ArrayType(item_dt))),
-        lambda v, i: F.struct(i.alias(step), v.alias(item), F.lit(None).cast("string").alias("error_type"),
-                              F.lit(None).cast("string").alias("message")),
-    )
-    err_row = F.struct(
-        F.size(F.coalesce(F.col("_g.items"), F.array())).alias(step), F.lit(None).cast(item_dt).alias(item),
-        F.lit(STEP_ERROR).alias("error_type"), F.col("_g.message").alias("message"),
-    )
-    rows = F.when(F.col("_g.message").isNull(), ok_rows).otherwise(F.concat(ok_rows, F.array(err_row)))
-    exploded = r.select(*key, F.explode(rows).alias("_r"))
-    return exploded.select(*key, F.col(f"_r.{step}").cast("int").alias(step), F.col(f"_r.{item}").alias(item),
-                           "_r.error_type", "_r.message")
+    return stream_outputs(df, lambda *values: [iter(gen(*values))], inputs, [(item, item_type)], key, step)
 
 
 # Models loaded in this Python worker, by key.  Loading is idempotent.

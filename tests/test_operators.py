@@ -296,3 +296,26 @@ def test_onnx_models_take_whole_vectors(spark, data_dir):
         want = ort.InferenceSession(models[name]).run(["probabilities", "energy"], {"features": np.array([vectors[i]], np.float32)})
         assert row.error_type is None
         assert np.allclose(row.probabilities, want[0][0], atol=1e-5) and np.allclose(row.energy, want[1][0], rtol=1e-4)
+
+
+def test_streamed_outputs_advance_together(spark):
+    from rowscore.operators import steps
+
+    def run(case):
+        # Made-up outputs: two streams of different length beside a fixed text.
+        def failing():
+            yield 1
+            raise Exception("dummy error")
+
+        numbers = {"whole": lambda: iter([1, 2, 3, 4]), "fails": failing, "long": lambda: iter(range(25_000))}[case]
+        return numbers(), "static output", iter(["hello", "world"])
+
+    rows = spark.createDataFrame([("whole",), ("fails",), ("long",), ("unknown",)], "case string").coalesce(1)
+    out = steps.stream_outputs(rows, run, ["case"], [("n", "int"), ("fixed", "string"), ("word", "string")], ["case"])
+    got = {}
+    for r in out.orderBy("case", "step").collect():
+        got.setdefault(r.case, []).append(tuple(r)[1:])
+    assert got["whole"] == [(i, i + 1, "static output", w, None, None) for i, w in enumerate(["hello", "world", None, None])]
+    assert got["fails"] == [(0, 1, "static output", "hello", None, None), (1, None, None, None, STEP_ERROR, "Exception('dummy error')")]
+    assert [(s, n) for s, n, *_ in got["long"]] == [(i, i) for i in range(25_000)]
+    assert got["unknown"] == [(0, None, None, None, STEP_ERROR, "KeyError('unknown')")]
