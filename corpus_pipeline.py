@@ -66,4 +66,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     from rowscore.session import build_session
 
-    run(build_session("corpus-pipeline"), sys.argv[1]).groupBy("sequence_id").agg(F.sum("length").alias("tokens")).summary().show()
+    run(build_session("corpus"), sys.argv[1]).groupBy("sequence_id").agg(F.sum("length").alias("tokens")).summary().show()
