@@ -50,7 +50,7 @@ def test_unseen_toxic_texts_are_found():
     assert train(pa.array(["a", "b"]), np.zeros(2)).score(next(blocks(pa.array(["a"]))))[0] < 0.5
 
 
-def test_quality_and_the_whole_pipeline(spark, tmp_path):
+def test_quality_and_all_corpus_steps(spark, tmp_path):
     rng = random.Random(2)
     rows = [(i, prose(rng, 120) if i % 3 else " | ".join(prose(rng, 1) + "###" for _ in range(90)), "en", f"s{i % 4}", 500) for i in range(300)]
     docs = spark.createDataFrame([*rows, (300, rows[1][1], "en", "s1", 500), (301, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
