@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rowscore.operators import run_states
+from rowscore.operators import run_records, run_states
+from rowscore.plans.logs import LOG_ENTRIES_SQL
+from rowscore.plans.results import _LATEST_RESULTS
+from rowscore.session import job_folder
 from rowscore.sources.tables import read_table
 
 
@@ -28,6 +33,36 @@ def queue_wait_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return run_states.queue_wait_percentiles(read_table(spark, root, "run_transitions"))
 
 
+def build_run_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write the full record of every run below the checkpoint folder and read it back."""
+    name = f"run_parts_{uuid.uuid4().hex}"
+    tables = [read_table(spark, root, t) for t in ("run_requests", "run_results", "run_transitions", "log_lines")]
+    parts = run_records.gather_run_parts(*tables, name, job_folder(spark, name))
+    records = run_records.run_records(parts, read_table(spark, root, "models"), read_table(spark, root, "aliases"))
+    path = job_folder(spark, f"run_records_{uuid.uuid4().hex}")
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
+
+
+def report_gpu_time(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, busy time and accelerator time per model owner and day."""
+    return run_records.gpu_time(*[read_table(spark, root, t) for t in ("run_requests", "run_transitions", "models", "aliases")])
+
+
+# Each run's first request and the model that it resolves to (DuckDB), shared by the reference SQL below.
+_ROUTED = """
+kept AS (
+  SELECT run_id, received_at, inputs, target FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id
+                ORDER BY received_at, inputs, async_run, callback_url NULLS FIRST, target) AS rn
+    FROM run_requests) WHERE rn = 1
+),
+al AS (SELECT a.alias, min(a.model_id) AS model_id FROM aliases a JOIN models m ON a.model_id = m.model_id GROUP BY a.alias),
+routed AS (
+  SELECT k.*, coalesce(m.model_id, al.model_id) AS model_id
+  FROM kept k LEFT JOIN models m ON k.target = m.model_id LEFT JOIN al ON k.target = al.alias
+)"""
+
 # Reference SQL (DuckDB) for track_run_states.
 RUN_STATUS_SQL = """
 WITH ev AS (
@@ -72,3 +107,38 @@ SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n_events,
        sum(CASE WHEN lag > 600 THEN 1 ELSE 0 END) AS n_late, max(lag) AS max_lag_s
 FROM l GROUP BY 1
 """
+
+# Reference SQL (DuckDB) for build_run_records.
+RUN_RECORDS_SQL = "WITH" + _LATEST_RESULTS + "," + _ROUTED + f""",
+st AS ({RUN_STATUS_SQL}),
+e AS ({LOG_ENTRIES_SQL}),
+n AS (SELECT run_id, count(*) AS n_log_entries FROM e WHERE run_id IS NOT NULL GROUP BY run_id),
+ids AS (SELECT run_id FROM routed UNION SELECT run_id FROM latest UNION SELECT run_id FROM st),
+t AS (
+  SELECT i.run_id, r.model_id, r.inputs, l.outputs, l.error, l.run_id IS NOT NULL AS delivered, st.current_state, n.n_log_entries,
+         timezone('UTC', r.received_at) AS received_at, timezone('UTC', st.first_time) AS first_time, timezone('UTC', st.last_time) AS last_time,
+         make_timestamp(CAST(floor(l.created_at * 1000000) AS BIGINT)) AS made, make_timestamp(CAST(floor(l.updated_at * 1000000) AS BIGINT)) AS changed
+  FROM ids i LEFT JOIN routed r ON i.run_id = r.run_id LEFT JOIN latest l ON i.run_id = l.run_id
+  LEFT JOIN st ON i.run_id = st.run_id LEFT JOIN n ON i.run_id = n.run_id
+)
+SELECT run_id, model_id,
+       coalesce(current_state, CASE WHEN NOT delivered THEN 'unknown' WHEN error IS NULL THEN 'completed' ELSE 'failed' END) AS state,
+       least(received_at, first_time, made) AS created_at,
+       greatest(least(received_at, first_time, made), last_time, changed) AS updated_at,
+       inputs, outputs, error.type AS error_type, coalesce(n_log_entries, 0) AS n_log_entries
+FROM t
+"""
+
+# Reference SQL (DuckDB) for report_gpu_time.
+GPU_TIME_SQL = "WITH" + _ROUTED + """,
+ev AS (SELECT DISTINCT run_id, seq, time, new_state FROM run_transitions),
+s AS (SELECT run_id, min(time) AS started FROM ev WHERE new_state = 'running' GROUP BY run_id),
+b AS (
+  SELECT s.run_id, s.started, (epoch_us(min(ev.time)) - epoch_us(s.started)) / 1000000.0 AS busy
+  FROM s JOIN ev ON s.run_id = ev.run_id AND ev.time >= s.started
+  WHERE ev.new_state IN ('completed', 'failed', 'no_resources_available', 'node_preempted') GROUP BY s.run_id, s.started
+)
+SELECT split_part(m.name, '/', 1) AS owner, CAST(timezone('UTC', b.started) AS DATE) AS day, count(*) AS n_runs,
+       sum(b.busy) AS busy_seconds, sum(b.busy * coalesce(len(m.gpus), 0)) AS gpu_seconds
+FROM b JOIN routed r ON b.run_id = r.run_id JOIN models m ON r.model_id = m.model_id GROUP BY 1, 2
+"""

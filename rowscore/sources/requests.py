@@ -20,6 +20,11 @@ from rowscore.functions.json import (
 REQUEST_COLUMNS = ("run_id", "received_at", "target", "inputs", "async_run", "callback_url")
 
 
+def request_copy() -> Column:
+    """A received request as a struct; the smallest one of a run is the copy that counts."""
+    return F.struct("received_at", "inputs", "async_run", "callback_url", "target")
+
+
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One request per run: the first received copy of client retries.
 
@@ -29,18 +34,9 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     before the shuffle on ``run_id``; no copy group is ever sorted or
     collected.  ``n_copies`` counts the rows of the run.
     """
-    kept = F.min(
-        F.struct(
-            F.col("received_at"),
-            F.col("inputs"),
-            F.col("async_run"),
-            F.col("callback_url"),
-            F.col("target"),
-        )
-    )
     return (
         requests.groupBy("run_id")
-        .agg(kept.alias("k"), F.count(F.lit(1)).cast("int").alias("n_copies"))
+        .agg(F.min(request_copy()).alias("k"), F.count(F.lit(1)).cast("int").alias("n_copies"))
         .select(
             "run_id",
             F.col("k.received_at").alias("received_at"),

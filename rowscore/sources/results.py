@@ -14,6 +14,19 @@ OUTPUT_ELEMENTS = (
 )
 
 
+def result_copy() -> Column:
+    """A delivered result as a struct; the largest one of a run is the copy that counts."""
+    return F.struct(
+        F.col("updated_at"),
+        F.col("created_at"),
+        F.col("outputs"),
+        F.col("error.type").alias("t"),
+        F.col("error.message").alias("m"),
+        F.col("error.traceback").alias("tb"),
+        F.col("error").alias("error"),
+    )
+
+
 def latest_results(results: DataFrame) -> DataFrame:
     """One result per run: the copy with the largest ``updated_at``.
 
@@ -21,18 +34,7 @@ def latest_results(results: DataFrame) -> DataFrame:
     type, message and traceback (null lowest).  A ``max`` over a struct
     combines repeated deliveries map-side before the shuffle on ``run_id``.
     """
-    best = F.max(
-        F.struct(
-            F.col("updated_at"),
-            F.col("created_at"),
-            F.col("outputs"),
-            F.col("error.type").alias("t"),
-            F.col("error.message").alias("m"),
-            F.col("error.traceback").alias("tb"),
-            F.col("error").alias("error"),
-        )
-    )
-    return results.groupBy("run_id").agg(best.alias("b")).select(
+    return results.groupBy("run_id").agg(F.max(result_copy()).alias("b")).select(
         "run_id",
         F.col("b.created_at").alias("created_at"),
         F.col("b.updated_at").alias("updated_at"),
