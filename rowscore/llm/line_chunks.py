@@ -1,44 +1,59 @@
-"""Removal of passages that repeat across documents, found by content-defined chunks.
-
-A passage is a run of at least 50 words over several lines; a line ends at a
-line break or after a sentence.  A rolling hash over the bytes chooses the
-chunks: of all runs of 12 words within any 50 words, the one with the smallest
-hash is a chunk.  Every passage thus holds a whole chunk, and the same ones
-wherever it is pasted.  Only around chunks that repeat are all runs of 50 words
-compared, so that a passage is found to its first and last word.
+"""Removal of passages that repeat across documents, found by content-defined chunks of lines.
+
+A passage is a run of at least 50 words over several lines.  A line ends at a
+line break or after a sentence, and a long one is folded before the word of
+smallest hash, wherever the text stands.  Rolling hashes over the hashes of
+consecutive lines choose the chunks: of all groups of three lines well within
+any 50 words, the one with the smallest hash is a chunk.  Every passage thus
+holds a whole chunk, and the same ones wherever it is pasted.  Only around
+chunks that repeat are all runs of 50 words compared, so that a passage is
+found to its first and last word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowscore.llm.storage import stored
+from rowscore.llm.storage import join_counted, stored
 from rowscore.llm.texts import IS_SPACE, Texts, blocks, mix64, spans
 from rowscore.sources.tables import read_table
 
 #: Shorter runs repeat by chance or as quotations and stay.
 PASSAGE_WORDS = 50
-CHUNK_WORDS = 12
-#: So many chunks begin within a passage of the least length.
-_CHOICES = PASSAGE_WORDS - CHUNK_WORDS + 1
+#: The longest line after folding, in words, and the lines of a chunk.
+LINE_WORDS = 5
+CHUNK_LINES = 3
+# Where a line is folded depends on so many words before and after the place.
+# A chunk may therefore begin at so many words of the shortest passage.
+_LEAD = LINE_WORDS - 1
+_CHOICES = PASSAGE_WORDS - 2 * _LEAD - CHUNK_LINES * LINE_WORDS
 _WHOLE = (1 << 31) - 1
 _NEXT_LINE = re.compile(rb"(?:\n|[.!?] )\s*\S")
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _BYTE = mix64(np.arange(256))
+_STOP = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
+# The key of a word at which no line begins.
+_NO_CHUNK = np.uint64((1 << 64) - 1)
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of every given span, from one pass over the data."""
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * np.cumprod(np.full(len(data), _STEP, dtype=np.uint64)), out=total[1:])
-    return mix64((total[ends] - total[starts]) * np.cumprod(np.full(len(data), _BACK, dtype=np.uint64))[starts])
+class SpanHashes:
+    """Hashes of the bytes of any spans, from one pass over the data."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE[data] * np.cumprod(np.full(len(data), _STEP, dtype=np.uint64)), out=self.total[1:])
+        self.back = np.cumprod(np.full(len(data), _BACK, dtype=np.uint64))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix64((self.total[ends] - self.total[starts]) * self.back[starts])
 
 
 def sliding(values: np.ndarray, width: int, of: Callable) -> np.ndarray:
@@ -51,29 +66,66 @@ def sliding(values: np.ndarray, width: int, of: Callable) -> np.ndarray:
     return values
 
 
-def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end bytes of all words, each text's first word, and whether 50 words of one text begin at a word."""
+def line_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: SpanHashes) -> np.ndarray:
+    """The first words of all lines, of which any ``LINE_WORDS`` consecutive words hold one."""
+    weight = hashes.of(starts, ends)
+    breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    weight[1:][(breaks[starts[1:]] > breaks[ends[:-1]]) | _STOP[data[ends[:-1] - 1]]] = 0
+    least = sliding(weight, LINE_WORDS, np.minimum)
+    return np.flatnonzero(weight == sliding(np.pad(least, LINE_WORDS - 1), LINE_WORDS, np.maximum))
+
+
+@dataclass
+class ChunkKeys:
+    """Words of some texts and the hash of the lines that begin at each.
+
+    Text ``i`` has the words from ``first[i]`` on; ``full`` tells where 50
+    words of one text begin.  The chunk of such a run begins at one of the
+    ``_CHOICES`` places from ``keys[run]`` on; place ``p`` is word ``p + _LEAD``.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+    full: np.ndarray
+    keys: np.ndarray
+    hashes: SpanHashes | None
+
+
+def chunk_keys(texts: Texts) -> ChunkKeys:
     starts, ends = spans(texts, ~IS_SPACE[texts.data])
     first = np.searchsorted(starts, texts.bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    return starts, ends, first, text[: 1 - PASSAGE_WORDS] == text[PASSAGE_WORDS - 1 :]
+    full = text[: 1 - PASSAGE_WORDS] == text[PASSAGE_WORDS - 1 :]
+    if not full.any():
+        return ChunkKeys(starts, ends, first, full[:0], np.zeros(0, np.uint64), None)
+    hashes = SpanHashes(texts.data)
+    lines = line_starts(texts.data, starts, ends, hashes)
+    line = hashes.of(starts[lines[:-1]], ends[lines[1:] - 1])
+    groups = len(line) - CHUNK_LINES + 1
+    rolling = np.zeros(groups, dtype=np.uint64)
+    for k in range(CHUNK_LINES):
+        rolling = rolling * np.uint64(_STEP) + line[k : k + groups]
+    keys = np.full(len(starts), _NO_CHUNK)
+    keys[lines[:groups]] = mix64(rolling)
+    return ChunkKeys(starts, ends, first, full, keys[_LEAD : _LEAD + len(full) + _CHOICES - 1], hashes)
 
 
 def chunk(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Key and first word of every chunk, whether its text has it twice, and the index of each text's first chunk."""
-    starts, ends, first, full = words_of(texts)
-    if not full.any():
+    found = chunk_keys(texts)
+    if not len(found.full):
         return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool), np.zeros(len(texts) + 1, np.int64)
-    keys = run_hashes(texts.data, starts[: 1 - CHUNK_WORDS], ends[CHUNK_WORDS - 1 :])
-    least = np.where(full, sliding(keys, _CHOICES, np.minimum), np.uint64(0))
-    at = np.flatnonzero(keys == sliding(np.pad(least, _CHOICES - 1), _CHOICES, np.maximum))
-    keys, bounds = keys[at], np.searchsorted(at, first)
+    least = np.where(found.full, sliding(found.keys, _CHOICES, np.minimum), np.uint64(0))
+    at = np.flatnonzero(found.keys == sliding(np.pad(least, _CHOICES - 1), _CHOICES, np.maximum))
+    keys, at = found.keys[at], at + _LEAD
+    bounds = np.searchsorted(at, found.first)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     order = np.lexsort((keys, text))
     same = (keys[order[1:]] == keys[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
     again = np.zeros(len(at), dtype=bool)
     again[order[1:][same]] = True
-    return keys.view(np.int64), (at - first[text]).astype(np.int32), again, bounds
+    return keys.view(np.int64), (at - found.first[text]).astype(np.int32), again, bounds
 
 
 def lists(columns: list[np.ndarray], counts: np.ndarray, names: list[str]) -> pa.ListArray:
@@ -101,20 +153,19 @@ def runs_around(text: Column | str, chunks: Column | str) -> Column:
         for texts in blocks(column):
             here = chunks_.slice(done, len(texts))
             done += len(texts)
-            starts, ends, first, full = words_of(texts)
+            w = chunk_keys(texts)
             counts = here.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            if not full.any():
+            if not len(w.full):
                 parts.append((*parts[0][:3], np.zeros(len(texts), np.int64)))
                 continue
-            keys = run_hashes(texts.data, starts[: 1 - CHUNK_WORDS], ends[CHUNK_WORDS - 1 :])
-            given = np.full(len(keys), np.iinfo(np.uint64).max)
-            places = np.repeat(first[:-1], counts) + here.flatten().to_numpy(zero_copy_only=False)
-            given[places] = keys[places]
-            at = np.flatnonzero(full & (sliding(given, _CHOICES, np.minimum) == sliding(keys, _CHOICES, np.minimum)))
-            start, end = starts[at], ends[at + PASSAGE_WORDS - 1]
-            bounds = np.searchsorted(at, first)
+            given = np.full(len(w.keys), _NO_CHUNK)
+            places = np.repeat(w.first[:-1], counts) + here.flatten().to_numpy(zero_copy_only=False) - _LEAD
+            given[places] = w.keys[places]
+            at = np.flatnonzero(w.full & (sliding(given, _CHOICES, np.minimum) == sliding(w.keys, _CHOICES, np.minimum)))
+            start, end = w.starts[at], w.ends[at + PASSAGE_WORDS - 1]
+            bounds = np.searchsorted(at, w.first)
             base = np.repeat(texts.bounds[:-1], np.diff(bounds))
-            parts.append((run_hashes(texts.data, start, end).view(np.int64), (start - base).astype(np.int32), (end - start).astype(np.int32), np.diff(bounds)))
+            parts.append((w.hashes.of(start, end).view(np.int64), (start - base).astype(np.int32), (end - start).astype(np.int32), np.diff(bounds)))
         return lists([np.concatenate([p[k] for p in parts]) for k in range(3)], np.concatenate([p[3] for p in parts]), ["run", "start", "size"])
 
     return found.asNondeterministic()(text, chunks)
@@ -201,8 +252,9 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(F.col(f"`{text}`")).alias("content"),
     )
     found = stored(rows.select(*key, F.explode(line_chunks("text")).alias("c")).select(*key, "c.*"), "line-chunks")
-    repeated = found.groupBy("chunk").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.max("again").alias("again")).where("a != b or again")
-    chunks = found.join(repeated, "chunk", "left_semi").groupBy(*key).agg(F.collect_set("at").alias("chunks"))
+    counted = found.groupBy("chunk").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.max("again").alias("again"), F.count("*").alias("n"))
+    repeated = stored(counted.where("a != b or again").select("chunk", "n"), "chunks-seen-again")
+    chunks = join_counted(found, repeated, "chunk").groupBy(*key).agg(F.collect_set("at").alias("chunks"))
 
     # Equal texts repeat as a whole; only the first of them is compared with other texts.
     holders = found.select(*key).distinct()
@@ -213,8 +265,8 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .select(*key, "first", "text", F.expr("if(doc = first, chunks, null)").alias("chunks")), "repeating-texts", free_shuffles=True,
     )
     runs = stored(near.where("chunks is not null").select(*key, F.explode(runs_around("text", "chunks")).alias("r")).select(*key, "r.*"), "repeating-runs")
-    firsts = stored(runs.groupBy("run").agg(F.min(F.struct(*key, "start")).alias("of"), F.count("*").alias("n")).where("n > 1").select("run", "of"), "first-runs", free_shuffles=True)
-    later = runs.join(firsts, "run").where("struct(doc, content, start) != of").groupBy(*key).agg(
+    firsts = stored(runs.groupBy("run").agg(F.min(F.struct(*key, "start")).alias("of"), F.count("*").alias("n")).where("n > 1"), "first-runs", free_shuffles=True)
+    later = join_counted(runs, firsts, "run").where("struct(doc, content, start) != of").groupBy(*key).agg(
         F.collect_list(F.struct("start", "size", F.col("of.doc").alias("from_doc"), F.col("of.content").alias("from_content"), F.col("of.start").alias("from_start"))).alias("runs")
     )
     joined = stored(later.select(*key, F.explode(joined_runs("doc", "content", "runs")).alias("p")).select(*key, "p.*"), "passages", free_shuffles=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowscore.session import checkpoint_root
 
@@ -40,6 +41,18 @@ def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join of a stored table with one row per key, whose ``n`` says how many of ``rows`` have the key.
+
+    Fewer than 1000 keys can each have over a thousandth of all rows.  They
+    are broadcast, so that no task gets all rows of a frequent key; the other
+    keys are joined by a shuffle.
+    """
+    frequent = F.broadcast(lookup.where(F.col("n") > rows.count() / 1000))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(lookup, key)
+    return rows.join(frequent, key).unionByName(rest)
+
+
 def open_store(uri: str):
     """The ``pyarrow`` file system of a path or URI, and the path within it."""
     from pyarrow import fs

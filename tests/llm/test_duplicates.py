@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import xxhash
@@ -129,3 +130,41 @@ def test_a_lone_shared_sentence_stays(spark):
     rows = [(i, " ".join([*sentences(rng, 5), shared[i % 2], *sentences(rng, 5)])) for i in range(8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == dict(rows)
+
+
+def without_earlier_runs(docs):
+    """Every 50 words that an earlier place has too, removed where they span several lines."""
+    seen, out = set(), {}
+    for i, text in docs:
+        words = list(re.finditer(r"\S+", text))
+        runs = [(a.start(), b.end()) for a, b in zip(words, words[49:])]
+        cuts = []
+        for start, end in runs:
+            if text[start:end] in seen:
+                if cuts and start < cuts[-1][1]:
+                    cuts[-1][1] = end
+                else:
+                    cuts.append([start, end])
+        seen |= {text[a:b] for a, b in runs}
+        for start, end in reversed(cuts):
+            if re.search(r"(\n|[.!?] )\s*\S", text[start:end]):
+                text = text[:start] + text[end:]
+        out[i] = text
+    return out
+
+
+def test_removed_passages_equal_a_search_of_all_runs(spark):
+    rng = random.Random(13)
+    passages = [rng.choice([" ", "\n"]).join(sentences(rng, rng.randrange(3, 12))) for _ in range(12)]
+    docs = []
+    for i in range(120):
+        parts = sentences(rng, 3)
+        for _ in range(rng.randrange(4)):
+            words = rng.choice(passages).split(" ")
+            at = rng.randrange(max(len(words) - 45, 1))
+            parts += [" ".join(words[at : at + rng.randrange(40, 90)]), *sentences(rng, 2)]
+        docs.append((i, rng.choice([" ", "\n", "\n\n"]).join(parts)))
+    want = without_earlier_runs(docs)
+    assert sum(want[i] != t for i, t in docs) > 30
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(rows).collect()} == want
