@@ -109,10 +109,20 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not parts:
-            return
-        found = pa.Table.from_batches(parts)
+        # Rows come by bucket: the last bucket of a batch waits for its other rows.
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            bucket = rows["bucket"].to_numpy()
+            last = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
+            if last:
+                yield stars(rows.slice(0, last))
+            held = rows.slice(last)
+        if held is not None and len(held):
+            yield stars(held)
+
+    def stars(found: pa.Table) -> pa.RecordBatch:
         ids, values, bucket = (found[c].to_numpy() for c in ("id", "fingerprint", "bucket"))
         order = np.lexsort((ids, bucket))
         ids, values, bucket = ids[order], values[order].view(np.uint64), bucket[order]
@@ -126,10 +136,10 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
             high.append(ids[a:b])
             low.append(ids[a:b][label])
         high, low = np.concatenate(high), np.concatenate(low)
-        yield pa.RecordBatch.from_pydict({"high": high[high > low], "low": low[high > low]})
+        return pa.RecordBatch.from_pydict({"high": high[high > low], "low": low[high > low]})
 
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(parts, "bucket").mapInArrow(link, "high long, low long").distinct()
+    return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(link, "high long, low long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int, radius: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

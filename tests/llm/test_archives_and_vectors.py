@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rowscore.llm.storage import new_folder, open_store
-from rowscore.llm.vector_search import build_index, quantised, search
+from rowscore.llm.vector_search import FullVectors, build_index, quantised, search
 from rowscore.llm.warc import Archive, read_archives, records, write_archives
 
 
@@ -59,3 +59,22 @@ def test_best_vectors_equal_all_scores(spark):
     assert search(few, small, 6).count() == 6
     build_index(table.limit(0), none := new_folder(spark, "test-vectors"))
     assert search(few, none, 6).count() == 0
+
+
+def test_vectors_meet_only_those_of_their_length(spark):
+    rng = random.Random(6)
+    vectors = {i: [rng.randrange(-50, 50) for _ in range(1 + i % 4)] for i in range(80)}
+    table = spark.createDataFrame(list(vectors.items()), "id long, vector array<long>")
+    build_index(table, index := new_folder(spark, "test-vectors"))
+    got = {}
+    for r in search(table, index, 3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    dot = lambda a, b: sum(x * y for x, y in zip(a, b))
+    assert got == {q: sorted((-dot(v, w), i) for i, w in vectors.items() if i != q and len(w) == len(v))[:3] for q, v in vectors.items()}
+
+
+def test_only_pages_in_question_are_read():
+    vectors = np.arange(1000)[:, None] * np.ones(4, dtype=np.int64)
+    full = FullVectors(pa.BufferReader(vectors.tobytes()), 1000, 4)
+    assert (full.take(np.array([999, 5, 6])) == vectors[[999, 5, 6]]).all()
+    assert full.held.sum() == 2
