@@ -9,6 +9,7 @@ byte lies, so every record is read exactly once wherever archives are cut.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -45,22 +46,48 @@ def format_record(page_id: int | None, url: str | None, sha1: str, size: int, re
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _header(lines: list[str]) -> dict[str, str]:
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+
+
+def _sha1(digest: str | None) -> str | None:
+    """A labelled digest (base 32 or hex) as bare hex; None if it isn't a SHA-1."""
+    label, _, value = (digest or "").partition(":")
+    if label.lower() != "sha1":
+        return None
+    try:
+        raw = base64.b32decode(value.upper()) if len(value) == 32 else bytes.fromhex(value)
+    except ValueError:
+        return None
+    return raw.hex() if len(raw) == 20 else None
+
+
 def parse_record(raw: bytes) -> dict:
-    """The fields of one unpacked record."""
+    """The fields of one unpacked record of any type.
+
+    The payload of an HTTP message is its body, that of any other record the
+    whole block.  A revisit holds no payload, so its size is what the HTTP
+    header says.  A missing or foreign payload digest is computed, or null for
+    a revisit.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "replace").split("\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
-    size = next((int(v) for k, _, v in (h.partition(b":") for h in http.split(b"\r\n")) if k.strip().lower() == b"content-length"), len(payload))
-    page = lambda urn: int(urn[10:-1]) if urn and urn[10:-1] else None
+    fields = _header(head.decode("utf-8", "replace").split("\r\n")[1:])
+    length = fields.get("content-length", "")
+    payload, http = rest[: int(length)] if length.isdecimal() else rest, {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _header(top.decode("latin-1").split("\r\n")[1:])
+    revisit = fields.get("warc-type") == "revisit"
+    size, digest = http.get("content-length", ""), _sha1(fields.get("warc-payload-digest"))
+    urn = lambda name: fields[name].strip("<>") if fields.get(name) else None
     return {
-        "page_id": page(fields.get("warc-record-id")),
+        "record_id": urn("warc-record-id"),
         "url": fields.get("warc-target-uri"),
-        "record_type": fields["warc-type"],
-        "payload_bytes": size,
-        "payload_digest": base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex(),
-        "refers_to": page(fields.get("warc-refers-to")),
-        "payload": payload if fields["warc-type"] == "response" else None,
+        "record_type": fields.get("warc-type"),
+        "payload_bytes": int(size) if revisit and size.isdecimal() else len(payload),
+        "payload_digest": digest or (None if revisit else hashlib.sha1(payload).hexdigest()),
+        "refers_to": urn("warc-refers-to"),
+        "payload": None if revisit else payload,
     }
 
 
@@ -155,9 +182,10 @@ def records(archive: Archive, start: int, end: int) -> Iterator[dict]:
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All records of the listed archives (path, size): page_id, url, record_type, payload_bytes, payload_digest, refers_to and payload."""
-    schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    arrow = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+    """All records of the listed archives (path, size): ids as text, url, type, payload and what is known of it."""
+    schema = "record_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
+    text = ("record_id", "url", "record_type", "payload_digest", "refers_to")
+    arrow = pa.schema([(c.split()[0], pa.string() if c.split()[0] in text else pa.int64() if c.endswith("long") else pa.binary()) for c in schema.split(", ")])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,4 +209,5 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives and read them back: size, digest and kind of every page's record."""
     files = write_archives(read_table(spark, root, "pages"), new_folder(spark, "archives"))
-    return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    page = lambda urn: F.regexp_extract(urn, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return read_archives(files).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

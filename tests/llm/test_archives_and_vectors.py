@@ -1,3 +1,5 @@
+import base64
+import gzip
 import hashlib
 import math
 import random
@@ -23,7 +25,8 @@ def test_pages_survive_archives_cut_anywhere(spark):
         raw = (text or "").encode()
         same = [j for j, _, t in rows if t == text and len(raw) >= 1000]
         copy = bool(same) and i != max(same)
-        want.append((i, url, "revisit" if copy else "response", len(raw), hashlib.sha1(raw).hexdigest(), max(same) if copy else None, None if copy else raw))
+        first = f"urn:page:{max(same)}" if copy else None
+        want.append((f"urn:page:{'' if i is None else i}", url, "revisit" if copy else "response", len(raw), hashlib.sha1(raw).hexdigest(), first, None if copy else raw))
     order = lambda rows: sorted(rows, key=str)
     for split in (100, 1000, 1 << 20):
         got = [tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in read_archives(files, split).collect()]
@@ -78,3 +81,33 @@ def test_only_pages_in_question_are_read():
     full = FullVectors(pa.BufferReader(vectors.tobytes()), 1000, 4)
     assert (full.take(np.array([999, 5, 6])) == vectors[[999, 5, 6]]).all()
     assert full.held.sum() == 2
+
+
+def test_archives_of_other_writers_are_read(spark, scratch_dir):
+    # Made-up records of the usual kinds, with and without digests.
+    def member(kind, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *more, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\n<p>cut short"
+    sha1 = hashlib.sha1(b"<p>cut short")
+    whole = b"".join([
+        member("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields"),
+        member("request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        member("response", page, "Content-Type: application/http; msgtype=response", "WARC-Payload-Digest: sha1:" + base64.b32encode(sha1.digest()).decode()),
+        member("resource", b"plain", "WARC-Payload-Digest: md5:00"),
+        member("revisit", b"", "WARC-Refers-To: <urn:uuid:response>"),
+    ])
+    path = f"{scratch_dir}/other.warc.gz"
+    with open(path, "wb") as f:
+        f.write(whole)
+    files = spark.createDataFrame([(path, len(whole))], "path string, size long")
+    rows = {r.record_type: (r.record_id, r.payload_bytes, r.payload_digest, r.refers_to, r.payload and bytes(r.payload)) for r in read_archives(files, 150).collect()}
+    digest = lambda b: hashlib.sha1(b).hexdigest()
+    assert rows == {
+        "warcinfo": ("urn:uuid:warcinfo", 13, digest(b"software: x\r\n"), None, b"software: x\r\n"),
+        "request": ("urn:uuid:request", 0, digest(b""), None, b""),
+        "response": ("urn:uuid:response", 12, sha1.hexdigest(), None, b"<p>cut short"),
+        "resource": ("urn:uuid:resource", 5, digest(b"plain"), None, b"plain"),
+        "revisit": ("urn:uuid:revisit", 0, None, "urn:uuid:response", None),
+    }
