@@ -7,6 +7,8 @@ in Arrow-batched NumPy.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,19 @@ def fit_geometry(w: Column, h: Column, target_w: int = 512, target_h: int = 512)
     )
 
 
+# Images that are worked on and handed back to Spark together.  A batch may hold
+# thousands of small files whose pixels don't fit in memory at once.
+IMAGES_AT_ONCE = 32
+
+
+def _few_at_once(batches: Iterator, work: Callable[..., pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``work`` over the columns of each batch, a few rows at a time."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for start in range(0, len(columns[0]), IMAGES_AT_ONCE):
+            yield work(*[c.iloc[start:start + IMAGES_AT_ONCE] for c in columns])
+
+
 def _resize_nearest(px: np.ndarray, new_h: int, new_w: int) -> np.ndarray:
     h, w = px.shape[:2]
     rows = (np.arange(new_h) * h // max(new_h, 1)).clip(0, h - 1)
@@ -49,7 +64,11 @@ def _resize_nearest(px: np.ndarray, new_h: int, new_w: int) -> np.ndarray:
 
 
 @pandas_udf(IMAGE_TYPE)
-def _fit_pixels(img: pd.DataFrame, geo: pd.DataFrame) -> pd.DataFrame:
+def _fit_pixels(batches: Iterator[tuple[pd.DataFrame, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    yield from _few_at_once(batches, _fit_some)
+
+
+def _fit_some(img: pd.DataFrame, geo: pd.DataFrame) -> pd.DataFrame:
     out = []
     for (h, w, c, data), (nw, nh, side, x, y) in zip(img.itertuples(index=False), geo.itertuples(index=False)):
         if data is None or h is None or nw is None:
@@ -142,7 +161,11 @@ def encode_png(px: np.ndarray) -> bytes:
 
 
 @pandas_udf(T.StructType(IMAGE_TYPE.fields + [T.StructField("decode_error", T.StringType())]))
-def _decode_udf(blobs: pd.Series) -> pd.DataFrame:
+def _decode_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    yield from _few_at_once(batches, _decode_some)
+
+
+def _decode_some(blobs: pd.Series) -> pd.DataFrame:
     out = []
     for b in blobs:
         if b is None:

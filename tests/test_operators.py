@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +251,25 @@ def test_fit_geometry_and_mask(spark):
     assert img.select(media.sketch_mask(F.col("image")).alias("m")).collect()[0].m == "10"
 
 
+def test_pixels_come_back_a_few_images_at_a_time():
+    small = pd.DataFrame({"height": 1, "width": 1, "channels": 3, "data": [bytes(3)] * 100})
+    fits = pd.DataFrame({"new_w": 4, "new_h": 4, "side": 4, "crop_x": 0, "crop_y": 0}, index=range(100))
+    parts = list(media._fit_pixels.func(iter([(small, fits)])))
+    assert [len(p) for p in parts] == [32, 32, 32, 4] and parts[3]["data"].tolist() == [bytes(48)] * 4
+
+
+def test_files_are_decoded_a_few_at_a_time():
+    parts = list(media._decode_udf.func(iter([pd.Series([b"P5 1 1 255 " + bytes([i]) for i in range(100)])])))
+    assert [len(p) for p in parts] == [32, 32, 32, 4]
+    assert [d for p in parts for d in p["data"]] == [bytes([i]) for i in range(100)]
+
+
+def test_page_texts_come_back_in_small_parts():
+    parts = list(text.page_text.func(iter([pa.array([f"<b>page</b> {i}" for i in range(250)] + [None])])))
+    assert [len(p) for p in parts] == [100, 100, 51]
+    assert [t for p in parts for t in p.to_pylist()] == [f"page {i}" for i in range(250)] + [None]
+
+
 def test_run_status_and_timeouts(spark):
     t0 = dt.datetime(2026, 3, 1)
     rows = [("a", "created", t0, 1), ("a", "completed", t0 + dt.timedelta(seconds=20), 2),
