@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowscore.operators.requests import score_outcomes
 from rowscore.operators.validation import bind_requests
 from rowscore.sources.keyed import read_if_present
-from rowscore.streaming.stateful import first_copies
+from rowscore.streaming.stateful import first_copies, marked_copies
 
 
 def _delivered(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
@@ -35,10 +35,10 @@ def score_requests_stream(requests: DataFrame, models: DataFrame, aliases: DataF
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored = score_outcomes(bind_requests(batch, models, aliases, dedupe=False))
+        scored = score_outcomes(bind_requests(first_copies(batch), models, aliases, dedupe=False))
         scored.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
-    w = first_copies(requests).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = marked_copies(requests).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 

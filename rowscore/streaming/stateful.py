@@ -54,12 +54,11 @@ def _completion_fn(timeout_s: int):
         for pdf in pdfs:
             if emitted:
                 continue
-            lo = int(pdf["time_us"].min())
-            first_us = lo if first_us is None else min(first_us, lo)
-            term = pdf[pdf["new_state"].isin(TERMINAL_STATES)]
-            for t, sq, name in zip(term["time_us"], term["seq"], term["new_state"]):
-                if term_us is None or (int(t), int(sq)) < (term_us, term_seq):
-                    term_us, term_seq, term_state = int(t), int(sq), name
+            for t, sq, name in zip(pdf["time_us"].tolist(), pdf["seq"].tolist(), pdf["new_state"].tolist()):
+                t, sq = int(t), int(sq)
+                first_us = t if first_us is None else min(first_us, t)
+                if name in TERMINAL_STATES and (term_us is None or (t, sq) < (term_us, term_seq)):
+                    term_us, term_seq, term_state = t, sq, name
         if emitted:
             return
         target_ms = settle_at(first_us, term_us) // 1000
@@ -99,23 +98,27 @@ def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: s
 
 # ---------------------------------------------------------------- first copies
 
-def first_copies(requests: DataFrame) -> DataFrame:
-    """The first received copy of each run of a request stream; later copies, however late, add nothing.
+def marked_copies(requests: DataFrame) -> DataFrame:
+    """Every copy of a request stream, and a row with ``is_new`` for each run when it first arrives.
 
-    Copies that arrive together are chosen from as in a batch.  A mark per
-    run is kept for good.
+    The mark comes in the same micro-batch as the run's first copies and has
+    no other values.  Only run ids are kept in state, for good.
     """
-    columns = requests.columns
-    order = [c for c in ("received_at", "inputs", "async_run", "callback_url", "target") if c in columns]
+    new = requests.select("run_id").dropDuplicates(["run_id"]).withColumn("is_new", F.lit(True))
+    return requests.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
-    def first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        copies = pd.concat(pdfs)
-        state.update((True,))
-        yield copies.sort_values(order, na_position="first", kind="stable").head(1)[columns]
 
-    return requests.groupBy("run_id").applyInPandasWithState(first, requests.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def first_copies(marked: DataFrame) -> DataFrame:
+    """The first received copy of each run that is new in a micro-batch of ``marked_copies``.
+
+    Copies that arrive together are chosen from as in a batch; copies of runs
+    that came before add nothing.
+    """
+    order = [c for c in ("received_at", "inputs", "async_run", "callback_url", "target") if c in marked.columns]
+    rest = [c for c in marked.columns if c not in (*order, "run_id", "is_new")]
+    copy = F.when(~F.col("is_new"), F.struct(*order, *rest))
+    runs = marked.groupBy("run_id").agg(F.max("is_new").alias("is_new"), F.min(copy).alias("copy"))
+    return runs.where("is_new").select("run_id", "copy.*")
 
 
 # ---------------------------------------------------------------- ordered per-run buffers

@@ -13,6 +13,7 @@ from rowscore.operators import catalog, media, ranking, run_states, steps, strea
 from rowscore.operators.requests import constraint_report, defaults_report, score_outcomes
 from rowscore.operators.validation import bind_requests
 from rowscore.sources.requests import decode_inputs, encode_requests
+from rowscore.streaming import stateful
 
 
 def _models(spark, schema_json, family="adder"):
@@ -270,6 +271,21 @@ def test_page_texts_come_back_in_small_parts():
     assert [t for p in parts for t in p.to_pylist()] == [f"page {i}" for i in range(250)] + [None]
 
 
+def test_new_runs_of_a_request_stream_are_found_without_python(spark, scratch_dir):
+    reqs = _requests(spark, [("a", "m2", "[2]"), ("a", "m1", "[1]"), ("b", "m1", "[3]")])
+    marked = stateful.marked_copies(reqs)
+    assert {(r.run_id, r.inputs) for r in stateful.first_copies(marked).collect()} == {("a", "[1]"), ("b", "[3]")}
+    seen_before = marked.where("not (is_new and run_id = 'a')")
+    assert [r.run_id for r in stateful.first_copies(seen_before).collect()] == ["b"]
+
+    reqs.write.parquet(f"{scratch_dir}/requests")
+    stream = stateful.marked_copies(spark.readStream.schema(reqs.schema).parquet(f"{scratch_dir}/requests"))
+    query = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "Python" not in (plan := query._jsq.explainInternal(False)) and "Pandas" not in plan
+    assert len(query.lastProgress["sources"]) == 1
+
+
 def test_run_status_and_timeouts(spark):
     t0 = dt.datetime(2026, 3, 1)
     rows = [("a", "created", t0, 1), ("a", "completed", t0 + dt.timedelta(seconds=20), 2),
