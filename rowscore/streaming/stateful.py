@@ -18,73 +18,71 @@ DAY_MS = 24 * 3600 * 1000
 # ---------------------------------------------------------------- run completion
 
 COMPLETION_OUT = "run_id string, first_us long, final_state string, resolved_us long"
-COMPLETION_STATE = "first_us long, term_us long, term_seq long, term_state string, emitted boolean"
-# All that is kept of a decided run, for good.
-DECIDED = (None, None, None, None, True)
+# The undecided runs of one group as JSON: first event, and earliest terminal event as time, seq and state.
+COMPLETION_STATE = "undecided string"
 
 
 def _completion_fn(timeout_s: int):
     timeout_us = timeout_s * 1_000_000
     cols = ["run_id", "first_us", "final_state", "resolved_us"]
 
-    def decide(run_id, first_us, term_us, term_state):
+    def outcome(first_us, end):
+        """The final state and its time, after which nothing that comes can change it."""
         deadline = first_us + timeout_us
-        if term_us is not None and term_us <= deadline:
-            return (run_id, first_us, term_state, term_us)
-        return (run_id, first_us, "timeout", deadline)
-
-    def settle_at(first_us, term_us):
-        """Event time after which the run's outcome cannot change."""
-        deadline = first_us + timeout_us
-        return term_us if term_us is not None and term_us <= deadline else deadline
+        return (end[2], end[0]) if end is not None and end[0] <= deadline else ("timeout", deadline)
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = key[0]
-        if run_id is None:
-            for _ in pdfs:
-                pass
-            return
+        undecided = json.loads(state.get[0]) if state.exists else {}
+        known = set(undecided)
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                known.update(pdf["run_id"][pdf["is_new"]])
+                for run_id, t, seq, name in zip(*[pdf[c].tolist() for c in ("run_id", "time_us", "seq", "new_state")]):
+                    first_us, end = undecided.get(run_id, (t, None))
+                    if name in TERMINAL_STATES and (end is None or (t, seq) < (end[0], end[1])):
+                        end = (t, seq, name)
+                    undecided[run_id] = (min(first_us, t), end)
+        # What comes for a run that was decided before is not in ``known``.
+        undecided = {r: v for r, v in undecided.items() if r is not None and r in known}
         wm = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            first_us, term_us, _, term_state, _ = state.get
-            state.update(DECIDED)
-            yield pd.DataFrame([decide(run_id, first_us, term_us, term_state)], columns=cols)
-            return
-        first_us, term_us, term_seq, term_state, emitted = state.get if state.exists else (None, None, None, None, False)
-        for pdf in pdfs:
-            if emitted:
-                continue
-            for t, sq, name in zip(pdf["time_us"].tolist(), pdf["seq"].tolist(), pdf["new_state"].tolist()):
-                t, sq = int(t), int(sq)
-                first_us = t if first_us is None else min(first_us, t)
-                if name in TERMINAL_STATES and (term_us is None or (t, sq) < (term_us, term_seq)):
-                    term_us, term_seq, term_state = t, sq, name
-        if emitted:
-            return
-        target_ms = settle_at(first_us, term_us) // 1000
-        if target_ms < wm:
-            state.update(DECIDED)
-            yield pd.DataFrame([decide(run_id, first_us, term_us, term_state)], columns=cols)
-            return
-        state.update((first_us, term_us, term_seq, term_state, False))
-        state.setTimeoutTimestamp(target_ms)
+        rows, settle_ms = [], []
+        for run_id, (first_us, end) in list(undecided.items()):
+            final_state, resolved_us = outcome(first_us, end)
+            if resolved_us // 1000 < wm:
+                rows.append((run_id, first_us, final_state, resolved_us))
+                del undecided[run_id]
+            else:
+                settle_ms.append(resolved_us // 1000)
+        if undecided:
+            state.update((json.dumps(undecided),))
+            state.setTimeoutTimestamp(max(min(settle_ms), wm + 1))
+        elif state.exists:
+            state.remove()
+        if rows:
+            yield pd.DataFrame(rows, columns=cols)
 
     return fn
 
 
-def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: str = "6 hours") -> DataFrame:
+def run_timeout_alerts(transitions: DataFrame, timeout_s: int = 300, lateness: str = "6 hours", groups: int = 256) -> DataFrame:
     """Each run's terminal state, or a timeout, emitted once when event time passes its deadline.
 
     The watermark (``lateness`` behind the latest event time) guarantees
     that every event at or before a run's deadline has arrived before the
     run is decided, so an emitted row is never revised.  Repeated events are
-    harmless (minimums).  A bare mark of each decided run is kept for good, so
-    that nothing that comes later can re-open it.
+    harmless (minimums).  Spark's deduplication keeps the id of every run for
+    good, so that nothing that comes later can re-open a decided one.
+
+    Undecided runs are dealt over ``groups``, each updated by one Python call
+    per micro-batch, as a call for every run would take nearly all the time.
+    A checkpoint can only be resumed with the same number.
     """
-    src = transitions.select("run_id", "time", "seq", "new_state", F.unix_micros("time").alias("time_us"))
+    src = transitions.select("run_id", "time", "seq", "new_state", F.unix_micros("time").alias("time_us")).withWatermark("time", lateness)
+    new = src.dropDuplicates(["run_id"]).withColumn("is_new", F.lit(True))
     out = (
-        src.withWatermark("time", lateness)
-        .groupBy("run_id")
+        src.withColumn("is_new", F.lit(False)).unionByName(new)
+        .withColumn("group", F.pmod(F.hash("run_id"), F.lit(groups)))
+        .groupBy("group")
         .applyInPandasWithState(_completion_fn(timeout_s), COMPLETION_OUT, COMPLETION_STATE,
                                 "append", GroupStateTimeout.EventTimeTimeout)
     )

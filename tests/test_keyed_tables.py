@@ -98,3 +98,27 @@ def test_every_file_is_scanned(spark, scratch_dir):
             f.write(content)
     rows = scan_files(spark, os.path.join(scratch_dir, "tree")).collect()
     assert {r.rel_path: bytes(r.content) for r in rows} == want and all(r.size == len(r.content) and r.name == r.rel_path.split("/")[-1] for r in rows)
+
+
+def test_one_call_decides_many_runs():
+    import pandas as pd
+    from rowscore.streaming.stateful import _completion_fn
+
+    class State:
+        exists, hasTimedOut, get = False, False, None
+
+        def getCurrentWatermarkMs(self):
+            return 400_000
+
+        def update(self, value):
+            self.get = value
+
+        def setTimeoutTimestamp(self, at):
+            self.at = at
+
+    events = [("a", 0, 1, "created"), ("a", 9, 2, "failed"), ("b", 50, 3, "created"), ("c", 200, 4, "running"), ("old", 0, 5, "failed")]
+    frame = pd.DataFrame([(r, t * 1_000_000, s, n, r != "old") for r, t, s, n in events], columns=["run_id", "time_us", "seq", "new_state", "is_new"])
+    state = State()
+    rows = pd.concat(_completion_fn(300)((7,), iter([frame]), state))
+    assert rows.values.tolist() == [["a", 0, "failed", 9_000_000], ["b", 50_000_000, "timeout", 350_000_000]]
+    assert "c" in state.get[0] and "old" not in state.get[0] and state.at == 500_000
