@@ -122,3 +122,12 @@ def test_one_call_decides_many_runs():
     rows = pd.concat(_completion_fn(300)((7,), iter([frame]), state))
     assert rows.values.tolist() == [["a", 0, "failed", 9_000_000], ["b", 50_000_000, "timeout", 350_000_000]]
     assert "c" in state.get[0] and "old" not in state.get[0] and state.at == 500_000
+
+
+def test_a_large_folder_is_listed_in_parts(scratch_dir):
+    from rowscore.sources.files import _folder_entries, _fs
+
+    for name in "abc":
+        open(os.path.join(scratch_dir, name), "w").close()
+    parts = list(_folder_entries(*_fs(scratch_dir), "", at_once=2))
+    assert [len(p) for p in parts] == [2, 1] and sorted(n for p in parts for n in p["rel_path"]) == ["a", "b", "c"]
