@@ -11,27 +11,41 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rowscore.llm.storage import new_folder, stored
+from rowscore.llm.texts import as_texts, binary_array
 from rowscore.sources.tables import read_table
 
-#: What separates words: every ASCII character but letters.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What becomes of each byte of a text: A-Z turn into small letters, all other ASCII characters but letters into spaces.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[:128] = [ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(128)]
 #: Documents of a language that must hold a word for it to count.
 MIN_DOCS = 10
 #: Shares are whole numbers of this part.
 PARTS = 1_000_000_000
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _named(column: str) -> Column:
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 
 
+def plain_words(text: Column | str) -> Column:
+    """The words of each text in small letters, with one or more spaces between them."""
+
+    @F.arrow_udf("string")
+    def plain(column: pa.Array) -> pa.Array:
+        texts = as_texts(column)
+        return binary_array(PLAIN[texts.data], np.diff(texts.bounds)).cast(pa.large_string()).cast(pa.string())
+
+    return plain(text)
+
+
 def word_counts(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", lang: str = "lang", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept word by language and source, and all groups with their number of words kept in the language.
 
@@ -44,13 +58,13 @@ def word_counts(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", l
     langs = [r.lang for r in groups.select("lang").distinct().orderBy("lang").collect()]
     # Languages are numbered, as folder names can't tell all their names apart.
     number = F.array_position(F.array(*[F.lit(x) for x in langs]), _named(lang)).cast("int") if langs else F.lit(0)
-    words = F.array_remove(F.split(F.translate(_named(text), CAPITALS, CAPITALS.lower()), SEPARATORS), "")
     folder = new_folder(spark, "words-by-language")
-    docs.select(number.alias("number"), _named(source).alias("source"), words.alias("words")).write.partitionBy("number").parquet(folder)
+    docs.select(number.alias("number"), _named(source).alias("source"), plain_words(_named(text)).alias("text")).write.partitionBy("number").parquet(folder)
 
     found, sizes = [], []
     for n, name in enumerate(langs, 1):
-        own = spark.read.schema("source string, words array<string>").parquet(f"{folder}/number={n}")
+        own = spark.read.schema("source string, text string").parquet(f"{folder}/number={n}")
+        own = own.select("source", F.array_remove(F.split("text", " "), "").alias("words"))
         model = CountVectorizer(inputCol="words", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1).fit(own)
         path = new_folder(spark, "vocabulary")
         model.write().save(path)

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from rowscore.llm.divergence import divergences
+from rowscore.llm.divergence import divergences, plain_words
 
 WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -50,3 +50,11 @@ def test_values_equal_a_plain_count(spark):
 
 def test_no_documents(spark):
     assert divergences(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_only_ascii_letters_are_folded_and_only_other_ascii_signs_separate(spark):
+    every = "".join(map(chr, range(128))) + "ÀÉİΣßⅧⒶ漢🙂"
+    rows = spark.createDataFrame([(1, every), (2, None), (3, ""), (4, "A-B\nc")], "id int, text string")
+    got = [r.words for r in rows.orderBy("id").select(plain_words("text").alias("words")).collect()]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    assert [w.split() for w in got] == [[letters, letters, "ÀÉİΣßⅧⒶ漢🙂"], [], [], ["a", "b", "c"]]
