@@ -1,25 +1,28 @@
 """How far the word use of each source departs from its language's and from each other source's.
 
-A vocabulary is fitted for every language and turns its documents into sparse
-count vectors, which are summed by source.  Shares of words are compared as
-whole billionths, so that results are exact.  A word that a source lacks has
+A vocabulary is fitted for every language and turns the words of its documents
+into sparse count vectors, which are summed by source.  Neighbouring documents
+are counted together, so that a common word is looked up once for many of them.
+Shares of words are compared as whole billionths, so that results are exact.  A word that a source lacks has
 the same share as any other it lacks; only words that both sources of a pair
 have are compared one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rowscore.llm.storage import new_folder, stored
-from rowscore.llm.texts import as_texts, binary_array
+from rowscore.llm.texts import as_texts, binary_array, blocks, split_words
 from rowscore.sources.tables import read_table
 
 #: What becomes of each byte of a text: A-Z turn into small letters, all other ASCII characters but letters into spaces.
@@ -29,6 +32,9 @@ PLAIN[:128] = [ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(
 MIN_DOCS = 10
 #: Shares are whole numbers of this part.
 PARTS = 1_000_000_000
+# Bytes of text whose words are counted together.
+TOGETHER_BYTES = 4 << 20
+BAGS = "number int, source string, times int, words string"
 
 
 def _named(column: str) -> Column:
@@ -46,6 +52,60 @@ def plain_words(text: Column | str) -> Column:
     return plain(text)
 
 
+def _bags(group: np.ndarray, times: np.ndarray, word: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of each group that have the same number of times, as one text each: group, times and text."""
+    order = np.lexsort((times, group))
+    group, times, word = group[order], times[order], word[order]
+    first = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(times, prepend=-1) != 0))
+    texts = pa.ListArray.from_arrays(pa.array(np.append(first, len(group)), pa.int32()), words.take(pa.array(word)))
+    return group[first], times[first], pc.binary_join(texts, " ")
+
+
+def word_bags(min_docs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns documents (number of the language, source, text) into texts without repeated words.
+
+    Rows with ``times`` above 0 hold the words that some documents of one
+    source have so many times in all.  Rows with ``times`` 0 hold a single
+    document's words, less those that ``min_docs`` documents beside it have:
+    these are known to be frequent enough.
+    """
+
+    def rows(sources: pa.Array, group: np.ndarray, times: np.ndarray, text: pa.Array) -> pa.RecordBatch:
+        number, source = np.divmod(group, len(sources))
+        return pa.record_batch([pa.array(number, pa.int32()), sources.take(pa.array(source)), pa.array(times, pa.int32()), text], ["number", "source", "times", "words"])
+
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, sources, done = batch["number"].to_numpy(), batch["source"].dictionary_encode(), 0
+            for texts in blocks(batch["text"], TOGETHER_BYTES):
+                here, done = slice(done, done + len(texts)), done + len(texts)
+                number, source = numbers[here].astype(np.int64), sources.indices.to_numpy()[here]
+                found = split_words(texts)
+                if not len(found.codes):
+                    continue
+                words, size = found.distinct.cast(pa.large_string()).cast(pa.string()), len(found.distinct)
+                doc = np.repeat(np.arange(len(texts)), np.diff(found.first))
+
+                pairs, times = np.unique(doc * size + found.codes, return_counts=True)
+                doc, word = np.divmod(pairs, size)
+                # By language, word and source, so that one order serves both kinds of rows.
+                key = (number[doc] * size + word) * len(sources.dictionary) + source[doc]
+                order = np.argsort(key)
+                key, doc, word, times = key[order], doc[order], word[order], times[order]
+
+                first = np.flatnonzero(np.diff(key, prepend=-1))
+                group = (number * len(sources.dictionary) + source)[doc[first]]
+                yield rows(sources.dictionary, *_bags(group, np.add.reduceat(times, first), word[first], words))
+
+                key //= len(sources.dictionary)
+                few = np.ones(len(key), dtype=bool)
+                few[min_docs:] = key[min_docs:] != key[:-min_docs]
+                doc, none, text = _bags(doc[few], np.zeros(few.sum(), np.int64), word[few], words)
+                yield rows(sources.dictionary, number[doc] * len(sources.dictionary) + source[doc], none, text)
+
+    return bags
+
+
 def word_counts(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", lang: str = "lang", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept word by language and source, and all groups with their number of words kept in the language.
 
@@ -59,20 +119,21 @@ def word_counts(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", l
     # Languages are numbered, as folder names can't tell all their names apart.
     number = F.array_position(F.array(*[F.lit(x) for x in langs]), _named(lang)).cast("int") if langs else F.lit(0)
     folder = new_folder(spark, "words-by-language")
-    docs.select(number.alias("number"), _named(source).alias("source"), plain_words(_named(text)).alias("text")).write.partitionBy("number").parquet(folder)
+    plain = docs.select(number.alias("number"), _named(source).alias("source"), plain_words(_named(text)).alias("text"))
+    plain.mapInArrow(word_bags(max(min_docs, 1)), BAGS).write.partitionBy("number").parquet(folder)
+    bags = spark.read.schema(BAGS).parquet(folder).withColumn("words", F.split("words", " "))
 
     found, sizes = [], []
     for n, name in enumerate(langs, 1):
-        own = spark.read.schema("source string, text string").parquet(f"{folder}/number={n}")
-        own = own.select("source", F.array_remove(F.split("text", " "), "").alias("words"))
-        model = CountVectorizer(inputCol="words", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1).fit(own)
+        own = bags.where(F.col("number") == n)
+        model = CountVectorizer(inputCol="words", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1).fit(own.where("times = 0"))
         path = new_folder(spark, "vocabulary")
         model.write().save(path)
         terms = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("at", "term"))
         sizes.append((name, terms.count()))
-        vector = F.unwrap_udt("counts")
-        counts = model.transform(own).select("source", F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("w"))
-        sums = counts.groupBy("source", F.col("w.at").alias("at")).agg(F.sum(F.col("w.n").cast("long")).alias("n"))
+        # A plain explode would first look for empty vectors, and make every vector twice.
+        counts = model.transform(own.where("times > 0")).select("source", "times", F.explode_outer(F.unwrap_udt("counts")["indices"]).alias("at"))
+        sums = counts.groupBy("source", "at").agg(F.sum("times").alias("n"))
         found.append(stored(sums.join(terms, "at").select(F.lit(name).alias("lang"), "source", "term", "n"), "word-counts"))
     # One row for each language.
     groups = groups.join(F.broadcast(spark.createDataFrame(sizes, "lang string, v long")), "lang")

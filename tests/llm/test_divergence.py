@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from rowscore.llm.divergence import divergences, plain_words
+from rowscore.llm.divergence import BAGS, divergences, plain_words, word_bags
 
 WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -58,3 +58,12 @@ def test_only_ascii_letters_are_folded_and_only_other_ascii_signs_separate(spark
     got = [r.words for r in rows.orderBy("id").select(plain_words("text").alias("words")).collect()]
     letters = "abcdefghijklmnopqrstuvwxyz"
     assert [w.split() for w in got] == [[letters, letters, "ÀÉİΣßⅧⒶ漢🙂"], [], [], ["a", "b", "c"]]
+
+
+def test_documents_of_a_source_are_counted_together(spark):
+    docs = spark.createDataFrame([(1, "a", "x y x")] * 5 + [(1, "b", "x z")] + [(2, "a", "x"), (2, "a", "")], "number int, source string, text string").coalesce(1)
+    got = [tuple(r) for r in docs.mapInArrow(word_bags(3), BAGS).collect()]
+    assert sorted(r for r in got if r[2]) == [(1, "a", 5, "y"), (1, "a", 10, "x"), (1, "b", 1, "x z"), (2, "a", 1, "x")]
+    # Three documents are enough to know that a word is frequent.
+    held = Counter((number, word) for number, _, times, words in got if not times for word in words.split(" "))
+    assert held == {(1, "x"): 3, (1, "y"): 3, (1, "z"): 1, (2, "x"): 1}
